@@ -96,10 +96,28 @@ class Warehouse:
 
     # -- reading and writing ----------------------------------------------
     def read(self, table: str) -> DataFrame:
-        """Read a table by name (S4); the catalog entry is refreshed first."""
+        """Read a table by name; declared tables through the catalog.
+
+        Tables without a declared schema (quarantine, progress, state) are
+        read from their folder, so a new session sees what an earlier one
+        wrote.
+        """
+        if self.schema_of(table) is None:
+            return self.spark.read.parquet(self.path(table))
         self.spark.catalog.refreshTable(f"{self.namespace_of(table)}.{table}")
         return self.spark.table(self.qualified(table))
 
+    def read_if_exists(self, table: str) -> DataFrame | None:
+        """Like ``read``, or None when the table was never written."""
+        from pyspark.errors import AnalysisException
+
+        try:
+            df = self.read(table)
+            _ = df.schema
+            return df
+        except AnalysisException:
+            return None
+
     def insert(self, df: DataFrame, table: str, columns=None, overwrite: bool = True) -> None:
         """Insert a query's rows into a declared table (S5).
 
