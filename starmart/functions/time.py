@@ -62,3 +62,8 @@ def time_parts(start_time, month_from_day: bool = False) -> list[Column]:
         F.year(st).alias("year"),
         weekday_sunday0(st).alias("weekday"),
     ]
+
+
+def epoch_ms_of(start_time) -> Column:
+    """Epoch milliseconds of a ``TIMESTAMP_NTZ`` UTC wall clock."""
+    return F.timestamp_diff("MILLISECOND", F.expr(_EPOCH), _col(start_time))
