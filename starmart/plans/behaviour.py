@@ -28,7 +28,7 @@ def _listeners(log: DataFrame) -> DataFrame:
 def level_changes_by_week(log: DataFrame) -> DataFrame:
     """Submitted and observed upgrades and downgrades per ISO week."""
     r = distinct_records(_listeners(log))
-    r = previous_value(r, ["userId"], USER_ORDER, ["level"])
+    r = previous_value(r, ["userId"], USER_ORDER + ["level"], ["level"])
     week = iso_week_start(utc_date("ts")).alias("week_start")
     out = r.groupBy(week).agg(
         F.count(F.when(F.col("page") == "Submit Upgrade", F.lit(1))).alias("submitted_upgrades"),
@@ -89,7 +89,9 @@ def thumbs_by_song(log: DataFrame) -> DataFrame:
     """Thumbs given while a song played, credited to that song."""
     r = distinct_records(log)
     is_play = (F.col("page") == "NextSong") & F.col("song").isNotNull()
-    r = previous_value(r, ["sessionId"], SESSION_ORDER, ["song", "artist"], where=is_play, prefix="playing_")
+    r = previous_value(
+        r, ["sessionId"], SESSION_ORDER + ["page", "song", "artist"], ["song", "artist"], where=is_play, prefix="playing_"
+    )
     t = r.where(F.col("page").isin("Thumbs Up", "Thumbs Down") & F.col("playing_song").isNotNull())
     out = t.groupBy(F.col("playing_song").alias("song"), F.col("playing_artist").alias("artist")).agg(
         F.count(F.when(F.col("page") == "Thumbs Up", F.lit(1))).alias("thumbs_up"),
@@ -143,7 +145,7 @@ def listening_streaks(log: DataFrame) -> DataFrame:
 def song_transitions(log: DataFrame) -> DataFrame:
     """Counts of consecutive play pairs within sessions."""
     p = distinct_records(log).where((F.col("page") == "NextSong") & F.col("song").isNotNull())
-    p = previous_value(p, ["sessionId"], SESSION_ORDER, ["song", "artist"], reverse=True, prefix="next_")
+    p = previous_value(p, ["sessionId"], SESSION_ORDER + ["song", "artist"], ["song", "artist"], reverse=True, prefix="next_")
     pairs = p.where(F.col("next_song").isNotNull())
     return pairs.groupBy(
         F.col("song").alias("from_song"),
@@ -208,7 +210,7 @@ def page_transition_matrix(log: DataFrame) -> DataFrame:
     """First-order page navigation probabilities within sessions."""
     # ``_has`` marks that a next record exists even when its page is NULL.
     r = distinct_records(log).withColumn("_has", F.lit(True))
-    r = previous_value(r, ["sessionId"], SESSION_ORDER, ["page", "_has"], reverse=True, prefix="next")
+    r = previous_value(r, ["sessionId"], SESSION_ORDER + ["page"], ["page", "_has"], reverse=True, prefix="next")
     t = r.where(F.col("next_has").isNotNull())
     per = t.groupBy(F.col("page").alias("from_page"), F.col("nextpage").alias("to_page")).agg(
         F.count(F.lit(1)).alias("transitions")
@@ -223,9 +225,10 @@ def user_level_history(log: DataFrame) -> DataFrame:
     """One row per period in which a listener's level stayed the same."""
     u = _listeners(log)
     cols = record_columns(u)
-    r = previous_value(u, ["userId"], USER_ORDER, ["level"])
+    order = USER_ORDER + ["level"]
+    r = previous_value(u, ["userId"], order, ["level"])
     r = r.withColumn("_new", F.col("prev_level").isNull() | ~F.col("level").eqNullSafe(F.col("prev_level")))
-    r = running_count(r, ["userId"], USER_ORDER, "_new", "_period")
+    r = running_count(r, ["userId"], order, "_new", "_period")
     periods = r.groupBy("userId", "_period").agg(
         F.first("level").alias("level"),
         F.min("ts").alias("from_ts"),
@@ -256,7 +259,7 @@ def user_profile_changes(log: DataFrame) -> DataFrame:
         ).alias("kv"),
     ).select("userId", "_o", "kv.attribute", "kv.value")
     first = long.groupBy("userId", "attribute", "value").agg(F.min("_o").alias("_first"))
-    w = Window.partitionBy("userId", "attribute").orderBy("_first")
+    w = Window.partitionBy("userId", "attribute").orderBy("_first", F.col("value").asc_nulls_first())
     ordered = first.withColumn("old_value", F.lag("value").over(w)).withColumn("_n", F.row_number().over(w))
     return ordered.where(F.col("_n") > 1).select(
         F.col("userId").cast("int").alias("user_id"),
@@ -272,7 +275,8 @@ def upsert_users_latest(log: DataFrame) -> DataFrame:
     p = _listeners(log).where(F.col("page") == "NextSong")
     newest = p.groupBy("userId").agg(
         F.max_by(
-            F.struct("firstName", "lastName", "gender", "level", "location", "ts"), F.struct(*USER_ORDER)
+            F.struct("firstName", "lastName", "gender", "level", "location", "ts"),
+            F.struct(*USER_ORDER, "level", "location", "lastName", "firstName", "gender"),
         ).alias("n")
     )
     plays = distinct_records(p).groupBy("userId").agg(F.count(F.lit(1)).alias("plays"))
@@ -377,7 +381,7 @@ _WEEK = f"CAST(date_trunc('week', {_DATE}) AS DATE)"
 
 LEVEL_CHANGES_BY_WEEK_SQL = f"""
 WITH o AS (
-  SELECT *, LAG(level) OVER (PARTITION BY userId ORDER BY ts, sessionId, itemInSession) AS prev
+  SELECT *, LAG(level) OVER (PARTITION BY userId ORDER BY ts, sessionId, itemInSession, level NULLS FIRST) AS prev
   FROM {_RECORDS} WHERE userId <> ''),
 g AS (
   SELECT {_WEEK} AS week_start,
@@ -414,7 +418,8 @@ THUMBS_BY_SONG_SQL = f"""
 WITH r AS (SELECT * FROM {_RECORDS}),
 o AS (
   SELECT *, LAST_VALUE(CASE WHEN page = 'NextSong' AND song IS NOT NULL THEN {{'s': song, 'a': artist}} END IGNORE NULLS)
-           OVER (PARTITION BY sessionId ORDER BY ts, itemInSession
+           OVER (PARTITION BY sessionId
+                 ORDER BY ts, itemInSession, page NULLS FIRST, song NULLS FIRST, artist NULLS FIRST
                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS cur
   FROM r)
 SELECT cur.s AS song, cur.a AS artist,
@@ -448,7 +453,7 @@ SONG_TRANSITIONS_SQL = f"""
 WITH p AS (SELECT * FROM {_RECORDS} WHERE page = 'NextSong' AND song IS NOT NULL),
 o AS (SELECT *, LEAD(song) OVER w AS to_song, LEAD(artist) OVER w AS to_artist,
              LEAD(1) OVER w AS has_next
-      FROM p WINDOW w AS (PARTITION BY sessionId ORDER BY ts, itemInSession))
+      FROM p WINDOW w AS (PARTITION BY sessionId ORDER BY ts, itemInSession, song NULLS FIRST, artist NULLS FIRST))
 SELECT song AS from_song, artist AS from_artist, to_song, to_artist, COUNT(*) AS pairs,
        COUNT(DISTINCT sessionId) AS sessions
 FROM o WHERE has_next IS NOT NULL GROUP BY 1, 2, 3, 4"""
@@ -479,15 +484,16 @@ UNION ALL SELECT 'converted', COUNT(CASE WHEN lp > fs THEN 1 END) FROM f"""
 
 PAGE_TRANSITION_MATRIX_SQL = f"""
 WITH o AS (SELECT page AS from_page, LEAD(page) OVER w AS to_page, LEAD(1) OVER w AS has_next
-           FROM {_RECORDS} WINDOW w AS (PARTITION BY sessionId ORDER BY ts, itemInSession)),
+           FROM {_RECORDS} WINDOW w AS (PARTITION BY sessionId ORDER BY ts, itemInSession, page NULLS FIRST)),
 t AS (SELECT from_page, to_page, COUNT(*) AS transitions FROM o WHERE has_next IS NOT NULL GROUP BY 1, 2)
 SELECT *, transitions / SUM(transitions) OVER (PARTITION BY from_page) AS probability FROM t"""
 
 USER_LEVEL_HISTORY_SQL = """
 WITH u AS (SELECT * FROM play_log WHERE userId <> ''),
-o AS (SELECT *, LAG(level) OVER (PARTITION BY userId ORDER BY ts, sessionId, itemInSession) AS prev FROM u),
+o AS (SELECT *, LAG(level) OVER (PARTITION BY userId ORDER BY ts, sessionId, itemInSession, level NULLS FIRST) AS prev
+      FROM u),
 n AS (SELECT *, SUM(CASE WHEN prev IS NULL OR prev IS DISTINCT FROM level THEN 1 ELSE 0 END)
-                 OVER (PARTITION BY userId ORDER BY ts, sessionId, itemInSession
+                 OVER (PARTITION BY userId ORDER BY ts, sessionId, itemInSession, level NULLS FIRST
                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS period FROM o),
 p AS (SELECT userId, period, ANY_VALUE(level) AS level, MIN(ts) AS from_ts,
              (SELECT COUNT(*) FROM (SELECT DISTINCT * EXCLUDE (log_file, prev, period)
@@ -508,7 +514,7 @@ l AS (
   UNION ALL SELECT userId, ts, sessionId, itemInSession, 'location', location FROM u),
 f AS (SELECT userId, attribute, value, MIN((ts, sessionId, itemInSession)) AS first FROM l GROUP BY ALL),
 o AS (SELECT *, LAG(value) OVER w AS old_value, ROW_NUMBER() OVER w AS n
-      FROM f WINDOW w AS (PARTITION BY userId, attribute ORDER BY first))
+      FROM f WINDOW w AS (PARTITION BY userId, attribute ORDER BY first, value NULLS FIRST))
 SELECT CAST(userId AS INTEGER) AS user_id, attribute, old_value, value AS new_value,
        epoch_ms(first[1]) AS first_seen
 FROM o WHERE n > 1"""
@@ -516,7 +522,7 @@ FROM o WHERE n > 1"""
 UPSERT_USERS_LATEST_SQL = """
 WITH p AS (SELECT * FROM play_log WHERE userId <> '' AND page = 'NextSong'),
 n AS (SELECT userId, arg_max({'f': firstName, 'l': lastName, 'g': gender, 'v': level, 'c': location, 't': ts},
-                             (ts, sessionId, itemInSession)) AS r
+                             (ts, sessionId, itemInSession, level, location, lastName, firstName, gender)) AS r
       FROM p GROUP BY userId),
 c AS (SELECT userId, COUNT(*) AS plays FROM (SELECT DISTINCT * EXCLUDE (log_file) FROM p) GROUP BY userId)
 SELECT CAST(n.userId AS INTEGER) AS user_id, r.f AS first_name, r.l AS last_name, r.g AS gender,

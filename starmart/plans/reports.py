@@ -182,7 +182,7 @@ def session_summary(log: DataFrame) -> DataFrame:
         F.count(F.when(is_play, F.lit(1))).alias("plays"),
         F.count_distinct("song", "artist").alias("distinct_songs"),
         F.coalesce(F.sum(F.when(is_play, F.col("length"))), F.lit(0.0)).alias("listened_seconds"),
-        F.max_by("level", F.struct("ts", "itemInSession")).alias("_last_level"),
+        F.max_by("level", F.struct("ts", "itemInSession", "level")).alias("_last_level"),
     ).select(
         "sessionId",
         F.when(F.col("_uid") != "", F.col("_uid")).cast("int").alias("user_id"),
@@ -413,7 +413,7 @@ SELECT sessionId, CAST(NULLIF(MAX(userId), '') AS INTEGER) AS user_id,
        COUNT(CASE WHEN page = 'NextSong' THEN 1 END) AS plays,
        COUNT(DISTINCT CASE WHEN song IS NOT NULL AND artist IS NOT NULL THEN (song, artist) END) AS distinct_songs,
        COALESCE(SUM(CASE WHEN page = 'NextSong' THEN length END), 0.0) AS listened_seconds,
-       COALESCE(arg_max(level, (ts, itemInSession)) = 'paid', FALSE) AS ended_paid
+       COALESCE(arg_max(level, (ts, itemInSession, level)) = 'paid', FALSE) AS ended_paid
 FROM {_RECORDS} GROUP BY sessionId"""
 
 USER_LISTENING_TIME_SQL = f"""

@@ -150,7 +150,9 @@ def stream_user_levels(stream: DataFrame, wh: Warehouse, checkpoint: str, table:
     """
     u = stream.where(F.col("userId") != "")
     latest = u.groupBy("userId").agg(
-        F.max_by(F.struct("level", "page", "ts"), F.struct("ts", "sessionId", "itemInSession")).alias("n")
+        F.max_by(
+            F.struct("level", "page", "ts"), F.struct("ts", "sessionId", "itemInSession", "level", "page")
+        ).alias("n")
     )
     out = latest.select(
         F.col("userId").cast("int").alias("user_id"),
