@@ -354,7 +354,7 @@ def page_transition_matrix_job(spark, source_dir):
 
 def user_level_history_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Level periods; replaces the user_level_history table and returns it."""
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or Warehouse.for_source(spark, source_dir)
     wh.write(user_level_history(_log(spark, source_dir)), "user_level_history")
     return wh.read("user_level_history")
 
@@ -365,7 +365,7 @@ def user_profile_changes_job(spark, source_dir):
 
 def upsert_users_latest_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Newest row per listener, merged into the users_latest table."""
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or Warehouse.for_source(spark, source_dir)
     incoming = upsert_users_latest(_log(spark, source_dir))
     current = wh.read_if_exists("users_latest")
     merged = incoming if current is None else merge_users_latest(current, incoming).checkpoint()

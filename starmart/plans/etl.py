@@ -248,7 +248,7 @@ def incremental_daily_load(
 
 def run_warehouse_etl_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The whole load in overwrite mode, returning row counts per table."""
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or Warehouse.for_source(spark, source_dir)
     return run_pipeline(
         wh, tables.play_log(spark, source_dir), tables.song_catalog(spark, source_dir)
     )
@@ -256,7 +256,7 @@ def run_warehouse_etl_job(spark: SparkSession, source_dir: str, warehouse: Wareh
 
 def run_etl_from_json_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The whole load from raw log lines and song files."""
-    wh = warehouse or Warehouse(spark, staging="json_staging", dwh="json_dwh")
+    wh = warehouse or Warehouse.for_source(spark, source_dir, "json")
     return run_pipeline_from_json(
         wh,
         tables.log_lines(spark, source_dir),
@@ -267,7 +267,7 @@ def run_etl_from_json_job(spark: SparkSession, source_dir: str, warehouse: Wareh
 
 def rerun_etl_append_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Reset, then run the load twice in append mode, as a rerun without reset."""
-    wh = warehouse or Warehouse(spark, staging="append_staging", dwh="append_dwh")
+    wh = warehouse or Warehouse.for_source(spark, source_dir, "append")
     wh.reset()
     log, cat = tables.play_log(spark, source_dir), tables.song_catalog(spark, source_dir)
     run_pipeline(wh, log, cat, mode="append")
@@ -275,7 +275,7 @@ def rerun_etl_append_job(spark: SparkSession, source_dir: str, warehouse: Wareho
 
 
 def incremental_daily_load_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    wh = warehouse or Warehouse(spark, staging="daily_staging", dwh="daily_dwh")
+    wh = warehouse or Warehouse.for_source(spark, source_dir, "daily")
     wh.reset()
     return incremental_daily_load(
         wh, tables.play_log(spark, source_dir), tables.song_catalog(spark, source_dir)

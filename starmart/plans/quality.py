@@ -102,7 +102,7 @@ def validate_play_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def validate_play_log_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rule counts; the offending rows replace the quarantine_log_rules table."""
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or Warehouse.for_source(spark, source_dir)
     counts, offending = validate_play_log(tables.play_log(spark, source_dir))
     wh.write(offending, "quarantine_log_rules")
     return counts
@@ -240,7 +240,7 @@ def repeated_deliveries_report_job(spark: SparkSession, source_dir: str) -> Data
 
 def dedupe_play_records_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """De-duplicated records; replaces the play_records table and returns it."""
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or Warehouse.for_source(spark, source_dir)
     wh.write(dedupe_play_records(tables.play_log(spark, source_dir)), "play_records")
     return wh.read("play_records")
 

@@ -288,28 +288,28 @@ def match_plays_to_songs_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def songplays_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build the fact, replace the warehouse's songplays table, return it."""
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or Warehouse.for_source(spark, source_dir)
     events, songs = staged_inputs(spark, source_dir)
     wh.insert(build_songplays(events, songs), "songplays")
     return wh.read("songplays")
 
 
 def users_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or Warehouse.for_source(spark, source_dir)
     events, _ = staged_inputs(spark, source_dir)
     wh.insert(build_users(events), "users")
     return wh.read("users")
 
 
 def songs_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or Warehouse.for_source(spark, source_dir)
     _, songs = staged_inputs(spark, source_dir)
     wh.insert(build_songs(songs), "songs")
     return wh.read("songs")
 
 
 def artists_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or Warehouse.for_source(spark, source_dir)
     _, songs = staged_inputs(spark, source_dir)
     wh.insert(build_artists(songs), "artists")
     return wh.read("artists")
@@ -317,7 +317,7 @@ def artists_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | Non
 
 def time_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build the fact, write it, then build time from the written fact."""
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or Warehouse.for_source(spark, source_dir)
     songplays_job(spark, source_dir, wh)
     wh.insert(build_time(wh.read("songplays")), "time")
     return wh.read("time")
@@ -361,7 +361,7 @@ def key_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def bucketed_user_plays_job(
     spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None, buckets: int | None = None
 ) -> DataFrame:
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or Warehouse.for_source(spark, source_dir)
     events, songs = staged_inputs(spark, source_dir)
     n = buckets or default_parallelism(spark)
     return bucketed_user_plays(wh, build_songplays(events, songs), build_users(events), n)

@@ -52,6 +52,30 @@ class Warehouse:
         self.dwh = dwh
         self.scale = scale
 
+    @classmethod
+    def for_source(cls, spark: SparkSession, source_dir: str, purpose: str = "") -> "Warehouse":
+        """The warehouse that jobs over ``source_dir`` write to.
+
+        Each input folder gets its own namespaces and folder under the
+        session's warehouse directory, so merges and appends over one input
+        never mix with another's tables, and rerunning a job on the same
+        input replaces or merges into the same tables.
+        """
+        import hashlib
+        import re
+
+        norm = source_dir.rstrip("/")
+        base = re.sub(r"[^A-Za-z0-9]+", "_", norm.split("/")[-1]).strip("_").lower() or "data"
+        tag = f"{base}_{hashlib.sha1(norm.encode()).hexdigest()[:8]}"
+        if purpose:
+            tag = f"{purpose}_{tag}"
+        return cls(
+            spark,
+            root=f"{warehouse_root(spark)}/starmart/{tag}",
+            staging=f"staging_{tag}",
+            dwh=f"dwh_{tag}",
+        )
+
     # -- names and places -------------------------------------------------
     def namespace_of(self, table: str) -> str:
         return self.staging if table in STAGING_TABLES or table.startswith("quarantine") else self.dwh
