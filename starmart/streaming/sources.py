@@ -53,10 +53,10 @@ def raw_log_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     Each file is read whole and split into numbered lines, so line numbers
     are exact whatever the file size.
     """
-    r = spark.readStream.option("wholetext", "true").option("recursiveFileLookup", "true")
+    r = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = r.text(landing).select(F.col("_metadata.file_path").alias("file_path"), "value")
+    files = r.text(landing, wholetext=True).select(F.col("_metadata.file_path").alias("file_path"), "value")
     return files.select("file_path", F.posexplode(F.split("value", "\n")).alias("pos", "line")).select(
         "file_path", (F.col("pos") + 1).cast("int").alias("line_no"), F.regexp_replace("line", "\r$", "").alias("line")
     )
