@@ -39,7 +39,7 @@ def with_identity(
         "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
     )
     start_col = start if isinstance(start, Column) else F.lit(start)
-    out = numbered.join(F.broadcast(offsets), "_bucket").withColumn(
+    out = numbered.join(F.broadcast(offsets), "_bucket", "left").withColumn(
         name, (start_col + F.col("_offset") + F.col("_rn") - F.lit(1)).cast("long")
     )
     return out.select(name, *df.columns)
