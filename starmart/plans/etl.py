@@ -53,12 +53,12 @@ def _finished_steps(wh: Warehouse, run_id: str) -> set[str]:
 
 
 def _mark_finished(wh: Warehouse, run_id: str, step: str) -> None:
-    spark = wh.spark
-    row = spark.createDataFrame(
+    """Append one (run, step, time) row to the progress table's folder."""
+    row = wh.spark.createDataFrame(
         [(run_id, step, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
         "run_id string, step string, finished_at timestamp_ntz",
     )
-    wh.write(row, PROGRESS_TABLE, mode="append")
+    row.coalesce(1).write.mode("append").parquet(wh.path(PROGRESS_TABLE))
 
 
 def _next_songplay_id(wh: Warehouse) -> int:
@@ -162,49 +162,110 @@ def run_pipeline_from_json(
 # -- daily incremental merge -----------------------------------------------------------
 
 
-def merge_day(wh: Warehouse, day_events: DataFrame, songs: DataFrame, buckets: int) -> None:
-    """Merge one delivery day's staged events into songplays, users and time.
+DELIVERIES = "staged_deliveries"
+USER_STATE = "user_state"
+# Fact rows merged on one delivery day take ids in that day's own range:
+# day number * DAY_ID_SPAN + position. No count is needed before numbering,
+# and ids stay unique across days.
+DAY_ID_SPAN = 1 << 32
+
+
+def _state_path(wh: Warehouse, day: dt.date) -> str:
+    return f"{wh.path(USER_STATE)}/day={day.isoformat()}"
+
+
+def merge_day(
+    wh: Warehouse,
+    day: dt.date,
+    day_events: DataFrame,
+    songs: DataFrame,
+    buckets: int,
+    previous_day: dt.date | None,
+    resumed: bool,
+) -> None:
+    """Merge one delivery day's staged events into songplays, time and users.
 
     New fact rows are those not already present (null-safe on the eight fact
-    columns); they get fresh ids above the largest. A user's level is
-    replaced when the day brings a newer play; new name versions are added.
+    columns); only stored rows in the day's start-time range are compared, so
+    the work follows the day's size, not the table's. When ``resumed`` (the
+    day may have been half-merged by a stopped run), numbering continues
+    after the day's largest stored id.
+
+    Listener state is one small table per day: every name version of a
+    listener with the level and time of their newest play, merged from the
+    previous day's state. Writing it is the day's last step, so a day counts
+    as finished exactly when its state exists; the users table is then
+    pointed at it.
     """
+    from starmart.functions.time import from_epoch_ms
     from starmart.operators.identity import with_identity
 
-    rows = songplay_rows(day_events, songs)
-    existing = wh.read("songplays")
-    cond = [rows[c].eqNullSafe(existing[c]) for c in FACT_COLUMNS]
-    new_rows = rows.join(existing, cond, "left_anti")
-    start = _next_songplay_id(wh)
-    fact_new = with_identity(new_rows, "songplay_id", FACT_COLUMNS, buckets, start).checkpoint()
-    wh.insert(fact_new, "songplays", overwrite=False)
-
-    new_times = build_time(fact_new).join(wh.read("time").select("start_time"), "start_time", "left_anti")
-    wh.insert(new_times, "time", overwrite=False)
-
-    # Users: newest play per user across the current table and the day.
-    plays_day = day_events.where((F.col("page") == "NextSong") & F.col("userId").isNotNull())
-    day_latest = plays_day.groupBy("userId").agg(
-        F.max_by("level", F.struct("ts", "level")).alias("level"), F.max("ts").alias("ts")
-    ).select(F.col("userId").alias("user_id"), "level", "ts", F.lit(1).alias("_src"))
-    versions_day = plays_day.select(
+    spark = wh.spark
+    base = (day - dt.date(1970, 1, 1)).days * DAY_ID_SPAN
+    start = base
+    if resumed:
+        day_ids = F.col("songplay_id").between(base, base + DAY_ID_SPAN - 1)
+        top = wh.read("songplays").where(day_ids).agg(F.max("songplay_id").alias("m")).first()["m"]
+        start = base if top is None else int(top) + 1
+    plays_day = day_events.where(F.col("page") == "NextSong")
+    bounds = plays_day.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+    if bounds["lo"] is not None:
+        in_range = F.col("start_time").between(
+            from_epoch_ms(F.lit(bounds["lo"]).cast("long")), from_epoch_ms(F.lit(bounds["hi"]).cast("long"))
+        )
+        rows = songplay_rows(day_events, songs)
+        existing = wh.read("songplays").where(in_range)
+        cond = [rows[c].eqNullSafe(existing[c]) for c in FACT_COLUMNS]
+        new_rows = rows.join(existing, cond, "left_anti")
+        wh.insert(with_identity(new_rows, "songplay_id", FACT_COLUMNS, buckets, start), "songplays", overwrite=False)
+        added = wh.read("songplays").where(F.col("songplay_id").between(start, base + DAY_ID_SPAN - 1))
+        new_times = build_time(added).join(
+            wh.read("time").where(in_range).select("start_time"), "start_time", "left_anti"
+        )
+        wh.insert(new_times, "time", overwrite=False)
+
+    listener_plays = plays_day.where(F.col("userId").isNotNull())
+    latest = listener_plays.select(F.col("userId").alias("user_id"), "level", "ts")
+    versions = listener_plays.select(
         F.col("userId").alias("user_id"),
         F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"),
         "gender",
     )
-    state = wh.read("user_state")
-    merged_state = (
-        state.select("user_id", "level", "ts", F.lit(0).alias("_src"))
-        .unionByName(day_latest)
-        .groupBy("user_id")
-        .agg(F.max_by("level", F.struct("ts", "level")).alias("level"), F.max("ts").alias("ts"))
-    ).checkpoint()
-    users_old = wh.read("users").select("user_id", "first_name", "last_name", "gender")
-    versions = users_old.unionByName(versions_day).distinct()
-    users_new = versions.join(merged_state.select("user_id", "level"), "user_id").checkpoint()
-    wh.write(merged_state, "user_state")
-    wh.insert(users_new, "users", overwrite=True)
+    if previous_day is not None:
+        old = spark.read.parquet(_state_path(wh, previous_day))
+        latest = old.select("user_id", "level", "ts").unionByName(latest)
+        versions = old.select("user_id", "first_name", "last_name", "gender").unionByName(versions)
+    newest = latest.groupBy("user_id").agg(
+        F.max_by("level", F.struct("ts", "level")).alias("level"), F.max("ts").alias("ts")
+    )
+    state = versions.distinct().join(newest, "user_id")
+    state.write.mode("overwrite").parquet(_state_path(wh, day))
+
+
+def _finished_days(wh: Warehouse) -> list[dt.date]:
+    """Days whose listener state was written (the last step of a day)."""
+    import datetime as _dt
+
+    from pyspark.errors import AnalysisException
+
+    try:
+        parts = wh.spark.read.parquet(wh.path(USER_STATE)).select("day").distinct().collect()
+    except AnalysisException:
+        return []
+    out = []
+    for r in parts:
+        d = r["day"]
+        out.append(d if isinstance(d, _dt.date) else _dt.date.fromisoformat(str(d)))
+    return sorted(out)
+
+
+def _point_users_at(wh: Warehouse, day: dt.date | None) -> None:
+    """Make the users table read the given day's listener state (metadata only)."""
+    if day is None:
+        return
+    wh.spark.sql(f"ALTER TABLE {wh.qualified('users')} SET LOCATION '{_state_path(wh, day)}'")
+    wh.spark.catalog.refreshTable(f"{wh.dwh}.users")
 
 
 def incremental_daily_load(
@@ -212,34 +273,39 @@ def incremental_daily_load(
 ) -> DataFrame:
     """Load deliveries one day at a time, in date order, merging each day.
 
-    Songs and artists are loaded once. Finished days are recorded, so a rerun
-    skips them. Returns row counts of the five star tables.
+    The delivered log is staged once, partitioned by delivery day, so each
+    day reads only its own partition. Songs and artists are loaded once.
+    A day is finished when its listener state is written; a rerun skips
+    finished days and resumes from the last finished day's state. The users
+    table follows the newest state by pointing its location at it, so no day
+    rewrites the whole table. Returns row counts of the five star tables.
     """
     spark = wh.spark
     buckets = buckets or default_parallelism(spark)
     wh.create_tables()
-    staged_songs = stage_songs(song_catalog)
-    log = play_log.withColumn("_day", delivery_date())
     run_key = "daily"
-    done = _finished_steps(wh, run_key)
-    if "songs" not in done:
-        wh.insert(build_songs(staged_songs), "songs")
-        wh.insert(build_artists(staged_songs), "artists")
-        empty_state = spark.createDataFrame([], "user_id int, level string, ts bigint")
-        wh.write(empty_state, "user_state")
-        for t in ("songplays", "users", "time"):
+    songs = stage_songs(song_catalog)
+    if "setup" not in _finished_steps(wh, run_key):
+        wh.insert(build_songs(songs), "songs")
+        wh.insert(build_artists(songs), "artists")
+        for t in ("songplays", "time"):
             wh.insert(spark.createDataFrame([], wh.schema_of(t)), t)
-        _mark_finished(wh, run_key, "songs")
-    # The list of delivery days is one small row per day.
-    days = [r["_day"] for r in log.select("_day").distinct().orderBy("_day").collect()]
-    songs_cached = staged_songs
+        staged = stage_events(play_log, keep={"_day": delivery_date()})
+        staged.write.mode("overwrite").partitionBy("_day").parquet(wh.path(DELIVERIES))
+        _mark_finished(wh, run_key, "setup")
+    deliveries = spark.read.parquet(wh.path(DELIVERIES))
+    # One small row per delivery day, read from the partition folders.
+    days = [r["_day"] for r in deliveries.select("_day").distinct().orderBy("_day").collect()]
+    done = set(_finished_days(wh))
+    previous = None
+    first_pending = True
     for day in days:
-        key = f"day:{day.isoformat()}"
-        if key in done:
-            continue
-        day_events = stage_events(log.where(F.col("_day") == F.lit(day)).drop("_day"))
-        merge_day(wh, day_events, songs_cached, buckets)
-        _mark_finished(wh, run_key, key)
+        if day not in done:
+            day_events = deliveries.where(F.col("_day") == F.lit(day)).drop("_day")
+            merge_day(wh, day, day_events, songs, buckets, previous, resumed=first_pending)
+            first_pending = False
+        previous = day
+    _point_users_at(wh, previous)
     return table_counts(wh, ["songplays", "users", "songs", "artists", "time"])
 
 
@@ -276,7 +342,6 @@ def rerun_etl_append_job(spark: SparkSession, source_dir: str, warehouse: Wareho
 
 def incremental_daily_load_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     wh = warehouse or Warehouse.for_source(spark, source_dir, "daily")
-    wh.reset()
     return incremental_daily_load(
         wh, tables.play_log(spark, source_dir), tables.song_catalog(spark, source_dir)
     )

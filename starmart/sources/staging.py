@@ -15,11 +15,12 @@ from starmart.functions.numeric import strict_cast
 from starmart.schemas import STAGING_EVENTS, STAGING_SONGS
 
 
-def stage_events(play_log: DataFrame) -> DataFrame:
+def stage_events(play_log: DataFrame, keep: dict | None = None) -> DataFrame:
     """Delivered log records to the staged-events types; ``log_file`` dropped.
 
     ``userId`` becomes int with '' as NULL, ``registration`` decimal(18,0) and
-    ``sessionId`` int; everything else keeps its value.
+    ``sessionId`` int; everything else keeps its value. ``keep`` adds extra
+    named columns (name to expression), such as the delivery day.
     """
     out = []
     for f in STAGING_EVENTS.fields:
@@ -31,7 +32,8 @@ def stage_events(play_log: DataFrame) -> DataFrame:
         else:
             c = c.cast(f.dataType)
         out.append(c.alias(f.name))
-    return play_log.select(*out)
+    extra = [expr.alias(name) for name, expr in (keep or {}).items()]
+    return play_log.select(*out, *extra)
 
 
 def stage_songs(song_catalog: DataFrame) -> DataFrame:

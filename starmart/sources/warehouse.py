@@ -51,6 +51,7 @@ class Warehouse:
         self.staging = staging
         self.dwh = dwh
         self.scale = scale
+        self._created = False
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str, purpose: str = "") -> "Warehouse":
@@ -90,8 +91,13 @@ class Warehouse:
         return {**STAGING_TABLES, **star_tables(self.scale)}.get(table)
 
     # -- table management -------------------------------------------------
-    def create_tables(self) -> None:
-        """Create both namespaces and the seven typed tables if absent."""
+    def create_tables(self, force: bool = False) -> None:
+        """Create both namespaces and the seven typed tables if absent.
+
+        Done once per Warehouse object unless ``force`` is set.
+        """
+        if self._created and not force:
+            return
         for ns in (self.staging, self.dwh):
             self.spark.sql(
                 f"CREATE SCHEMA IF NOT EXISTS `{ns}` LOCATION '{self.root}/{ns}.db'"
@@ -101,6 +107,7 @@ class Warehouse:
                 f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({_ddl(schema)}) "
                 f"USING parquet LOCATION '{self.path(name)}'"
             )
+        self._created = True
 
     def reset(self) -> None:
         """Drop the seven tables and both namespaces, then create them empty.
@@ -112,7 +119,7 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         for ns in (self.staging, self.dwh):
             self.spark.sql(f"DROP SCHEMA IF EXISTS `{ns}` CASCADE")
-        self.create_tables()
+        self.create_tables(force=True)
         for name, schema in {**STAGING_TABLES, **star_tables(self.scale)}.items():
             self.spark.createDataFrame([], schema).write.insertInto(
                 self.qualified(name), overwrite=True
