@@ -130,10 +130,15 @@ class Warehouse:
         """Read a table by name; declared tables through the catalog.
 
         Tables without a declared schema (quarantine, progress, state) are
-        read from their folder, so a new session sees what an earlier one
-        wrote.
+        read through the catalog when this session registered them, else
+        from their folder, so a new session sees what an earlier one wrote.
         """
         if self.schema_of(table) is None:
+            name = f"{self.namespace_of(table)}.{table}"
+            if self.spark.catalog.tableExists(name):
+                # Through the catalog, so bucketing metadata is kept.
+                self.spark.catalog.refreshTable(name)
+                return self.spark.table(self.qualified(table))
             return self.spark.read.parquet(self.path(table))
         self.spark.catalog.refreshTable(f"{self.namespace_of(table)}.{table}")
         return self.spark.table(self.qualified(table))
