@@ -104,16 +104,41 @@ def test_approx_similar_listeners_recall_and_precision(spark, data_root):
         assert len(found) >= 0.9 * len(exact)
 
 
-def test_churn_model_beats_chance_on_held_out_listeners(spark, data_root):
-    src = os.path.join(data_root, "sf0.01")
-    scored = models.churn_prediction_job(spark, src)
+def _made_up_log(spark, users=240, seed=5):
+    """Made-up listeners: those who later cancel see many adverts and give
+    thumbs down; the others mostly play and give thumbs up."""
+    import random
+
+    import edge_rows
+
+    rnd = random.Random(seed)
+    rows = []
+    for u in range(1, users + 1):
+        churner = u % 4 == 0
+        t = 1_700_000_000_000 + u * 1000
+        pages = ["NextSong"] * 20 + (["Roll Advert"] * 8 + ["Thumbs Down"] * 6 if churner else ["Thumbs Up"] * 6)
+        rnd.shuffle(pages)
+        if churner:
+            pages += ["Cancel", "Cancellation Confirmation"]
+        for i, page in enumerate(pages):
+            t += rnd.randint(1_000, 600_000)
+            song = "Song" if page == "NextSong" else None
+            rows.append(
+                (song and "Artist", "Logged In", "F", "M", i, "L", 200.0 if song else None, "free", "Place, ST",
+                 "PUT", page, 1.6e12, u, song, 200, t, '"agent"', str(u), "log_data/2023/11/2023-11-14-events-0000.json")
+            )
+    return spark.createDataFrame(rows, edge_rows.PLAY_LOG_SCHEMA)
+
+
+def test_churn_model_separates_held_out_listeners(spark):
+    scored = models.churn_prediction(_made_up_log(spark))
     held = scored.where(~F.col("in_training")).select("churned", "churn_probability").collect()
     pos = [r.churn_probability for r in held if r.churned == 1]
     neg = [r.churn_probability for r in held if r.churned == 0]
-    if not pos or not neg:
-        pytest.skip("held-out listeners hold only one class")
+    assert pos and neg
     wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
-    assert wins / (len(pos) * len(neg)) > 0.5
+    assert wins / (len(pos) * len(neg)) > 0.9
+    assert scored.count() == 240
 
 
 def test_recommendations_are_unplayed_and_ten(spark, sf0001):
