@@ -163,7 +163,7 @@ def run_pipeline_from_json(
 
 
 DELIVERIES = "staged_deliveries"
-USER_STATE = "user_state"
+USER_STATE = "listener_state"
 # Fact rows merged on one delivery day take ids in that day's own range:
 # day number * DAY_ID_SPAN + position. No count is needed before numbering,
 # and ids stay unique across days.
