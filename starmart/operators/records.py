@@ -28,6 +28,23 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.select(*record_columns(df)).distinct()
 
 
+def record_key(df: DataFrame, cols: list[str] | None = None):
+    """A compact 128-bit identity of a record: two 64-bit hashes.
+
+    Both hashes also cover which columns are NULL, so records that differ
+    only in where their NULLs sit never share a key. State keyed by this pair
+    is a small fraction of the record's size, and with 128 bits an
+    accidental collision is negligible even over hundreds of billions of
+    records.
+    """
+    cols = cols or record_columns(df)
+    nulls = F.concat_ws("", *[F.col(c).isNull().cast("int").cast("string") for c in cols])
+    return (
+        F.xxhash64(nulls, *[F.col(c) for c in cols]).alias("_rk1"),
+        F.xxhash64(F.lit("second"), nulls, *[F.col(c) for c in cols]).alias("_rk2"),
+    )
+
+
 def first_deliveries(df: DataFrame) -> DataFrame:
     """One row per distinct record with the smallest ``log_file`` it came in.
 

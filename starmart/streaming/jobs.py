@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.time import from_epoch_ms
 from starmart.operators.identity import with_identity
-from starmart.operators.records import record_columns
+from starmart.operators.records import record_key
 from starmart.plans.star import songplay_rows
 from starmart.schemas import FACT_COLUMNS, STAGING_EVENTS
 from starmart.session import default_parallelism
@@ -48,27 +48,48 @@ def _run(writer, checkpoint: str):
 def stream_dedupe_records(stream: DataFrame, sink: str, checkpoint: str) -> None:
     """Pass each record on once, as first delivered; copies are dropped.
 
-    Records are compared on every column but ``log_file``. The seen-record
-    state lives in the checkpoint and is evicted once the event-time
-    watermark passes the lateness bound.
+    Records are compared on every column but ``log_file``, through a 128-bit
+    record key, so the seen-record state holds two longs per record. It
+    lives in the checkpoint and is evicted once the event-time watermark
+    passes the lateness bound.
     """
-    cols = record_columns(stream)
     deduped = (
-        _event_time(stream)
+        _event_time(stream.select("*", *record_key(stream)))
         .withWatermark("event_time", LATENESS)
-        .dropDuplicatesWithinWatermark(cols)
-        .drop("event_time")
+        .dropDuplicatesWithinWatermark(["_rk1", "_rk2"])
+        .drop("event_time", "_rk1", "_rk2")
     )
     _run(deduped.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
 
 
-def merge_songplays(wh: Warehouse, batch_rows: DataFrame) -> None:
-    """Append fact rows not already in songplays, numbered above the largest id."""
-    existing = wh.read("songplays")
+# Rows added by micro-batch b take ids b * BATCH_ID_SPAN + position, so no
+# batch has to read the largest id of the whole table.
+BATCH_ID_SPAN = 1 << 32
+
+
+def merge_songplays(wh: Warehouse, batch_rows: DataFrame, batch_id: int) -> None:
+    """Append fact rows not already in songplays, with ids in the batch's range.
+
+    Only stored rows inside the batch's start-time range can equal a batch
+    row, so the comparison reads that range, not the whole table. A replayed
+    batch skips rows it already stored and numbers the rest after them.
+    """
+    from starmart.functions.time import epoch_ms_of
+
+    batch_rows = batch_rows.checkpoint()
+    ms = epoch_ms_of("start_time")
+    b = batch_rows.agg(F.min(ms).alias("lo"), F.max(ms).alias("hi")).first()
+    if b["lo"] is None:
+        return
+    table = wh.read("songplays")
+    in_range = F.col("start_time").between(from_epoch_ms(F.lit(b["lo"])), from_epoch_ms(F.lit(b["hi"])))
+    existing = table.where(in_range)
     cond = [batch_rows[c].eqNullSafe(existing[c]) for c in FACT_COLUMNS]
     new_rows = batch_rows.join(existing, cond, "left_anti")
-    top = existing.agg(F.max("songplay_id").alias("m")).first()["m"]
-    start = 0 if top is None else int(top) + 1
+    base = batch_id * BATCH_ID_SPAN
+    mine = F.col("songplay_id").between(base, base + BATCH_ID_SPAN - 1)
+    top = table.where(mine).agg(F.max("songplay_id").alias("m")).first()["m"]
+    start = base if top is None else int(top) + 1
     numbered = with_identity(new_rows, "songplay_id", FACT_COLUMNS, default_parallelism(wh.spark), start)
     wh.insert(numbered.checkpoint(), "songplays", overwrite=False)
 
@@ -85,7 +106,7 @@ def stream_songplays(stream: DataFrame, songs: DataFrame, wh: Warehouse, checkpo
     rows = songplay_rows(staged, songs)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_songplays(wh, batch)
+        merge_songplays(wh, batch, batch_id)
 
     _run(rows.writeStream.foreachBatch(merge).outputMode("append"), checkpoint)
     return wh.read("songplays")
@@ -97,11 +118,11 @@ def stream_plays_per_hour(stream: DataFrame, wh: Warehouse, checkpoint: str, tab
     Window state is kept until the watermark passes the lateness bound;
     every update replaces the window's row in the result table.
     """
-    cols = record_columns(stream)
+    p = stream.where(F.col("page") == "NextSong")
     plays = (
-        _event_time(stream.where(F.col("page") == "NextSong"))
+        _event_time(p.select("*", *record_key(p)))
         .withWatermark("event_time", LATENESS)
-        .dropDuplicatesWithinWatermark(cols)
+        .dropDuplicatesWithinWatermark(["_rk1", "_rk2"])
     )
     uid = F.when(F.col("userId") != "", F.col("userId"))
     per_hour = plays.groupBy(F.window("event_time", "1 hour").alias("w")).agg(
@@ -170,11 +191,11 @@ def stream_session_windows(stream: DataFrame, sink: str, checkpoint: str) -> Non
     Records are de-duplicated first; late records (up to 7 days) extend or
     join visits in the session-window state before it is closed.
     """
-    cols = record_columns(stream)
+    u = stream.where(F.col("userId") != "")
     r = (
-        _event_time(stream.where(F.col("userId") != ""))
+        _event_time(u.select("*", *record_key(u)))
         .withWatermark("event_time", LATENESS)
-        .dropDuplicatesWithinWatermark(cols)
+        .dropDuplicatesWithinWatermark(["_rk1", "_rk2"])
     )
     v = r.groupBy("userId", F.session_window("event_time", VISIT_GAP)).agg(
         F.min("ts").alias("_min"),
