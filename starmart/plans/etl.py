@@ -331,6 +331,18 @@ def run_etl_from_json_job(spark: SparkSession, source_dir: str, warehouse: Wareh
     )
 
 
+def reset_warehouse_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the warehouse from the input, reset it, and report what is left.
+
+    A reset drops both namespaces and the seven tables and creates them
+    again empty, so every count is 0 afterwards whatever was loaded.
+    """
+    wh = warehouse or Warehouse.for_source(spark, source_dir, "reset")
+    run_pipeline(wh, tables.play_log(spark, source_dir), tables.song_catalog(spark, source_dir))
+    wh.reset()
+    return table_counts(wh, STEPS)
+
+
 def rerun_etl_append_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Reset, then run the load twice in append mode, as a rerun without reset."""
     wh = warehouse or Warehouse.for_source(spark, source_dir, "append")
@@ -374,6 +386,10 @@ RUN_WAREHOUSE_ETL_SQL = "WITH" + SONGPLAY_ROWS_CTE + _COUNTS.format(k=1)
 
 RERUN_ETL_APPEND_SQL = "WITH" + SONGPLAY_ROWS_CTE + _COUNTS.format(k=2)
 
+RESET_WAREHOUSE_SQL = "SELECT table_name, CAST(0 AS BIGINT) AS row_count FROM (" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name" for t in STEPS
+) + ")"
+
 INCREMENTAL_DAILY_LOAD_SQL = (
     "WITH" + SONGPLAY_ROWS_CTE + ", c AS (" + _COUNTS.format(k=1) + ")\n"
     "SELECT * FROM c WHERE table_name NOT LIKE 'staging%'"
