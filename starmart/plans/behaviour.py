@@ -158,7 +158,7 @@ def song_transitions(log: DataFrame) -> DataFrame:
 def visits(log: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
     """Distinct listener records numbered into visits split by inactivity gaps."""
     r = distinct_records(_listeners(log))
-    r = previous_value(r, ["userId"], USER_ORDER, ["ts"])
+    r = previous_value(r, ["userId"], USER_ORDER, ["ts"], keep_chunk=True)
     r = r.withColumn(
         "_new", F.col("prev_ts").isNull() | ((F.col("ts") - F.col("prev_ts")) > F.lit(gap_ms))
     )
@@ -226,7 +226,7 @@ def user_level_history(log: DataFrame) -> DataFrame:
     u = _listeners(log)
     cols = record_columns(u)
     order = USER_ORDER + ["level"]
-    r = previous_value(u, ["userId"], order, ["level"])
+    r = previous_value(u, ["userId"], order, ["level"], keep_chunk=True)
     r = r.withColumn("_new", F.col("prev_level").isNull() | ~F.col("level").eqNullSafe(F.col("prev_level")))
     r = running_count(r, ["userId"], order, "_new", "_period")
     periods = r.groupBy("userId", "_period").agg(
