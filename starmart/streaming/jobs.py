@@ -112,11 +112,15 @@ def stream_songplays(stream: DataFrame, songs: DataFrame, wh: Warehouse, checkpo
     return wh.read("songplays")
 
 
-def stream_plays_per_hour(stream: DataFrame, wh: Warehouse, checkpoint: str, table: str = "plays_per_hour") -> DataFrame:
+def stream_plays_per_hour(stream: DataFrame, sink: str, checkpoint: str) -> DataFrame:
     """Hourly play counts by event time, late records (up to 7 days) included.
 
-    Window state is kept until the watermark passes the lateness bound;
-    every update replaces the window's row in the result table.
+    Plays are de-duplicated with event-time state kept until the watermark
+    passes the lateness bound. Each micro-batch then writes per (hour,
+    listener) partial counts into its own ``batch=<id>`` folder, replaced if
+    the batch is replayed. The hourly result sums the partials, so a late
+    record simply adds to its hour, and distinct listeners are counted by a
+    distributed aggregate instead of a growing set per window.
     """
     p = stream.where(F.col("page") == "NextSong")
     plays = (
@@ -124,21 +128,37 @@ def stream_plays_per_hour(stream: DataFrame, wh: Warehouse, checkpoint: str, tab
         .withWatermark("event_time", LATENESS)
         .dropDuplicatesWithinWatermark(["_rk1", "_rk2"])
     )
-    uid = F.when(F.col("userId") != "", F.col("userId"))
-    per_hour = plays.groupBy(F.window("event_time", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("plays"),
-        F.collect_set(uid).alias("_listeners"),
-        F.count(F.when(F.col("level") == "paid", F.lit(1))).alias("paid_plays"),
+    hour_ms = 3_600_000
+
+    def write_partials(batch: DataFrame, batch_id: int) -> None:
+        partial = batch.groupBy(
+            (F.floor(F.col("ts") / F.lit(hour_ms)) * F.lit(hour_ms)).alias("hour_ms"),
+            F.when(F.col("userId") != "", F.col("userId")).alias("listener"),
+        ).agg(
+            F.count(F.lit(1)).alias("plays"),
+            F.count(F.when(F.col("level") == "paid", F.lit(1))).alias("paid_plays"),
+        )
+        partial.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+    _run(plays.writeStream.foreachBatch(write_partials), checkpoint)
+    return plays_per_hour_from_partials(stream.sparkSession, sink)
+
+
+def plays_per_hour_from_partials(spark, sink: str) -> DataFrame:
+    """The hourly result from the per-batch partial counts under ``sink``."""
+    parts = spark.read.parquet(sink)
+    per_hour = parts.groupBy("hour_ms").agg(
+        F.sum("plays").alias("plays"),
+        F.count_distinct("listener").alias("listeners"),
+        F.sum("paid_plays").alias("paid_plays"),
     )
-    out = per_hour.select(
-        _wall_clock(F.col("w.start")).alias("window_start"),
-        _wall_clock(F.col("w.end")).alias("window_end"),
-        "plays",
-        F.size("_listeners").cast("long").alias("listeners"),
-        "paid_plays",
+    return per_hour.select(
+        from_epoch_ms("hour_ms").alias("window_start"),
+        from_epoch_ms(F.col("hour_ms") + F.lit(3_600_000)).alias("window_end"),
+        F.col("plays").cast("long"),
+        F.col("listeners").cast("long"),
+        F.col("paid_plays").cast("long"),
     )
-    _upsert_stream(out, wh, table, ["window_start"], checkpoint)
-    return wh.read(table)
 
 
 def stream_plays_with_watermark(
