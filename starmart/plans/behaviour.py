@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.time import from_epoch_ms, iso_week_start, utc_date
 from starmart.operators.ordered import previous_value, running_count
-from starmart.operators.records import distinct_records, record_columns
+from starmart.operators.records import distinct_records, record_columns, record_key
 from starmart.sources import tables
 from starmart.sources.warehouse import Warehouse
 
@@ -245,6 +245,37 @@ def user_level_history(log: DataFrame) -> DataFrame:
     )
 
 
+HISTORY_RECORDS = "level_history_records"
+HISTORY_TABLE = "user_level_history"
+
+
+def merge_level_history(wh: Warehouse, log: DataFrame) -> DataFrame:
+    """Merge newly delivered records into the level-history table (SCD2).
+
+    Records already merged are recognised by their 128-bit record key and
+    skipped. Only listeners with new records have their periods rebuilt,
+    from all their records so far, so a level change closes the open period
+    and starts a new one, and a late record lands in the right period. The
+    history is written before the new records are remembered, so a merge
+    stopped in between is redone in full by the next run.
+    """
+    u = _listeners(log)
+    keyed = u.select(*record_columns(u), *record_key(u))
+    seen = wh.read_if_exists(HISTORY_RECORDS)
+    fresh = keyed if seen is None else keyed.join(seen.select("_rk1", "_rk2"), ["_rk1", "_rk2"], "left_anti")
+    fresh = fresh.checkpoint()
+    affected = fresh.select("userId").distinct()
+    everything = fresh if seen is None else seen.unionByName(fresh)
+    rebuilt = user_level_history(everything.join(affected, "userId", "left_semi").drop("_rk1", "_rk2"))
+    old = wh.read_if_exists(HISTORY_TABLE)
+    if old is not None:
+        ids = affected.select(F.col("userId").cast("int").alias("user_id"))
+        rebuilt = old.join(ids, "user_id", "left_anti").unionByName(rebuilt)
+    wh.write(rebuilt.checkpoint(), HISTORY_TABLE)
+    wh.write(fresh, HISTORY_RECORDS, mode="append")
+    return wh.read(HISTORY_TABLE)
+
+
 PROFILE_ATTRIBUTES = ["firstName", "lastName", "gender", "location"]
 
 
@@ -353,10 +384,9 @@ def page_transition_matrix_job(spark, source_dir):
 
 
 def user_level_history_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Level periods; replaces the user_level_history table and returns it."""
+    """Level periods, merged into the user_level_history table and returned."""
     wh = warehouse or Warehouse.for_source(spark, source_dir)
-    wh.write(user_level_history(_log(spark, source_dir)), "user_level_history")
-    return wh.read("user_level_history")
+    return merge_level_history(wh, _log(spark, source_dir))
 
 
 def user_profile_changes_job(spark, source_dir):

@@ -156,3 +156,19 @@ def test_read_log_files_numbers_lines(spark, scratch_dir):
 
     rows = sorted((r.line_no, r.line) for r in read_log_files(spark, os.path.join(scratch_dir, "logs")).collect())
     assert rows[:3] == [(1, '{"a": 1}'), (2, ""), (3, '{"a": 2}')]
+
+
+def test_level_history_merges_batches(spark, sf0001, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from compare import assert_same_rows, rows_of_spark
+    from starmart.plans import behaviour
+    from starmart.sources import tables
+
+    log = tables.play_log(spark, sf0001)
+    wh = Warehouse(spark, root=os.path.join(scratch_dir, "hist"), staging="h_s", dwh="h_d")
+    cut = log.agg(F.expr("percentile_approx(ts, 0.5)").alias("m")).first()["m"]
+    behaviour.merge_level_history(wh, log.where(F.col("ts") <= cut))
+    behaviour.merge_level_history(wh, log.where(F.col("ts") > cut))
+    merged = behaviour.merge_level_history(wh, log)
+    assert_same_rows(rows_of_spark(merged), rows_of_spark(behaviour.user_level_history(log)))
