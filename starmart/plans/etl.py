@@ -85,7 +85,8 @@ def run_pipeline(
     DataFrames. ``mode="append"`` appends every insert, continuing fact ids
     after the largest existing one, as a rerun without reset does.
     ``run_id`` names the run in the progress table: steps it already
-    finished are skipped. ``stop_after`` stops the run after that step.
+    finished are skipped, and each finished step is recorded; an unnamed run
+    records nothing. ``stop_after`` stops the run after that step.
     ``steps`` limits the run to some steps (in their fixed order), for
     example the star tables when staging was loaded another way.
     Returns (table_name, row_count) for the seven tables.
@@ -93,9 +94,11 @@ def run_pipeline(
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
     overwrite = mode == "overwrite"
+    # Progress is recorded only for a named run: nobody can resume the rest.
+    resumable = run_id is not None
     run_id = run_id or uuid.uuid4().hex
     wh.create_tables()
-    done = _finished_steps(wh, run_id)
+    done = _finished_steps(wh, run_id) if resumable else set()
     buckets = buckets or default_parallelism(wh.spark)
 
     def ev():
@@ -127,7 +130,8 @@ def run_pipeline(
             continue
         if step not in done:
             actions[step]()
-            _mark_finished(wh, run_id, step)
+            if resumable:
+                _mark_finished(wh, run_id, step)
         if step == stop_after:
             raise PipelineStopped(f"stopped after {step}")
     return table_counts(wh, STEPS)
