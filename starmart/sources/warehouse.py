@@ -143,6 +143,17 @@ class Warehouse:
         self.spark.catalog.refreshTable(f"{self.namespace_of(table)}.{table}")
         return self.spark.table(self.qualified(table))
 
+    def read_path_if_exists(self, path: str) -> DataFrame | None:
+        """Parquet files under ``path``, or None when nothing was written there."""
+        from pyspark.errors import AnalysisException
+
+        try:
+            df = self.spark.read.parquet(path)
+            _ = df.schema
+            return df
+        except AnalysisException:
+            return None
+
     def read_if_exists(self, table: str) -> DataFrame | None:
         """Like ``read``, or None when the table was never written."""
         from pyspark.errors import AnalysisException

@@ -202,7 +202,7 @@ def stream_user_levels(stream: DataFrame, wh: Warehouse, checkpoint: str, table:
         from_epoch_ms(F.col("n.ts")).alias("last_seen"),
     )
     _upsert_stream(out, wh, table, ["user_id"], checkpoint)
-    return wh.read(table)
+    return read_upserted(wh, table)
 
 
 def stream_session_windows(stream: DataFrame, sink: str, checkpoint: str) -> None:
@@ -260,15 +260,40 @@ def stream_log_lines_ingest(
     _run(lines.writeStream.foreachBatch(write), checkpoint)
 
 
+UPSERT_BUCKETS = 16
+
+
 def _upsert_stream(out: DataFrame, wh: Warehouse, table: str, keys: list[str], checkpoint: str) -> None:
-    """Run an update-mode aggregate, replacing each updated key's row in ``table``."""
+    """Run an update-mode aggregate, upserting each updated key's row.
+
+    The result table is stored in hash buckets of the key; a micro-batch
+    rewrites only the buckets its keys fall in (dynamic partition
+    overwrite), merging their stored rows with the updates, so a batch costs
+    the buckets it touches rather than the whole table.
+    """
+    path = wh.path(table)
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(UPSERT_BUCKETS)).alias("_bucket")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        current = wh.read_if_exists(table)
+        b = batch.select("*", bucket)
+        current = wh.read_path_if_exists(path)
         if current is None:
-            merged = batch
+            merged = b
         else:
-            merged = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        wh.write(merged.checkpoint(), table)
+            touched = b.select("_bucket").distinct()
+            kept = current.join(touched, "_bucket", "left_semi").join(b.select(*keys), keys, "left_anti")
+            merged = kept.unionByName(b)
+        (
+            merged.checkpoint()
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_bucket")
+            .parquet(path)
+        )
 
     _run(out.writeStream.foreachBatch(upsert).outputMode("update"), checkpoint)
+
+
+def read_upserted(wh: Warehouse, table: str) -> DataFrame:
+    """The current rows of a table kept by ``_upsert_stream``."""
+    return wh.spark.read.parquet(wh.path(table)).drop("_bucket")
