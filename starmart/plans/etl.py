@@ -138,9 +138,21 @@ def run_pipeline(
 
 
 def table_counts(wh: Warehouse, names: list[str]) -> DataFrame:
-    """(table_name, row_count) of the named tables, one small row each."""
-    counts = [(n, wh.read(n).count()) for n in names]
-    return wh.spark.createDataFrame(counts, "table_name string, row_count bigint")
+    """(table_name, row_count) of the named tables, one small row each.
+
+    The counts are one union of per-table aggregates, so a single job
+    counts every table.
+    """
+    parts = [
+        wh.read(n).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(n).alias("table_name"), F.col("row_count").cast("long")
+        )
+        for n in names
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 # -- loading from raw JSON ----------------------------------------------------------
