@@ -198,6 +198,7 @@ def merge_day(
     buckets: int,
     previous_day: dt.date | None,
     resumed: bool,
+    play_bounds: tuple | None = None,
 ) -> None:
     """Merge one delivery day's staged events into songplays, time and users.
 
@@ -205,7 +206,8 @@ def merge_day(
     columns); only stored rows in the day's start-time range are compared, so
     the work follows the day's size, not the table's. When ``resumed`` (the
     day may have been half-merged by a stopped run), numbering continues
-    after the day's largest stored id.
+    after the day's largest stored id. ``play_bounds`` is the day's (first,
+    last) play time when known, ``()`` for a day without plays.
 
     Listener state is one small table per day: every name version of a
     listener with the level and time of their newest play, merged from the
@@ -224,10 +226,13 @@ def merge_day(
         top = wh.read("songplays").where(day_ids).agg(F.max("songplay_id").alias("m")).first()["m"]
         start = base if top is None else int(top) + 1
     plays_day = day_events.where(F.col("page") == "NextSong")
-    bounds = plays_day.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
-    if bounds["lo"] is not None:
+    if play_bounds is None:
+        b = plays_day.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+        play_bounds = None if b["lo"] is None else (b["lo"], b["hi"])
+    if play_bounds:
+        lo, hi = play_bounds
         in_range = F.col("start_time").between(
-            from_epoch_ms(F.lit(bounds["lo"]).cast("long")), from_epoch_ms(F.lit(bounds["hi"]).cast("long"))
+            from_epoch_ms(F.lit(lo).cast("long")), from_epoch_ms(F.lit(hi).cast("long"))
         )
         rows = songplay_rows(day_events, songs)
         existing = wh.read("songplays").where(in_range)
@@ -310,15 +315,25 @@ def incremental_daily_load(
         staged.write.mode("overwrite").partitionBy("_day").parquet(wh.path(DELIVERIES))
         _mark_finished(wh, run_key, "setup")
     deliveries = spark.read.parquet(wh.path(DELIVERIES))
-    # One small row per delivery day, read from the partition folders.
+    # One small row per delivery day, read from the partition folders, and
+    # the time range of each day's plays, all from one aggregate.
     days = [r["_day"] for r in deliveries.select("_day").distinct().orderBy("_day").collect()]
+    ranges = {
+        r["_day"]: (r["lo"], r["hi"])
+        for r in deliveries.where(F.col("page") == "NextSong")
+        .groupBy("_day")
+        .agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
+        .collect()
+    }
     done = set(_finished_days(wh))
     previous = None
     first_pending = True
     for day in days:
         if day not in done:
             day_events = deliveries.where(F.col("_day") == F.lit(day)).drop("_day")
-            merge_day(wh, day, day_events, songs, buckets, previous, resumed=first_pending)
+            merge_day(
+                wh, day, day_events, songs, buckets, previous, resumed=first_pending, play_bounds=ranges.get(day, ())
+            )
             first_pending = False
         previous = day
     _point_users_at(wh, previous)
