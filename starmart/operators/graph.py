@@ -8,38 +8,65 @@ goes away.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import checkpoint_root
+from starmart.session import checkpoint_root, saved
 
 
-def components_by_membership(members: DataFrame, max_iterations: int = 200) -> DataFrame:
+def components_by_membership(members: DataFrame) -> DataFrame:
     """Connected components of nodes linked through shared groups.
 
     ``members`` holds (group, node) pairs; two nodes are linked when they
-    share a group. Instead of emitting every pair of nodes in a group, the
-    bipartite node-group graph is labelled by minimum propagation: a group
-    takes the smallest label of its nodes, a node the smallest label of its
-    groups, until nothing changes. Returns (node, component) where the
-    component is the smallest node of the component.
+    share a group. Each node is linked to the smallest node of its group
+    instead of to every other one, so the edges are as many as the members.
+    Returns (node, component), the component being its smallest node.
     """
-    checkpoint_root(members.sparkSession)
-    m = members.select("group", "node").distinct().checkpoint()
-    labels = m.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_iterations):
-        group_label = m.join(labels, "node").groupBy("group").agg(F.min("label").alias("gl"))
-        node_label = m.join(group_label, "group").groupBy("node").agg(F.min("gl").alias("nl"))
-        new = (
-            labels.join(node_label, "node", "left")
-            .select("node", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("_chg"))
-            .checkpoint()
-        )
-        changed = new.where(F.col("_chg")).limit(1).count()
-        labels = new.select("node", "label")
-        if changed == 0:
+    members = members.select("group", "node").distinct()
+    first = members.groupBy("group").agg(F.min("node").alias("first"))
+    links = members.join(first, "group").select(F.col("node").alias("a"), F.col("first").alias("b"))
+    return connected_components(links)
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Components of the undirected graph with the links (``a``, ``b``).
+
+    Alternates two steps that keep the components and shorten the paths:
+    every node passes its larger neighbours on to its smallest one, then its
+    smaller neighbours. Both repeat until no link changes, which takes a
+    number of steps logarithmic in the longest path. The links never outgrow
+    the given ones. A node without other neighbours is linked to itself and
+    is returned too. Returns (node, component), the component being its
+    smallest node; links with a NULL end are ignored.
+    """
+    links = saved(links.select("a", "b").where(F.col("a").isNotNull() & F.col("b").isNotNull()), "links")
+    nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
+    before = None
+    while True:
+        edges = saved(_pass_smaller(_pass_larger(edges)), "links")
+        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
             break
-    return labels.withColumnRenamed("label", "component")
+        before = now
+    roots = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return nodes.join(roots, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+
+def _pass_larger(edges: DataFrame) -> DataFrame:
+    """Link every node's larger neighbours to the smallest of its neighbours and itself."""
+    both = edges.union(edges.select("b", "a"))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _pass_smaller(edges: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of these."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = edges.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
+    return moved.union(least).distinct()
 
 
 def pagerank(
@@ -47,7 +74,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_iterations: int = 300,
     check_every: int = 5,
 ) -> DataFrame:
     """PageRank of a weighted directed graph, ranks summing to 1.
@@ -56,7 +82,8 @@ def pagerank(
     node is split by edge weight; rank of nodes without out-edges is spread
     evenly. Each iteration is checkpointed; every ``check_every`` iterations
     the L1 change is measured, and iteration stops once the change per step
-    falls below ``tolerance``.
+    falls below ``tolerance``. The change shrinks at least by the damping
+    factor each time, so iteration ends.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
@@ -86,9 +113,9 @@ def pagerank(
         )
 
     prev = pr
-    for done in range(1, max_iterations + 1):
+    for done in count(1):
         pr = step(pr).checkpoint()
-        if done % check_every == 0 or done == max_iterations:
+        if done % check_every == 0:
             delta = (
                 pr.join(prev.select("node", F.col("pr").alias("old")), "node")
                 .agg(F.sum(F.abs(F.col("pr") - F.col("old"))).alias("d"))

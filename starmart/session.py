@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -29,6 +29,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/starmart-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and return the written table.
+
+    Cuts the lineage, so that steps that read the result several times do not
+    compute it again, and a lost executor costs only a reread of the files.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """The session's warehouse folder (``spark.sql.warehouse.dir``)."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
