@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import lines, mixing, packing, quality, simhash, words
+from starmart.llm import lines, mixing, packing, scoring, simhash, words
 from starmart.session import saved
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    return docs.where(quality.score(F.col("text"), quality.ranker_for(docs, sf_dir)) >= quality.ACCEPT)
+    return docs.where(scoring.score(F.col("text"), scoring.ranker_for(docs, sf_dir)) >= scoring.ACCEPT)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
