@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.time import from_epoch_ms
 from starmart.operators.identity import with_identity
-from starmart.operators.records import record_key
+from starmart.operators.records import first_deliveries, record_key
 from starmart.plans.star import songplay_rows
 from starmart.schemas import FACT_COLUMNS, STAGING_EVENTS
-from starmart.session import default_parallelism
+from starmart.session import default_parallelism, saved
 from starmart.sources import json_load
 from starmart.sources.staging import stage_events
 from starmart.sources.warehouse import Warehouse
@@ -45,21 +45,31 @@ def _run(writer, checkpoint: str):
     return q
 
 
-def stream_dedupe_records(stream: DataFrame, sink: str, checkpoint: str) -> None:
-    """Pass each record on once, as first delivered; copies are dropped.
+def stream_dedupe_records(stream: DataFrame, sink: str, checkpoint: str) -> DataFrame:
+    """Pass each record on once, as first delivered; copies are dropped. Returns the records passed on.
 
     Records are compared on every column but ``log_file``, through a 128-bit
-    record key, so the seen-record state holds two longs per record. It
-    lives in the checkpoint and is evicted once the event-time watermark
-    passes the lateness bound.
+    record key kept beside each record in the sink. They are stored by event
+    day, and a batch reads only the keys of the days that it holds, so no
+    record is too late to be compared. Of copies in one batch the first
+    delivery is passed on, so batches may hold any number of files. Each
+    batch writes a folder of its own, which a replay replaces.
     """
-    deduped = (
-        _event_time(stream.select("*", *record_key(stream)))
-        .withWatermark("event_time", LATENESS)
-        .dropDuplicatesWithinWatermark(["_rk1", "_rk2"])
-        .drop("event_time", "_rk1", "_rk2")
-    )
-    _run(deduped.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+    keys = ["_rk1", "_rk2"]
+    spark = stream.sparkSession
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        first = first_deliveries(batch)
+        first = saved(first.select("*", *record_key(first), F.to_date(from_epoch_ms("ts")).alias("_day")), "first-deliveries")
+        folders = [f"{sink}/batch={i}" for i in range(batch_id)]
+        if folders:
+            days = [row["_day"] for row in first.select("_day").distinct().collect()]
+            seen = spark.read.schema(first.schema).option("basePath", sink).parquet(*folders)
+            first = first.join(seen.where(F.col("_day").isin(days)).select(*keys), keys, "left_anti").select(*first.columns)
+        first.write.mode("overwrite").partitionBy("_day").parquet(f"{sink}/batch={batch_id}")
+
+    _run(stream.writeStream.foreachBatch(pass_on), checkpoint)
+    return spark.read.parquet(sink).select(*stream.columns)
 
 
 # Rows added by micro-batch b take ids b * BATCH_ID_SPAN + position, so no
@@ -247,7 +257,7 @@ def stream_log_lines_ingest(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = json_load.parse_documents(
-            batch, "line", fields, ["file_path", "line_no"], empty_is_null=("userId",)
+            batch, "line", fields, ["file_path", "line_no"], empty_is_null=("userId",), skip_blank=True
         ).persist()
         parsed.where(F.col("reason").isNull()).select(*names).write.mode("overwrite").parquet(
             f"{sink_rows}/batch={batch_id}"
