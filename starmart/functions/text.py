@@ -49,8 +49,8 @@ def state_codes(location: Column) -> Column:
     """Array of state codes from a 'City, ST' or 'A-B, ST-SU' location.
 
     The state part is the text after the last ', '; several codes are joined
-    by '-'. A location without ', ' gives an array holding one NULL.
+    by '-' and each counts once. A location without ', ' gives an array holding one NULL.
     """
     tail = F.regexp_extract(location, r".*, (.*)$", 1)
     has_sep = location.contains(", ")
-    return F.when(has_sep, F.split(tail, "-")).otherwise(F.array(F.lit(None).cast("string")))
+    return F.when(has_sep, F.array_distinct(F.split(tail, "-"))).otherwise(F.array(F.lit(None).cast("string")))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starmart.functions.time import from_epoch_ms, iso_week_start, utc_date
 from starmart.operators.ordered import previous_value, running_count
 from starmart.operators.records import distinct_records, record_columns, record_key
+from starmart.session import saved
 from starmart.sources import tables
 from starmart.sources.warehouse import Warehouse
 
@@ -302,13 +303,18 @@ def user_profile_changes(log: DataFrame) -> DataFrame:
 
 
 def upsert_users_latest(log: DataFrame) -> DataFrame:
-    """One current row per listener, from their newest play."""
+    """One current row per listener, from their newest play.
+
+    ``newest`` orders a listener's plays; rows of several batches are merged by it.
+    """
     p = _listeners(log).where(F.col("page") == "NextSong")
+    order = F.struct(*USER_ORDER, "level", "location", "lastName", "firstName", "gender")
     newest = p.groupBy("userId").agg(
         F.max_by(
             F.struct("firstName", "lastName", "gender", "level", "location", "ts"),
-            F.struct(*USER_ORDER, "level", "location", "lastName", "firstName", "gender"),
-        ).alias("n")
+            order,
+        ).alias("n"),
+        F.max(order).alias("newest"),
     )
     plays = distinct_records(p).groupBy("userId").agg(F.count(F.lit(1)).alias("plays"))
     return newest.join(plays, "userId").select(
@@ -320,20 +326,40 @@ def upsert_users_latest(log: DataFrame) -> DataFrame:
         F.col("n.location").alias("location"),
         from_epoch_ms(F.col("n.ts")).alias("last_play"),
         "plays",
+        "newest",
     )
 
 
 def merge_users_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge newer listener rows into a users-latest table.
+    """Merge the rows of two batches that share no record: the newest values and the sum of the plays."""
+    kept = [c for c in current.columns if c not in ("user_id", "plays")]
+    best = (
+        current.unionByName(incoming)
+        .groupBy("user_id")
+        .agg(F.max_by(F.struct(*kept), "newest").alias("b"), F.sum("plays").alias("plays"))
+    )
+    return best.select(*[c if c in ("user_id", "plays") else F.col(f"b.{c}").alias(c) for c in current.columns])
+
+
+def load_users_latest(wh: Warehouse, log: DataFrame) -> DataFrame:
+    """Merge a batch of log records into the users_latest table and return it.
 
-    A row is replaced only by one with a later ``last_play``; ``plays`` is
-    taken from the newer side when the batches cover all records so far.
+    The table users_latest_seen keeps the keys of the plays counted so far,
+    so that a record delivered again, in this batch or another, counts once.
+    Batches give the same table in any order.
     """
-    both = current.withColumn("_side", F.lit(0)).unionByName(incoming.withColumn("_side", F.lit(1)))
-    best = both.groupBy("user_id").agg(
-        F.max_by(F.struct(*[c for c in current.columns if c != "user_id"]), F.struct("last_play", "_side")).alias("b")
-    )
-    return best.select("user_id", *[F.col(f"b.{c}").alias(c) for c in current.columns if c != "user_id"])
+    plays = _listeners(log).where(F.col("page") == "NextSong")
+    plays = plays.select("*", *record_key(plays))
+    seen, current = wh.read_if_exists("users_latest_seen"), wh.read_if_exists("users_latest")
+    keys = ["_rk1", "_rk2"]
+    new = plays if seen is None else plays.join(seen, keys, "left_anti")
+    rows = upsert_users_latest(new.drop(*keys))
+    merged = saved(rows if current is None else merge_users_latest(current, rows), "users-latest")
+    new_keys = new.select(*keys).distinct()
+    all_keys = saved(new_keys if seen is None else seen.union(new_keys), "users-latest-seen")
+    wh.write(merged, "users_latest")
+    wh.write(all_keys, "users_latest_seen")
+    return wh.read("users_latest").drop("newest")
 
 
 # -- jobs ---------------------------------------------------------------------------
@@ -395,12 +421,7 @@ def user_profile_changes_job(spark, source_dir):
 
 def upsert_users_latest_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Newest row per listener, merged into the users_latest table."""
-    wh = warehouse or Warehouse.for_source(spark, source_dir)
-    incoming = upsert_users_latest(_log(spark, source_dir))
-    current = wh.read_if_exists("users_latest")
-    merged = incoming if current is None else merge_users_latest(current, incoming).checkpoint()
-    wh.write(merged, "users_latest")
-    return wh.read("users_latest")
+    return load_users_latest(warehouse or Warehouse.for_source(spark, source_dir), _log(spark, source_dir))
 
 
 # -- DuckDB statements of the same results --------------------------------------------

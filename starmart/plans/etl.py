@@ -294,10 +294,12 @@ def incremental_daily_load(
 ) -> DataFrame:
     """Load deliveries one day at a time, in date order, merging each day.
 
-    The delivered log is staged once, partitioned by delivery day, so each
-    day reads only its own partition. Songs and artists are loaded once.
-    A day is finished when its listener state is written; a rerun skips
-    finished days and resumes from the last finished day's state. The users
+    Every run stages the deliveries of unfinished days, partitioned by day,
+    so each day reads only its own partition, and loads songs and artists
+    anew. A day is finished when its listener state is written; a rerun skips
+    finished days and resumes from the last finished day's state. If a day
+    arrives after a later one was finished, the later ones are merged again
+    on top of it; rows they stored already are not added twice. The users
     table follows the newest state by pointing its location at it, so no day
     rewrites the whole table. Returns row counts of the five star tables.
     """
@@ -306,14 +308,16 @@ def incremental_daily_load(
     wh.create_tables()
     run_key = "daily"
     songs = stage_songs(song_catalog)
+    wh.insert(build_songs(songs), "songs")
+    wh.insert(build_artists(songs), "artists")
     if "setup" not in _finished_steps(wh, run_key):
-        wh.insert(build_songs(songs), "songs")
-        wh.insert(build_artists(songs), "artists")
         for t in ("songplays", "time"):
             wh.insert(spark.createDataFrame([], wh.schema_of(t)), t)
-        staged = stage_events(play_log, keep={"_day": delivery_date()})
-        staged.write.mode("overwrite").partitionBy("_day").parquet(wh.path(DELIVERIES))
         _mark_finished(wh, run_key, "setup")
+    done = set(_finished_days(wh))
+    fresh = play_log.where(~delivery_date().isin(sorted(done))) if done else play_log
+    staged = stage_events(fresh, keep={"_day": delivery_date()})
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_day").parquet(wh.path(DELIVERIES))
     deliveries = spark.read.parquet(wh.path(DELIVERIES))
     # One small row per delivery day, read from the partition folders, and
     # the time range of each day's plays, all from one aggregate.
@@ -325,16 +329,21 @@ def incremental_daily_load(
         .agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
         .collect()
     }
-    done = set(_finished_days(wh))
+    first_pending = min((day for day in days if day not in done), default=None)
     previous = None
-    first_pending = True
     for day in days:
-        if day not in done:
+        if first_pending is not None and day >= first_pending:
             day_events = deliveries.where(F.col("_day") == F.lit(day)).drop("_day")
             merge_day(
-                wh, day, day_events, songs, buckets, previous, resumed=first_pending, play_bounds=ranges.get(day, ())
+                wh,
+                day,
+                day_events,
+                songs,
+                buckets,
+                previous,
+                resumed=day == first_pending or day in done,
+                play_bounds=ranges.get(day, ()),
             )
-            first_pending = False
         previous = day
     _point_users_at(wh, previous)
     return table_counts(wh, ["songplays", "users", "songs", "artists", "time"])
@@ -394,8 +403,8 @@ def export_city_report_csv_job(spark: SparkSession, source_dir: str, path: str |
     """Write paid plays by city as CSV (replacing earlier output), read it back."""
     events, songs = staged_inputs(spark, source_dir)
     report = paid_plays_by_city(songplay_rows(events, songs))
-    target = path or scratch_path(spark, "city-report")
-    csv_export.export_csv(report, target)
+    target = path or Warehouse.for_source(spark, source_dir).path("city-report")
+    csv_export.export_csv(report, target, single_file=True)
     return csv_export.read_csv(spark, target, "city string, listener_count bigint")
 
 

@@ -17,6 +17,7 @@ from starmart.operators.records import (
     first_deliveries,
     plays,
     record_columns,
+    record_key,
 )
 from starmart.sources import tables
 from starmart.sources.warehouse import Warehouse
@@ -91,9 +92,11 @@ def validate_play_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
         log.select("*", F.explode(row_rules).alias("rule"))
         .select("rule", *log.columns, F.lit(None).cast("long").alias("extra_copies"))
     )
+    # Later copies of a record, with the files that they came in; the first copy is good.
+    in_file = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("copies"))
+    first_file = F.min("log_file").over(Window.partitionBy(*record_key(log)))
     repeats = (
-        log.groupBy(*cols)
-        .agg(F.min("log_file").alias("log_file"), (F.count(F.lit(1)) - 1).alias("extra_copies"))
+        in_file.withColumn("extra_copies", F.col("copies") - (F.col("log_file") == first_file).cast("long"))
         .where(F.col("extra_copies") > 0)
         .select(F.lit("repeated_record").alias("rule"), *log.columns, "extra_copies")
     )

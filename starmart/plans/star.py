@@ -16,7 +16,7 @@ from starmart.operators.identity import with_identity
 from starmart.operators.match import match_songs
 from starmart.operators.records import plays
 from starmart.schemas import COORD, FACT_COLUMNS
-from starmart.session import default_parallelism
+from starmart.session import default_parallelism, saved
 from starmart.sources import tables
 from starmart.sources.staging import stage_events, stage_songs
 from starmart.sources.warehouse import Warehouse
@@ -118,8 +118,8 @@ def build_time(songplays: DataFrame, as_written: bool = False) -> DataFrame:
 
 
 def build_star(events: DataFrame, songs: DataFrame, buckets: int | None = None) -> dict:
-    """All five star tables as DataFrames (time from the in-memory fact)."""
-    fact = build_songplays(events, songs, buckets)
+    """All five star tables as DataFrames. The fact is written once, as ``time`` and every join read it again."""
+    fact = saved(build_songplays(events, songs, buckets), "fact")
     return {
         "songplays": fact,
         "users": build_users(events),

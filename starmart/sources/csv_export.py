@@ -5,21 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
+def export_csv(df: DataFrame, path: str, header: list[str] | None = None, single_file: bool = False) -> None:
     """Write ``df`` as CSV with a header, replacing earlier output at ``path``.
 
+    ``header`` names the columns in the file, by default as in ``df``. Texts
+    are written exactly, with outer spaces and line breaks.
+
     Fields holding a comma or a double quote are quoted with inner quotes
-    doubled; other fields are bare; NULL is an empty field. A result meant
-    for people (a report) is written as one file; large results keep one
-    file per partition.
+    doubled; other fields are bare; NULL is an empty field. There is one
+    file per partition; ``single_file`` is for short reports.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.toDF(*(header or df.columns))
+    out = out.coalesce(1) if single_file else out
     (
         out.write.mode("overwrite")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("quoteAll", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", None)
         .option("emptyValue", '""')
         .csv(path)
@@ -32,6 +37,9 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
         spark.read.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .schema(schema)
         .csv(path)
     )

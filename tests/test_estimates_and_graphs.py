@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.operators.graph import connected_components
 from starmart.plans import approx, models, network, star
 from starmart.sources import tables
 
@@ -152,3 +153,11 @@ def test_recommendations_are_unplayed_and_ten(spark, sf0001):
     plays_per_user = {r.user_id: r["n"] for r in played.where("user_id is not null and song_id is not null").groupBy("user_id").agg(F.count("*").alias("n")).collect()}
     for u, n in plays_per_user.items():
         assert per_user.get(u, 0) == min(10, n_songs - n)
+
+
+def test_long_chain_is_one_component(spark):
+    chain = [(min(i, i + 1) * 7919 % 601, (i + 1) * 7919 % 601) for i in range(600)]
+    links = spark.createDataFrame(chain + [(1000, 1000), (2000, 2001), (None, 5)], "a long, b long")
+    parts = {r.node: r.component for r in connected_components(links).collect()}
+    assert {parts[i] for i in range(601)} == {0}
+    assert (parts[1000], parts[2000], parts[2001]) == (1000, 2000, 2000) and len(parts) == 604

@@ -5,7 +5,7 @@ import os
 
 import pytest
 import edge_rows
-from starmart.plans import etl, star
+from starmart.plans import behaviour, etl, star
 from starmart.schemas import FACT_COLUMNS, STAGING_EVENTS
 from starmart.sources import csv_export
 from starmart.sources.staging import stage_events, stage_songs
@@ -102,13 +102,48 @@ def test_daily_merge_equals_batch(spark, scratch_dir):
     assert again == counts
 
 
+def test_daily_merge_takes_days_that_arrive_later(spark, scratch_dir):
+    log, cat = spark.createDataFrame(_daily_events(), edge_rows.PLAY_LOG_SCHEMA), edge_rows.song_catalog(spark)
+    whole = _wh(spark, scratch_dir, "whole")
+    want = _counts(etl.incremental_daily_load(whole, log, cat, buckets=2))
+    for name, first in (("grown", "2018-11-03"), ("gap", "2018-12-31")):
+        wh = _wh(spark, scratch_dir, name)
+        etl.incremental_daily_load(wh, log.where(log.log_file.contains(first)), cat, buckets=2)
+        assert _counts(etl.incremental_daily_load(wh, log, cat, buckets=2)) == want
+        for t, cols in (("songplays", FACT_COLUMNS), ("users", wh.schema_of("users").fieldNames())):
+            got, expected = (sorted(map(tuple, w.read(t).select(*cols).collect()), key=repr) for w in (wh, whole))
+            assert got == expected, (name, t)
+
+
+def test_csv_keeps_texts_exactly(spark, scratch_dir):
+    # Cities made up for the test.
+    rows = [(" outer spaces ", 1), ("two\nlines", 2), ('a "quote"', 3), (None, 4)]
+    path = os.path.join(scratch_dir, "exact")
+    csv_export.export_csv(spark.createDataFrame(rows, "city string, n bigint"), path, header=["Place", "Count"])
+    assert sorted(map(tuple, csv_export.read_csv(spark, path, "city string, n bigint").collect()), key=lambda r: r[1]) == rows
+    files = [os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv")]
+    assert {open(f, encoding="utf-8").readline() for f in files} == {"Place,Count\n"}
+
+
+def test_users_latest_does_not_depend_on_batches(spark, scratch_dir):
+    log = spark.createDataFrame(_daily_events(), edge_rows.PLAY_LOG_SCHEMA)
+    parts = [log.where("log_file LIKE '%2018-11%'"), log.where("log_file LIKE '%2018-12%'")]
+    results = []
+    for name, batches in (("one", [log]), ("two", parts), ("back", parts[::-1]), ("again", [log, parts[0]])):
+        wh = _wh(spark, scratch_dir, f"latest_{name}")
+        for batch in batches:
+            table = behaviour.load_users_latest(wh, batch)
+        results.append(sorted(map(tuple, table.collect())))
+    assert results[0] and all(result == results[0] for result in results)
+
+
 def test_csv_round_trip(spark, scratch_dir):
     # Cities made up for the test, with a comma, a quote and a NULL.
     rows = [('Dale, "Old" Town, ST', 3), ("Plain, ST", 2), (None, 0)]
     df = spark.createDataFrame(rows, "city string, listener_count bigint")
     path = os.path.join(scratch_dir, "report")
     csv_export.export_csv(df, path)
-    csv_export.export_csv(df, path)
+    csv_export.export_csv(df, path, single_file=True)
     files = [f for f in os.listdir(path) if f.endswith(".csv")]
     assert len(files) == 1
     text = open(os.path.join(path, files[0]), encoding="utf-8").read().splitlines()
