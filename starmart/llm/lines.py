@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.words import WORD, documents
+from starmart.llm.words import WORD, documents, whole_rows
 
 # A cut falls between two lines if their rolling hash is divisible by this: the mean number of lines in a chunk.
 LINES = 2
@@ -60,7 +60,7 @@ def remove_repeats(docs: DataFrame, lines: int = LINES, long_line: int = LONG_LI
     """The documents without the passages that an earlier document, or the same one, has already.
 
     ``docs`` holds doc_id, text and any other columns, which are kept. Adds
-    ``n_removed``, the number of chunks taken out. The copy that stays is the
+    ``n_removed``, the number of chunks taken out, in place of any such column. The copy that stays is the
     first one in the document with the smallest doc_id. Passages are equal if
     all their characters are: hashes only narrow the search, and a hash that
     stands for two contents removes nothing.
@@ -87,13 +87,16 @@ def remove_repeats(docs: DataFrame, lines: int = LINES, long_line: int = LONG_LI
         .groupBy("_id", "_text")
         .agg(F.sort_array(F.collect_set("_at")).alias("_gone"))
     )
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & text_hash.eqNullSafe(F.col("_text"))
-    joined = docs.join(gone.hint("shuffle_hash"), same, "left")
-    shorter = _with(line_chunks(F.col("text"), lines, long_line), lambda c: _without(c, F.col("_gone")))
-    return joined.select(
-        *[F.when(F.col("_gone").isNull(), F.col("text")).otherwise(shorter).alias(c) if c == "text" else F.col(c) for c in docs.columns],
-        F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed"),
+    text = F.col("doc.text")
+    same = F.col("doc.doc_id").eqNullSafe(F.col("_id")) & F.xxhash64(text).eqNullSafe(F.col("_text"))
+    shorter = _with(line_chunks(text, lines, long_line), lambda c: _without(c, F.col("_gone")))
+    changed = F.struct(
+        F.when(F.col("_gone").isNull(), text).otherwise(shorter).alias("text"), F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed")
     )
+    # The generator keeps Spark from copying the long expression into what is computed from the text next.
+    joined = whole_rows(docs).join(gone.hint("shuffle_hash"), same, "left").select("doc", F.explode(F.array(changed)).alias("new"))
+    kept = [F.col("new.text") if c == "text" else F.col(f"doc.{c}") for c in docs.columns if c != "n_removed"]
+    return joined.select(*kept, "new.n_removed")
 
 
 def _without(chunks: Column, gone: Column) -> Column:

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.words import documents, word_count
+from starmart.llm.words import documents, whole_rows, word_count
 from starmart.session import saved
 
 WEIGHTS = (3, 1, 2)
@@ -175,9 +175,9 @@ def _choose(units: DataFrame, blocks: int) -> DataFrame:
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The documents with every row repeated as often as :func:`mix` takes it."""
     copies = mix(docs, **settings).where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("source").alias("_from"), "copies").distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_from"))
-    repeated = docs.join(copies.hint("shuffle_hash"), same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*docs.columns)
+    same = F.col("doc.doc_id").eqNullSafe(F.col("_id")) & F.col("doc.source").eqNullSafe(F.col("_from"))
+    taken = whole_rows(docs).join(copies.hint("shuffle_hash"), same)
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def mix_sources_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from starmart.llm.words import documents
+from starmart.llm.words import documents, whole_rows
 from starmart.operators.graph import connected_components
 from starmart.session import saved
 
@@ -184,7 +184,7 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANC
 def one_of_each(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """The documents with only the smallest doc_id of each group of near copies."""
     others = near_copies(docs, shingle, distance).where("doc_id <> component_id").select(F.col("doc_id").alias("_id"))
-    return docs.join(others.hint("shuffle_hash"), F.col("doc_id") == F.col("_id"), "left_anti")
+    return whole_rows(docs).join(others.hint("shuffle_hash"), F.col("doc.doc_id") == F.col("_id"), "left_anti").select("doc.*")
 
 
 def find_near_copies_job(spark: SparkSession, source_dir: str) -> DataFrame:

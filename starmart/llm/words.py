@@ -25,6 +25,11 @@ def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_raw(spark, source_dir, "documents")
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """Each row as one column ``doc``, so that no column of the table clashes with those it is joined to."""
+    return docs.select(F.struct(*docs.columns).alias("doc"))
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text, 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
