@@ -177,6 +177,23 @@ def sessionize_by_inactivity(log: DataFrame, gap_ms: int = VISIT_GAP_MS) -> Data
     )
 
 
+def session_gap_histogram(log: DataFrame) -> DataFrame:
+    """How long listeners pause between records, in whole minutes rounded up.
+
+    ``visits`` is the number of visits in the log if only longer pauses
+    started a new one, which helps to choose the inactivity threshold.
+    """
+    r = previous_value(distinct_records(_listeners(log)), ["userId"], USER_ORDER, ["ts"])
+    minutes = F.ceil((F.col("ts") - F.col("prev_ts")) / 60_000).cast("long")
+    per_listener = r.groupBy("userId", minutes.alias("gap_minutes")).agg(F.count(F.lit(1)).alias("gaps"))
+    rows = per_listener.groupBy("gap_minutes").agg(F.sum("gaps").alias("gaps"), F.count(F.lit(1)).alias("listeners"))
+    # One row per number of minutes, at most as many as the log's time span has; each listener's first record has none.
+    longer = Window.orderBy(F.desc_nulls_last("gap_minutes")).rowsBetween(Window.unboundedPreceding, -1)
+    first = F.sum(F.when(F.col("gap_minutes").isNull(), F.col("gaps"))).over(Window.partitionBy())
+    visits_if = first + F.coalesce(F.sum("gaps").over(longer), F.lit(0))
+    return rows.withColumn("visits", visits_if).where(F.col("gap_minutes").isNotNull())
+
+
 FUNNEL_STAGES = ["free_users", "saw_upgrade", "submitted", "converted"]
 
 
@@ -415,6 +432,10 @@ def user_level_history_job(spark: SparkSession, source_dir: str, warehouse: Ware
     return merge_level_history(wh, _log(spark, source_dir))
 
 
+def session_gap_histogram_job(spark, source_dir):
+    return session_gap_histogram(_log(spark, source_dir))
+
+
 def user_profile_changes_job(spark, source_dir):
     return user_profile_changes(_log(spark, source_dir))
 
@@ -579,3 +600,12 @@ c AS (SELECT userId, COUNT(*) AS plays FROM (SELECT DISTINCT * EXCLUDE (log_file
 SELECT CAST(n.userId AS INTEGER) AS user_id, r.f AS first_name, r.l AS last_name, r.g AS gender,
        r.v AS level, r.c AS location, epoch_ms(r.t) AS last_play, c.plays
 FROM n JOIN c USING (userId)"""
+
+SESSION_GAP_HISTOGRAM_SQL = f"""
+WITH r AS (SELECT userId, ts, LAG(ts) OVER (PARTITION BY userId ORDER BY ts) AS before
+           FROM {_RECORDS} WHERE userId <> ''),
+g AS (SELECT userId, (ts - before + 59999) // 60000 AS gap_minutes FROM r WHERE before IS NOT NULL),
+h AS (SELECT gap_minutes, COUNT(*) AS gaps, COUNT(DISTINCT userId) AS listeners FROM g GROUP BY gap_minutes)
+SELECT gap_minutes, gaps, listeners,
+       (SELECT COUNT(DISTINCT userId) FROM r) + (SELECT COUNT(*) FROM g WHERE g.gap_minutes > h.gap_minutes) AS visits
+FROM h"""
