@@ -142,6 +142,19 @@ def test_churn_model_separates_held_out_listeners(spark):
     assert scored.count() == 240
 
 
+def test_upgrade_model_favours_listeners_with_the_habits_of_upgraders(spark):
+    # Made-up log: who hears many adverts upgrades, some late in the log and some not yet.
+    log = _made_up_log(spark)
+    late = F.col("page") == "Cancellation Confirmation"
+    log = log.where("page <> 'Cancel'").where(~late | (F.col("userId").cast("int") % 8 == 0))
+    log = log.withColumn("page", F.when(late, "Submit Upgrade").otherwise(F.col("page")))
+    scored = {r.user_id: r.upgrade_probability for r in models.upgrade_propensity(log).collect()}
+    likely = [p for u, p in scored.items() if u % 8 == 4]
+    unlikely = [p for u, p in scored.items() if u % 4]
+    assert likely and unlikely
+    assert np.mean([p > q for p in likely for q in unlikely]) > 0.9
+
+
 def test_recommendations_are_unplayed_and_ten(spark, sf0001):
     recs = models.song_recommendations_job(spark, sf0001)
     events, songs = star.staged_inputs(spark, sf0001)
