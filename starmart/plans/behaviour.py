@@ -20,6 +20,8 @@ from starmart.sources.warehouse import Warehouse
 USER_ORDER = ["ts", "sessionId", "itemInSession"]
 SESSION_ORDER = ["ts", "itemInSession"]
 VISIT_GAP_MS = 1_800_000
+# A listener's sessions are scanned a day at a time.
+SESSIONS_CHUNK_MS = 86_400_000
 
 
 def _listeners(log: DataFrame) -> DataFrame:
@@ -379,6 +381,33 @@ def load_users_latest(wh: Warehouse, log: DataFrame) -> DataFrame:
     return wh.read("users_latest").drop("newest")
 
 
+def account_sharing_report(log: DataFrame) -> DataFrame:
+    """Per listener: sessions, how many overlap another, and the most at once.
+
+    A session lasts from its first to its last record, both included. Two
+    running counts over the sessions' starts and ends tell how many sessions
+    began up to a session's end, and how many had ended before its start; the
+    difference is the number of sessions it shares time with, itself included.
+    """
+    sessions = _listeners(log).groupBy("userId", "sessionId").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    # Within a millisecond, starts come before ends.
+    start = F.struct(F.col("first").alias("ms"), F.lit(0).alias("end"))
+    end = F.struct(F.col("last").alias("ms"), F.lit(1).alias("end"))
+    marks = sessions.select("userId", "sessionId", F.inline(F.array(start, end)))
+    marks = marks.withColumn("_start", F.col("end") == 0).withColumn("_end", F.col("end") == 1)
+    for flag, name in (("_start", "begun"), ("_end", "ended")):
+        marks = running_count(marks, ["userId"], ["ms", "end", "sessionId"], flag, name, chunk_ms=SESSIONS_CHUNK_MS)
+    shared = marks.groupBy("userId", "sessionId").agg(
+        (F.max(F.when(F.col("_end"), F.col("begun"))) - F.max(F.when(F.col("_start"), F.col("ended")))).alias("together"),
+        F.max(F.when(F.col("_start"), F.col("begun") - F.col("ended"))).alias("at_once"),
+    )
+    return shared.groupBy(F.col("userId").cast("int").alias("user_id")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count(F.when(F.col("together") > 1, F.lit(1))).alias("overlapping_sessions"),
+        F.max("at_once").alias("most_at_once"),
+    )
+
+
 # -- jobs ---------------------------------------------------------------------------
 
 
@@ -440,6 +469,10 @@ def user_profile_changes_job(spark, source_dir):
     return user_profile_changes(_log(spark, source_dir))
 
 
+def account_sharing_report_job(spark, source_dir):
+    return account_sharing_report(_log(spark, source_dir))
+
+
 def upsert_users_latest_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Newest row per listener, merged into the users_latest table."""
     return load_users_latest(warehouse or Warehouse.for_source(spark, source_dir), _log(spark, source_dir))
@@ -609,3 +642,12 @@ h AS (SELECT gap_minutes, COUNT(*) AS gaps, COUNT(DISTINCT userId) AS listeners
 SELECT gap_minutes, gaps, listeners,
        (SELECT COUNT(DISTINCT userId) FROM r) + (SELECT COUNT(*) FROM g WHERE g.gap_minutes > h.gap_minutes) AS visits
 FROM h"""
+
+ACCOUNT_SHARING_REPORT_SQL = """
+WITH s AS (SELECT userId, sessionId, MIN(ts) AS a, MAX(ts) AS b FROM play_log WHERE userId <> '' GROUP BY ALL),
+o AS (
+  SELECT s.userId, s.sessionId, COUNT(*) AS together, COUNT(CASE WHEN t.a <= s.a THEN 1 END) AS at_start
+  FROM s JOIN s t ON s.userId = t.userId AND t.a <= s.b AND t.b >= s.a GROUP BY ALL)
+SELECT CAST(userId AS INTEGER) AS user_id, COUNT(*) AS sessions, COUNT(CASE WHEN together > 1 THEN 1 END) AS overlapping_sessions,
+       MAX(at_start) AS most_at_once
+FROM o GROUP BY userId"""

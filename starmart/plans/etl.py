@@ -25,16 +25,17 @@ from starmart.plans.star import (
     build_songplays,
     build_songs,
     build_time,
+    avg_paid_plays_per_city,
     build_users,
     paid_plays_by_city,
     songplay_rows,
     staged_inputs,
 )
 from starmart.schemas import FACT_COLUMNS
-from starmart.sources import csv_export, tables
+from starmart.sources import csv_export, json_load, tables
 from starmart.sources.staging import stage_events, stage_songs
 from starmart.sources.warehouse import Warehouse
-from starmart.session import default_parallelism, scratch_path
+from starmart.session import default_parallelism, saved
 
 STEPS = ["staging_events", "staging_songs", "songplays", "users", "songs", "artists", "time"]
 PROGRESS_TABLE = "etl_progress"
@@ -78,6 +79,7 @@ def run_pipeline(
     stop_after: str | None = None,
     buckets: int | None = None,
     steps: list[str] | None = None,
+    as_written: bool = False,
 ) -> DataFrame:
     """Load both staging tables, then songplays, users, songs, artists, time.
 
@@ -89,6 +91,8 @@ def run_pipeline(
     records nothing. ``stop_after`` stops the run after that step.
     ``steps`` limits the run to some steps (in their fixed order), for
     example the star tables when staging was loaded another way.
+    ``as_written`` builds songs, artists and time with the original load's
+    mix-ups and rounding.
     Returns (table_name, row_count) for the seven tables.
     """
     if mode not in ("overwrite", "append"):
@@ -121,9 +125,9 @@ def run_pipeline(
             overwrite=overwrite,
         ),
         "users": lambda: wh.insert(build_users(wh.read("staging_events")), "users", overwrite=overwrite),
-        "songs": lambda: wh.insert(build_songs(wh.read("staging_songs")), "songs", overwrite=overwrite),
-        "artists": lambda: wh.insert(build_artists(wh.read("staging_songs")), "artists", overwrite=overwrite),
-        "time": lambda: wh.insert(build_time(wh.read("songplays")), "time", overwrite=overwrite),
+        "songs": lambda: wh.insert(build_songs(wh.read("staging_songs"), as_written), "songs", overwrite=overwrite),
+        "artists": lambda: wh.insert(build_artists(wh.read("staging_songs"), as_written), "artists", overwrite=overwrite),
+        "time": lambda: wh.insert(build_time(wh.read("songplays"), as_written), "time", overwrite=overwrite),
     }
     for step in STEPS:
         if steps is not None and step not in steps:
@@ -159,7 +163,7 @@ def table_counts(wh: Warehouse, names: list[str]) -> DataFrame:
 
 
 def run_pipeline_from_json(
-    wh: Warehouse, lines: DataFrame, mapping: DataFrame, files: DataFrame, buckets: int | None = None
+    wh: Warehouse, lines: DataFrame, mapping: DataFrame, files: DataFrame, buckets: int | None = None, as_written: bool = False
 ) -> DataFrame:
     """Parse log lines and song files into staging (bad input quarantined),
     then build the star tables from the staged rows.
@@ -170,11 +174,19 @@ def run_pipeline_from_json(
 
     wh.create_tables()
     load_log_lines(wh, lines, mapping)
-    load_song_files(wh, files)
-    run_pipeline(wh, buckets=buckets, steps=STEPS[2:])
+    load_song_files(wh, files, as_written)
+    run_pipeline(wh, buckets=buckets, steps=STEPS[2:], as_written=as_written)
     return table_counts(wh, STEPS + ["quarantine_events", "quarantine_songs"])
 
 
+def run_pipeline_from_files(
+    wh: Warehouse, log_prefix: str, song_prefix: str, mapping: DataFrame, as_written: bool = False
+) -> DataFrame:
+    """The whole load from every file under two storage prefixes, nested folders included."""
+    lines = json_load.read_log_files(wh.spark, log_prefix)
+    return run_pipeline_from_json(wh, lines, mapping, json_load.read_song_files(wh.spark, song_prefix), as_written=as_written)
+
+
 # -- daily incremental merge -----------------------------------------------------------
 
 
@@ -408,6 +420,28 @@ def export_city_report_csv_job(spark: SparkSession, source_dir: str, path: str |
     return csv_export.read_csv(spark, target, "city string, listener_count bigint")
 
 
+def export_reports(fact: DataFrame, folder: str, city_header: list[str], average_header: list[str]) -> DataFrame:
+    """Write both reports on paid plays as CSV files under ``folder``, with the given header fields.
+
+    Returns every record of the written files: file_name and record (its exact text).
+    """
+    cities = saved(paid_plays_by_city(fact), "cities")
+    by_plays = [-F.col("listener_count"), F.col("city").isNull(), F.col("city")]
+    written = None
+    for name, report, header, order in (
+        ("test_query_1.csv", cities, city_header, by_plays),
+        ("test_query_2.csv", avg_paid_plays_per_city(cities), average_header, []),
+    ):
+        csv_export.write_report(report, f"{folder}/{name}", header, order)
+        records = csv_export.read_records(fact.sparkSession, f"{folder}/{name}").select(F.lit(name).alias("file_name"), "record")
+        written = records if written is None else written.union(records)
+    return written
+
+
+def export_reports_csv_job(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Both reports on paid plays as CSV files, record by record."""
+    target = folder or Warehouse.for_source(spark, source_dir).path("reports")
+    return export_reports(songplay_rows(*staged_inputs(spark, source_dir)), target, ["city", "listener_count"], ["avg_play_each_city", ""])
 
 
 # -- DuckDB statements of the same results ----------------------------------------------

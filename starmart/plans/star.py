@@ -7,7 +7,7 @@ warehouse table and return what was written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.numeric import round_whole
@@ -30,8 +30,12 @@ def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
     ``start_time`` is the UTC wall clock of ``ts``; ``session_id`` is the
     session number as text. Rows with NULL user or song ids are kept.
     """
-    matched = match_songs(plays(events), songs)
-    return matched.select(
+    return match_songs(plays(events), songs).select(*fact_columns()).distinct()
+
+
+def fact_columns() -> list[Column]:
+    """The eight fact columns of a staged play joined to its song."""
+    return [
         from_epoch_ms("ts").alias("start_time"),
         F.col("userId").cast("int").alias("user_id"),
         F.col("level"),
@@ -40,7 +44,7 @@ def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
         F.col("sessionId").cast("string").alias("session_id"),
         F.col("location"),
         F.col("userAgent").alias("user_agent"),
-    ).distinct()
+    ]
 
 
 def build_songplays(

@@ -54,7 +54,7 @@ class Warehouse:
         self._created = False
 
     @classmethod
-    def for_source(cls, spark: SparkSession, source_dir: str, purpose: str = "") -> "Warehouse":
+    def for_source(cls, spark: SparkSession, source_dir: str, purpose: str = "", scale: int = 5) -> "Warehouse":
         """The warehouse that jobs over ``source_dir`` write to.
 
         Each input folder gets its own namespaces and folder under the
@@ -75,6 +75,7 @@ class Warehouse:
             root=f"{warehouse_root(spark)}/starmart/{tag}",
             staging=f"staging_{tag}",
             dwh=f"dwh_{tag}",
+            scale=scale,
         )
 
     # -- names and places -------------------------------------------------
