@@ -174,3 +174,29 @@ def test_long_chain_is_one_component(spark):
     parts = {r.node: r.component for r in connected_components(links).collect()}
     assert {parts[i] for i in range(601)} == {0}
     assert (parts[1000], parts[2000], parts[2001]) == (1000, 2000, 2000) and len(parts) == 604
+
+
+def test_forecast_follows_the_week_up_to_the_logs_end(spark):
+    # Made up: ten plays on every day but Sundays, which have none, over eight weeks from a Monday.
+    start, day_ms = 1_541_376_000_000, 86_400_000
+    log = spark.range(8 * 7).select((F.lit(start) + F.col("id") * day_ms).alias("ts"))
+    played = log.where(F.dayofweek(F.date_from_unix_date((F.col("ts") / day_ms).cast("int"))) != 1)
+    fact = played.select(F.timestamp_millis("ts").cast("timestamp_ntz").alias("start_time"), F.explode(F.sequence(F.lit(1), F.lit(10))))
+    rows = models.daily_play_forecast(fact, log).collect()
+    assert [r.plays for r in rows] == [0.0 if r.day.weekday() == 6 else 10.0 for r in rows[:56]] + [None] * 14
+    assert all(abs(r.forecast - (0 if r.day.weekday() == 6 else 10)) < 0.01 for r in rows)
+    assert models.daily_play_forecast(fact, log.limit(0)).count() == 0
+
+
+def test_segments_tell_unlike_listeners_apart(spark):
+    # Made up: even listeners play in long paid sessions, odd ones hear adverts in short free ones.
+    rows = []
+    for user in range(1, 21):
+        heavy = user % 2 == 0
+        for i in range(60 if heavy else 6):
+            page = "NextSong" if heavy or i % 2 else "Roll Advert"
+            rows.append((str(user), page, "paid" if heavy else "free", i // (30 if heavy else 2), i, 1_541_376_000_000 + i * 60_000 + user))
+    log = spark.createDataFrame(rows, "userId string, page string, level string, sessionId long, itemInSession int, ts long")
+    log = log.withColumns({"length": F.lit(200.0), "registration": F.lit(1.54e12)})
+    segments = {r.user_id: r.segment for r in models.listener_segments(log, k=2).collect()}
+    assert len(segments) == 20 and len({segments[u] for u in segments if u % 2}) == 1 and segments[1] != segments[2]
