@@ -7,7 +7,7 @@ from starmart.functions.time import (
     utc_date,
     utc_hour_start,
 )
-from starmart.functions.numeric import int_div, round_whole, strict_cast
+from starmart.functions.numeric import round_whole, strict_cast
 from starmart.functions.text import browser_family, platform_family, state_codes
 
 __all__ = [
@@ -16,7 +16,6 @@ __all__ = [
     "time_parts",
     "utc_date",
     "utc_hour_start",
-    "int_div",
     "round_whole",
     "strict_cast",
     "browser_family",

@@ -1,4 +1,4 @@
-"""Numeric expressions: truncating division, rounding and checked casts."""
+"""Numeric expressions: rounding and checked casts."""
 
 from __future__ import annotations
 
@@ -7,14 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def int_div(a: str, b: str) -> Column:
-    """Integer division of two named columns, truncating toward zero.
-
-    NULL when the divisor is 0 or NULL (never a division-by-zero error).
-    """
-    return F.expr(f"`{a}` div nullif(`{b}`, 0)")
-
-
 def round_whole(c: Column) -> Column:
     """Round to a whole number, halves away from zero, as decimal(18,0)."""
     return F.round(c.cast(T.DecimalType(38, 10)), 0).cast(T.DecimalType(18, 0))

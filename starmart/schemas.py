@@ -140,6 +140,3 @@ FOREIGN_KEYS = [
     ("songplays", "start_time", "time"),
     ("songs", "artist_id", "artists"),
 ]
-
-# Columns of a delivered log record; ``log_file`` names the delivery only.
-LOG_RECORD_COLUMNS = [f.name for f in STAGING_EVENTS.fields]

@@ -211,6 +211,3 @@ class Warehouse:
         if sort:
             w = w.sortBy(key)
         w.option("path", self.path(table)).saveAsTable(f"{self.namespace_of(table)}.{table}")
-
-    def row_count(self, table: str) -> int:
-        return self.read(table).count()
