@@ -3,14 +3,15 @@
 A document's lines are grouped into chunks. Whether a chunk ends between two
 lines is decided by a hash rolling over the hashes of the lines, so a passage
 is cut alike wherever it stands. A line of 50 words and more is a passage of
-its own. Of every chunk found more than once, the first copy stays.
+its own. Besides, every run of over 50 words is a passage, wherever in a line
+it begins or ends. Of every passage found more than once, the first copy stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.words import WORD, documents, whole_rows
@@ -18,6 +19,10 @@ from starmart.llm.words import WORD, documents, whole_rows
 # A cut falls between two lines if their rolling hash is divisible by this: the mean number of lines in a chunk.
 LINES = 2
 LONG_LINE = 50
+# A run of so many words is a passage wherever it begins. Between 47 and 64.
+WINDOW = 51
+# A passage that reaches less far into a line leaves that line whole.
+FEW = 8
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -56,62 +61,177 @@ def line_chunks(text: Column, lines: int = LINES, long_line: int = LONG_LINE) ->
     return _with(F.transform(F.split(F.coalesce(text, F.lit("")), "\n", -1), row), cut)
 
 
+def _beside(values: Column, step: int, use: Callable[..., Column]) -> Column:
+    """``use`` of each value and the one ``step`` places on (NULL past the end)."""
+    return _with(values, lambda v: F.zip_with(v, F.slice(v, step + 1, F.size(v)), lambda x, y: use(x, y)))
+
+
+def _word_runs(text: Column, words: int) -> Column:
+    """For each word of a text, a hash of as many words from there on; ``words`` is a power of two."""
+    runs = F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"({WORD})")), lambda word: F.xxhash64(word))
+    step = 1
+    while step < words:
+        runs = _beside(runs, step, F.xxhash64)
+        step *= 2
+    return runs
+
+
+def stretches(text: Column) -> Column:
+    """The starts of all windows of ``WINDOW`` words, as stretches that share a mark.
+
+    A window's mark is the smallest hash of 16 words in it, so equal windows
+    have equal marks wherever they stand, and neighbours mostly share theirs.
+    Each stretch is a struct of its mark, its first start, the start after its
+    last, and its weight: 2 in a text that may repeat itself, otherwise 1.
+    """
+
+    def marked(runs: Column) -> Column:
+        marks = runs
+        for step in (1, 2, 4, 8, 16):
+            marks = _beside(marks, step, F.least)
+        longer = F.slice(_beside(runs, 16, F.xxhash64), 1, F.size(runs) - 31)
+        weight = _with(longer, lambda r: F.when(F.size(F.array_distinct(r)) < F.size(r), 2).otherwise(1))
+        return _with(F.struct(marks.alias("marks"), weight.alias("weight")), lambda m: cut(m["marks"], m["weight"]))
+
+    def cut(marks: Column, weight: Column) -> Column:
+        end = F.size(marks) - WINDOW + 1
+        starts = F.filter(F.sequence(F.lit(0), end - 1), lambda i: (i == 0) | (F.get(marks, i) != F.get(marks, i - 1)))
+        stretch = lambda s: lambda start, k: F.struct(
+            F.get(marks, start).alias("mark"), start.alias("start"), F.coalesce(F.get(s, k + 1), end).alias("end"), weight.alias("weight")
+        )
+        return _with(starts, lambda s: F.transform(s, stretch(s)))
+
+    return _with(_word_runs(text, 16), lambda runs: F.when(F.size(runs) >= WINDOW, marked(runs)))
+
+
+def _windows(text: Column, within: Column) -> Column:
+    """The windows that start within the given stretches; two runs of 32 words, which overlap, tell a window's content."""
+    starts = F.flatten(F.transform(within, lambda s: F.sequence(s["start"], s["end"] - 1)))
+    window = lambda runs: lambda i: F.struct(
+        F.get(runs, i).alias("key"), F.get(runs, i + (WINDOW - 32)).alias("key2"), i.alias("start"), (i + WINDOW).alias("end")
+    )
+    return _with(_word_runs(text, 32), lambda runs: F.transform(starts, window(runs)))
+
+
+def _chunk_passages(text: Column, lines: int, long_line: int) -> Column:
+    """The chunks of lines that are passages, placed by their words."""
+
+    def placed(chunks: Column) -> Column:
+        counts = F.transform(chunks, lambda c: F.regexp_count(c["content"], F.lit(WORD)))
+        ends = F.aggregate(counts, F.array(F.lit(0)), lambda ends, n: F.concat(ends, F.array(F.element_at(ends, -1) + n)))
+        passage = lambda e: lambda c, k: F.struct(
+            F.xxhash64(c["content"]).alias("key"),
+            F.xxhash64(F.lit(1), c["content"]).alias("key2"),
+            F.get(e, k).alias("start"),
+            F.get(e, k + 1).alias("end"),
+            c["passage"].alias("passage"),
+        )
+        return _with(ends, lambda e: F.filter(F.transform(chunks, passage(e)), lambda p: p["passage"]))
+
+    return _with(line_chunks(text, lines, long_line), placed)
+
+
 def remove_repeats(docs: DataFrame, lines: int = LINES, long_line: int = LONG_LINE) -> DataFrame:
     """The documents without the passages that an earlier document, or the same one, has already.
 
     ``docs`` holds doc_id, text and any other columns, which are kept. Adds
-    ``n_removed``, the number of chunks taken out, in place of any such column. The copy that stays is the
-    first one in the document with the smallest doc_id. Passages are equal if
-    all their characters are: hashes only narrow the search, and a hash that
-    stands for two contents removes nothing.
+    ``n_removed``, the number of runs of words taken out, in place of any such column. The copy that stays is the
+    first one in the document with the smallest doc_id. Every run of
+    ``WINDOW`` words and more that stands earlier goes, wherever in a line it
+    begins or ends, and so does every repeated chunk of lines; up to ``FEW`` - 1
+    words at an end stay with the line they belong to. Passages are compared by
+    128 bits of hashes.
 
     A text that consists of repeats becomes empty and its row stays; a NULL
     text stays NULL. Rows with equal doc_id and text are changed alike.
     """
-    text_hash = F.xxhash64("text")
-    chunks = docs.select(F.col("doc_id").alias("_id"), text_hash.alias("_text"), F.posexplode(line_chunks(F.col("text"), lines, long_line)).alias("_at", "_chunk"))
-    passages = chunks.where("_chunk.passage").select("_id", "_text", "_at", F.xxhash64("_chunk.content").alias("_hash"), F.col("_chunk.content").alias("_content"))
-    contents = passages.groupBy("_hash", "_content").agg(F.count(F.lit(1)).alias("copies"), F.min("_id").alias("first"))
-    repeated = (
-        contents.groupBy("_hash")
-        .agg(F.count(F.lit(1)).alias("contents"), F.sum("copies").alias("copies"), F.min("first").alias("_first"))
-        .where("contents = 1 AND copies > 1")
-        .select("_hash", "_first")
-    )
-    in_text = Window.partitionBy("_id", "_text", "_hash").orderBy("_at")
+    own = ["_id", "_text"]
+    keyed = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text"), "text")
+    whole = whole_rows(docs).select("doc", F.col("doc.doc_id").alias("_id"), F.xxhash64("doc.text").alias("_text"))
+    marked = keyed.select(*own, F.explode(stretches(F.col("text"))).alias("s")).select(*own, "s.*")
+    shared = marked.groupBy("mark").agg(F.sum("weight").alias("n")).where("n > 1").select("mark")
+    within = marked.join(shared, "mark").groupBy(*own).agg(F.collect_list(F.struct("start", "end")).alias("_within"))
+    # The document is used as a whole, so that Spark deals the documents out once for this join and the last one.
+    windows = _with(F.col("doc"), lambda doc: _windows(doc["text"], F.col("_within")))
+    found = _join_own(whole, within, "inner").select(*own, F.explode(windows).alias("p"))
+    chunks = keyed.select(*own, F.explode(_chunk_passages(F.col("text"), lines, long_line)).alias("p"))
+    columns = [*own, "p.key", "p.key2", "p.start", "p.end"]
+    passages = found.select(*columns).union(chunks.select(*columns))
+    place = F.struct("_id", "_text", "start")
+    firsts = passages.groupBy("key", "key2").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("_first"), F.min(F.col("end") - F.col("start")).alias("_size"))
+    in_first = F.col("_id").eqNullSafe(F.col("_first._id")) & F.col("_text").eqNullSafe(F.col("_first._text"))
+    # A copy that overlaps the first one loses only what lies behind it.
+    start = F.when(in_first, F.greatest("start", F.col("_first.start") + F.col("_size"))).otherwise(F.col("start"))
     gone = (
-        passages.drop("_content")
-        .join(repeated, "_hash")
-        .withColumn("_nth", F.row_number().over(in_text))
-        .where(~F.col("_id").eqNullSafe(F.col("_first")) | (F.col("_nth") > 1))
-        .groupBy("_id", "_text")
-        .agg(F.sort_array(F.collect_set("_at")).alias("_gone"))
+        passages.join(firsts.where("copies > 1").drop("copies"), ["key", "key2"])
+        .where(~(in_first & (F.col("start") == F.col("_first.start"))))
+        .select(*own, start.alias("start"), "end")
+        .where("start < end")
+        .groupBy(*own)
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_gone"))
     )
     text = F.col("doc.text")
-    same = F.col("doc.doc_id").eqNullSafe(F.col("_id")) & F.xxhash64(text).eqNullSafe(F.col("_text"))
-    shorter = _with(line_chunks(text, lines, long_line), lambda c: _without(c, F.col("_gone")))
-    changed = F.struct(
-        F.when(F.col("_gone").isNull(), text).otherwise(shorter).alias("text"), F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed")
-    )
+    shorter = _with(_merged(F.col("_gone")), lambda runs: _without(text, runs))
+    changed = F.when(F.col("_gone").isNull(), F.struct(text.alias("text"), F.lit(0).alias("n_removed"))).otherwise(shorter)
     # The generator keeps Spark from copying the long expression into what is computed from the text next.
-    joined = whole_rows(docs).join(gone.hint("shuffle_hash"), same, "left").select("doc", F.explode(F.array(changed)).alias("new"))
+    joined = _join_own(whole, gone, "left").select("doc", F.explode(F.array(changed)).alias("new"))
     kept = [F.col("new.text") if c == "text" else F.col(f"doc.{c}") for c in docs.columns if c != "n_removed"]
     return joined.select(*kept, "new.n_removed")
 
 
-def _without(chunks: Column, gone: Column) -> Column:
-    """The text of the chunks between those at the (sorted) positions ``gone``."""
+def _join_own(whole: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Whole documents with what was found in them."""
+    found = found.withColumnsRenamed({"_id": "_id2", "_text": "_text2"})
+    same = F.col("_id").eqNullSafe(F.col("_id2")) & F.col("_text").eqNullSafe(F.col("_text2"))
+    return whole.join(found.hint("shuffle_hash"), same, how)
 
-    def between(ends: Column) -> Column:
-        return F.flatten(
-            F.transform(
-                F.sequence(F.lit(0), F.size(ends) - 2),
-                lambda k: F.slice(chunks, F.get(ends, k) + 2, F.get(ends, k + 1) - F.get(ends, k) - 1),
-            )
+
+def _merged(runs: Column) -> Column:
+    """Sorted runs of words, with those that touch made one."""
+
+    def add(state: Column, run: Column) -> Column:
+        grown = F.struct(state["open"]["start"].alias("start"), F.greatest(state["open"]["end"], run["end"]).alias("end"))
+        touches = run["start"] <= state["open"]["end"]
+        return F.when(touches, F.struct(state["done"].alias("done"), grown.alias("open"))).otherwise(
+            F.struct(F.concat(state["done"], F.array(state["open"])).alias("done"), run.alias("open"))
         )
 
-    ends = F.concat(F.array(F.lit(-1)), gone, F.array(F.size(chunks)))
-    return F.array_join(F.transform(_with(ends, between), lambda chunk: chunk["content"]), "\n")
+    start = F.struct(F.slice(runs, 1, 0).alias("done"), runs[0].alias("open"))
+    return F.aggregate(runs, start, add, lambda state: F.concat(state["done"], F.array(state["open"])))
+
+
+def _to_line_ends(words: Column, runs: Column) -> Column:
+    """The runs without ends that reach under ``FEW`` words into a line: a few equal words are chance."""
+
+    def steps(near: Column) -> Column:
+        return F.greatest(F.array_position(F.transform(near, lambda word: F.contains(word, F.lit("\n"))), True) - 1, F.lit(0)).cast("int")
+
+    def moved(run: Column) -> Column:
+        head = steps(F.slice(words, F.greatest(run["start"], F.lit(1)), FEW))
+        tail = steps(F.reverse(F.slice(words, F.greatest(run["end"] - FEW + 1, F.lit(1)), F.least(run["end"], F.lit(FEW)))))
+        start = F.when(run["start"] == 0, 0).otherwise(run["start"] + head)
+        end = F.when(run["end"] == F.size(words), run["end"]).otherwise(run["end"] - tail)
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    return F.filter(F.transform(runs, moved), lambda run: run["start"] < run["end"])
+
+
+def _without(text: Column, runs: Column) -> Column:
+    """The text without the given runs of words, and their number; a line ends where one was taken out."""
+
+    def between(words: Column, runs: Column) -> Column:
+        def part(k: Column) -> Column:
+            start = F.when(k == 0, 0).otherwise(F.get(runs, k - 1)["end"])
+            end = F.coalesce(F.get(runs, k)["start"], F.size(words))
+            kept = F.array_join(F.slice(words, start + 1, end - start), "")
+            return F.when(k == F.size(runs), kept).otherwise(F.regexp_replace(kept, r"[\x20\x09-\x0D]+\z", ""))
+
+        parts = F.filter(F.transform(F.sequence(F.lit(0), F.size(runs)), part), lambda kept: kept != "")
+        return F.struct(F.array_join(parts, "\n").alias("text"), F.size(runs).alias("n_removed"))
+
+    # Each word with the white space behind it, the first one also with that before it.
+    words = F.regexp_extract_all(text, F.lit(rf"((?:\A[\x20\x09-\x0D]+)?{WORD}[\x20\x09-\x0D]*)"))
+    return _with(words, lambda w: _with(_to_line_ends(w, runs), lambda r: between(w, r)))
 
 
 def remove_repeated_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:

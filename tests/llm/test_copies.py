@@ -1,8 +1,9 @@
 """Exact and near copies and repeated passages, against brute force."""
 
 import hashlib
+import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -89,6 +90,32 @@ def test_repeated_passages_go(spark, empty):
     assert lines.remove_repeats(empty).count() == 0
 
 
+def long_runs_again(texts, size=51):
+    """Windows of words that stand in the texts more than once."""
+    windows = Counter(tuple(w[i : i + size]) for w in map(str.split, texts) for i in range(len(w) - size + 1))
+    return sum(n - 1 for n in windows.values())
+
+
+def test_no_run_of_over_50_words_stays_twice(spark):
+    # Texts made up for the test: passages of short lines, passages within longer lines, and a text that repeats itself.
+    draw = random.Random(8)
+    words = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    short_lines = ["\n".join(" ".join(words(14)) for _ in range(4)) for _ in range(20)]
+    inside = [" ".join(words(draw.randint(51, 90))) for _ in range(20)]
+    own = lambda: " ".join(words(30))
+    texts = [f"{own()}\n{p}\n{own()}" for p in short_lines] + [f"{own()} {p} {own()}" for p in inside]
+    later = [f"{own()}\n{p}\n{own()}" for p in short_lines] + [f"{own()} {p} {own()}" for p in inside]
+    periodic = " ".join(["over", "and", "again"] * 60)
+    rows = list(enumerate([*texts, *later, periodic]))
+    got = {r.doc_id: r.text for r in lines.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i] for i in range(40)] == texts
+    for i in range(40, 80):
+        before, after = rows[i][1].split()[:30], rows[i][1].split()[-30:]
+        assert got[i] == " ".join(before) + "\n" + " ".join(after)
+    assert got[80].split() == periodic.split()[:51]
+    assert long_runs_again(got.values()) == 0
+
+
 def test_line_chunks_give_the_text_again(docs, texts):
     got = docs.select("doc_id", lines.line_chunks(F.col("text")).alias("c")).collect()
     assert {r.doc_id: "\n".join(c.content for c in r.c) for r in got} == texts
