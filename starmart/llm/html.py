@@ -30,9 +30,11 @@ BLOCKS = frozenset(
 )
 # Elements whose whole content is left out.
 SKIPPED = frozenset(
-    """aside audio button canvas datalist dialog embed footer form head iframe input map menu nav noscript object script
-    search select style svg template textarea title video""".split()
+    """audio button canvas datalist embed head iframe input map noscript object script select style svg template textarea
+    title video""".split()
 )
+# Elements left out unless they hold the article, as a form around the whole page does.
+ASIDE = frozenset("aside dialog footer form menu nav search".split())
 # Words in a class, id or role that mark a part as something else than the article.
 MARKS = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
@@ -44,14 +46,17 @@ HEADERS = frozenset("banner header masthead".split())
 # Elements closed by the start of a sibling, and where the search for an open one ends.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("article aside blockquote body div dl form main ol section table td th ul".split())
-NAME = re.compile(r"[a-z]+")
+# Elements whose end tag closes all that is still open inside.
+CLOSING = SCOPES | frozenset("aside footer form header nav".split())
+# Names such as has-sidebar or no-comments tell of other parts of the page.
+NAME = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S*|([a-z]+)")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "skipped", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "parts", "skipped", "marked", "article", "chars", "tags", "link_chars", "link_tags", "density")
 
-    def __init__(self, tag: str, parent: Node | None, skipped: bool = False):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    def __init__(self, tag: str, parent: Node | None, skipped: bool = False, marked: bool = False, article: bool = False):
+        self.tag, self.parent, self.skipped, self.marked, self.article = tag, parent, skipped, marked, article
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
@@ -74,7 +79,10 @@ class Tree(HTMLParser):
             self._close_first({"p"}, SCOPES)
         if tag in CLOSED_BY:
             self._close_first(CLOSED_BY[tag], SCOPES - CLOSED_BY[tag])
-        node = Node(tag, self.open, self.open.skipped or tag in SKIPPED or self._marked(tag, attrs))
+        words = {w for name, value in attrs if name in ("class", "id", "role") and value for w in NAME.findall(value.lower())}
+        article = tag in ("article", "main")
+        marked = not article and (tag in ASIDE or self._marked(tag, words))
+        node = Node(tag, self.open, self.open.skipped or tag in SKIPPED, marked, article and not words & MARKS)
         self.open.parts.append(node)
         self.nodes.append(node)
         if tag not in VOID:
@@ -84,7 +92,7 @@ class Tree(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        self._close_first({tag}, SCOPES if tag not in SCOPES else frozenset())
+        self._close_first({tag}, SCOPES if tag not in CLOSING else frozenset())
 
     def handle_data(self, data):
         self.open.parts.append(data)
@@ -99,10 +107,7 @@ class Tree(HTMLParser):
                 return
             node = node.parent
 
-    def _marked(self, tag, attrs):
-        if tag in ("article", "main"):
-            return False
-        words = {w for name, value in attrs if name in ("class", "id", "role") and value for w in NAME.findall(value.lower())}
+    def _marked(self, tag, words):
         if (tag == "header" or words & HEADERS) and not self._in_article():
             return True
         return bool(words & MARKS)
@@ -114,6 +119,38 @@ class Tree(HTMLParser):
         return node is not None
 
 
+def _skip_marked(nodes: list[Node]) -> None:
+    """Skip the marked parts, but none that holds the article.
+
+    That is a part with a longer article than any outside the marked parts, or,
+    on a page without one outside, a part with over half of the text that is no link.
+    """
+    text, clean, longest = ({id(node): 0 for node in nodes} for _ in range(3))
+    for node in reversed(nodes):
+        if node.skipped or node.tag == "a":
+            continue
+        key, up = id(node), id(node.parent)
+        own = sum(len(part.strip()) for part in node.parts if isinstance(part, str))
+        text[key], clean[key] = text[key] + own, clean[key] + own
+        if node.article:
+            longest[key] = max(longest[key], clean[key])
+        if node.parent is not None:
+            text[up] += text[key]
+            clean[up] += 0 if node.marked else clean[key]
+            longest[up] = max(longest[up], longest[key])
+    inside: set[int] = set()
+    outside = 0
+    for node in nodes:
+        if node.marked or id(node.parent) in inside:
+            inside.add(id(node))
+        elif node.article:
+            outside = max(outside, clean[id(node)])
+    for node in nodes:
+        key = id(node)
+        holds = longest[key] > outside or (outside == 0 and 2 * text[key] > text[id(nodes[0])])
+        node.skipped |= (node.marked and not holds) or (node.parent is not None and node.parent.skipped)
+
+
 def _weigh(nodes: list[Node]) -> None:
     """Fill in characters, tags and density of every node; children come after their parents in the list."""
     for node in reversed(nodes):
@@ -177,6 +214,7 @@ def main_text(html: str | None) -> str:
     one space.
     """
     nodes = Tree(html or "").nodes
+    _skip_marked(nodes)
     _weigh(nodes)
     blocks: list[list[str]] = [[]]
     _blocks(_text_root(nodes), blocks)
