@@ -4,9 +4,8 @@ A page is read into a tree without the parts that never hold an article's
 text (menus, footers, scripts and the like). Every node gets a density: its
 characters per tag, lowered by the share of characters that are links. The
 container of the article is the node whose children's densities sum up
-highest. From there the text root moves up as long as the parents stay at
-least as dense as the threshold, the lowest density on the path to the body
-being left out.
+highest. The lowest density on the path from there to the body is the
+threshold that blocks of links must reach to count as text.
 """
 
 from __future__ import annotations
@@ -41,6 +40,10 @@ MARKS = frozenset(
     contentinfo cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice popup promo
     related replies search share sharing sidebar signup skyscraper social sponsor sponsored subscribe toolbar widget""".split()
 )
+# Shorter texts beside the article, in characters, are slogans and labels.
+SENTENCE = 60
+PROSE = frozenset("blockquote p pre".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 # Marks that are headers of the page, unless they stand in the article.
 HEADERS = frozenset("banner header masthead".split())
 # Elements closed by the start of a sibling, and where the search for an open one ends.
@@ -175,20 +178,49 @@ def _weigh(nodes: list[Node]) -> None:
 
 
 def _text_root(nodes: list[Node]) -> Node:
-    """The densest subtree, or the part of the page around it that is text as well."""
-    best = max(nodes, key=lambda n: sum(part.density for part in n.parts if isinstance(part, Node)))
+    """The part of the page to read; what is no text of the article in it gets skipped.
+
+    An article element around the densest subtree is read whole. Otherwise,
+    beside the path from that subtree to the body only headings, paragraphs and
+    parts with a sentence stay, however short their lines are next to the
+    densest ones. Within what stays, blocks of links go that are less dense than
+    the threshold, the lowest density on the path.
+    """
+    best = max(nodes, key=lambda n: 0.0 if n.skipped else sum(part.density for part in n.parts if isinstance(part, Node)))
     path = [best]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
     for node in path:
         if node.tag == "article":
             return node
-    threshold = min((node.density for node in path[:-1]), default=0.0)
-    for node in path[1:]:
-        if node.density < threshold:
-            break
-        best = node
-    return best
+    threshold = min(node.density for node in path)
+    line, told = {id(node): 0 for node in nodes}, set()
+    for node in reversed(nodes):
+        if node.skipped:
+            continue
+        key, up = id(node), id(node.parent)
+        line[key] += sum(len(part.strip()) for part in node.parts if isinstance(part, str))
+        if line[key] >= SENTENCE and 2 * node.link_chars <= node.chars:
+            told.add(key)
+        if node.parent is not None:
+            line[up] += 0 if node.tag in BLOCKS or node.tag == "a" else line[key]
+            if key in told:
+                told.add(up)
+    on_path, above = set(map(id, path)), set(map(id, path[1:]))
+    for node in nodes:
+        if id(node) in on_path or node.tag in HEADINGS:
+            continue
+        links = 2 * node.link_chars > node.chars
+        if id(node.parent) in above and (node.tag in BLOCKS or links and not _has_own_text(node.parent)):
+            node.skipped |= id(node) not in told and (links or node.tag not in PROSE)
+        elif node.tag in BLOCKS and links:
+            node.skipped |= node.density < threshold
+    return path[-1]
+
+
+def _has_own_text(node: Node) -> bool:
+    """Whether links in the node stand within its text rather than beside each other."""
+    return sum(len(part.strip()) for part in node.parts if isinstance(part, str)) > node.link_chars
 
 
 def _blocks(node: Node, blocks: list[list[str]]) -> None:
