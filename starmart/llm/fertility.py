@@ -34,14 +34,21 @@ class Band(NamedTuple):
     entropy: tuple[float, float]
 
 
-# Bands by script, wide enough for any ordinary text of 50 words and more.
-# The vocabulary was made mostly from English: other scripts need more tokens,
-# and many of their characters are put together from single bytes.
+# Bands by script, just outside what clean text showed: program messages in 40
+# languages, about 100 words at a time. The vocabulary was made mostly from
+# English: other scripts need more tokens, and many of their characters are put
+# together from single bytes. Clean text had an entropy from 3.3 (Georgian) or
+# 4.8 (others); the bands reach lower for texts of few different words.
 BANDS = {
-    "latin": Band((1.3, 8.0), 0.25, (3.0, 14.0)),
-    "greek or cyrillic": Band((0.7, 4.0), 0.6, (2.5, 14.0)),
-    "other": Band((0.25, 4.0), 1.0, (2.5, 14.0)),
+    "latin": Band((0.95, 7.0), 0.6, (3.5, 12.0)),
+    "greek or cyrillic": Band((0.75, 2.5), 0.6, (3.5, 12.0)),
+    "other": Band((0.36, 2.5), 1.0, (3.0, 12.0)),
 }
+# Latin text with hardly any accents had 1.9 characters per token at least, encoded data and random letters have fewer.
+PLAIN_LATIN = 1.85
+FEW_ACCENTS = 0.01
+# The largest share of replacement and private-use characters, which belong to no script.
+MOST_BROKEN = 0.01
 MEASURES = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, script string,
     chars_per_token double, fallback_share double, token_entropy double"""
 
@@ -61,12 +68,22 @@ def repeated_words(words: list[bytes]) -> int:
     return int(inside.sum())
 
 
+def broken_characters(points: np.ndarray) -> np.ndarray:
+    """Which code points are the replacement character or for private use."""
+    return (points == 0xFFFD) | (points >= 0xE000) & (points < 0xF900) | (points >= 0xF0000)
+
+
+def broken_share(text: str | None) -> float:
+    """The share of broken characters in a text."""
+    return float(broken_characters(np.frombuffer(text.encode("utf-32-le"), "<u4")).mean()) if text else 0.0
+
+
 def script_of(text: str) -> str:
     """The script of most letters, told by ranges of code points."""
     points = np.frombuffer(text.encode("utf-32-le"), "<u4")
     latin = ((points | 32) - 97 < 26) | (points >= 0xC0) & (points < 0x250)
     east = (points >= 0x370) & (points < 0x530)
-    other = points >= 0x530
+    other = (points >= 0x530) & ~broken_characters(points)
     counts = [int(latin.sum()), int(east.sum()), int(other.sum())]
     return list(BANDS)[counts.index(max(counts))]
 
@@ -118,9 +135,9 @@ def check_rules(docs: DataFrame, ranks: str, bands: dict[str, Band] = BANDS) ->
         vocabulary = encoding(ranks)
         partial = partial_tokens(vocabulary)
         names = [part.split()[0] for part in MEASURES.split(",")]
-        return pd.DataFrame([measure(text, vocabulary, partial) for text in texts], columns=names)
+        return pd.DataFrame([(*measure(text, vocabulary, partial), broken_share(text)) for text in texts], columns=[*names, "_broken"])
 
-    rows = docs.select("doc_id", F.pandas_udf(measured, MEASURES)("text").alias("m")).select("doc_id", "m.*")
+    rows = docs.select("doc_id", F.pandas_udf(measured, f"{MEASURES}, _broken double")("text").alias("m")).select("doc_id", "m.*")
     inside = F.lit(False)
     for script, band in bands.items():
         inside |= (
@@ -129,8 +146,10 @@ def check_rules(docs: DataFrame, ranks: str, bands: dict[str, Band] = BANDS) ->
             & (F.col("fallback_share") <= band.most_fallback)
             & F.col("token_entropy").between(*band.entropy)
         )
+    encoded = (F.col("script") == "latin") & (F.col("fallback_share") < FEW_ACCENTS) & (F.col("chars_per_token") < PLAIN_LATIN)
+    inside &= ~encoded & (F.col("_broken") <= MOST_BROKEN)
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return rows.withColumn("base_failed", failed).withColumn("kept", ~failed & inside)
+    return rows.withColumn("base_failed", failed).withColumn("kept", ~failed & inside).drop("_broken")
 
 
 def check_rules_job(spark: SparkSession, source_dir: str) -> DataFrame:
