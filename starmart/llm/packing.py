@@ -81,11 +81,11 @@ class Packer:
 
 
 def _pack_texts(batches: Iterator[pd.DataFrame], ranks: str, window: int, most: int) -> Iterator[pd.DataFrame]:
-    encode = encoding(ranks).encode_ordinary
+    vocabulary = encoding(ranks)
     packer = Packer(TaskContext.get().partitionId() << 32, window, most)
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"], strict=True):
-            ids = array("I", encode(text or ""))
+            ids = array("I", vocabulary.encode(text or "", allowed_special="all"))
             ids.append(END)
             packer.add(None if pd.isna(doc_id) else doc_id, 0, len(ids), ids.tobytes())
             if len(packer.rows) >= 5_000:

@@ -60,8 +60,8 @@ def encoding(ranks: str) -> Encoding:
     """A byte-level vocabulary, built once per process and kept from task to task.
 
     ``ranks`` is the content of a vocabulary file in rank form: one token in
-    base64 and its id per line. It has no special tokens, so their names in a
-    text are ordinary text.
+    base64 and its id per line. The special token has the id after the last;
+    ``encode_ordinary`` takes its name in a text as ordinary text.
     """
     tokens = {b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
-    return Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=tokens, special_tokens={})
+    return Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=tokens, special_tokens={"<|endoftext|>": len(tokens)})

@@ -45,7 +45,6 @@ def test_mix_is_near_its_targets(spark, empty, monkeypatch):
 
 def test_packing_round_trip(docs, texts, rows, empty):
     tokenizer = Tokenizer.from_str(read_vocabulary("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     ranks = read_vocabulary(packing.VOCABULARY)
     pieces = packing.pack(docs, ranks, window=256, most=3).toPandas()
     for doc_id, own in pieces.sort_values("start").groupby("doc_id"):
