@@ -33,6 +33,9 @@ SIGNATURE = 1024
 # Shingles that one task holds at a time.
 BLOCK = 4_000_000
 
+# Bits of a key. Sets that share one by chance are told apart when they are compared.
+KEY_BITS = 48
+
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], "u8")
 
 
@@ -87,7 +90,7 @@ def keys(found: np.ndarray, percent: int = PERCENT) -> list[tuple[int, bool]]:
         sums = np.zeros(parts, "u8")
         sums[part[first]] = np.add.reduceat(_mixed(found), first)
         place = np.arange(parts, dtype="u8") + np.uint64(band << 40)
-        result += [(key, band == own) for key in _mixed(sums + _mixed(place)).view("i8").tolist()]
+        result += [(key, band == own) for key in (_mixed(sums + _mixed(place)) >> np.uint64(64 - KEY_BITS)).tolist()]
     return result
 
 
@@ -161,26 +164,27 @@ def _compare(members: DataFrame, docs: DataFrame, shingle: int, percent: int, bl
     """Compare the members (first, block, blocks, doc, n_shingles) of each cluster's block."""
     total = members.agg(F.sum("n_shingles")).first()[0] or 0
     task = F.pmod(F.xxhash64("first", "block"), F.lit(total // block + 1)).alias("task")
-    texts = docs.select(F.col("doc_id").alias("doc"), "text").join(members, "doc")
+    texts = docs.select(F.col("doc_id").alias("doc"), "text").join(members.hint("shuffle_hash"), "doc")
     found = texts.groupBy(task).applyInPandas(lambda rows: _clusters(rows, shingle, percent), "first long, a long, b long")
     return saved(found, "compared")
 
 
-def similar_links(sets: DataFrame, docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, block: int = BLOCK) -> DataFrame:
+def similar_links(sets: DataFrame, classes: DataFrame, docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, block: int = BLOCK) -> DataFrame:
     """Links (a, b) that connect all documents with similar sets.
 
-    ``sets`` holds doc, n_shingles, own_keys and next_keys, ``docs`` the texts.
+    ``sets`` holds doc_id, own_keys and next_keys, ``classes`` the first ``doc``
+    with each set and its n_shingles, ``docs`` the texts.
     Not every similar pair is returned, but every one is connected by links. A
     cluster too large for one task is dealt into blocks that all hold its first
     document. What that one does not reach is then compared with every block.
     """
-    keyed = sets.select("doc", F.explode("own_keys").alias("key"), F.lit(True).alias("own")).union(
-        sets.select("doc", F.explode("next_keys"), F.lit(False))
+    keyed = sets.select(F.col("doc_id").alias("doc"), F.explode("own_keys").alias("key"), F.lit(True).alias("own")).union(
+        sets.select("doc_id", F.explode("next_keys"), F.lit(False))
     )
     shared = keyed.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.max("own").alias("own"))
     shared = shared.where(F.col("own") & (F.col("first") != F.col("last"))).select("key", "first")
-    others = keyed.join(shared, "key").where("doc <> first").select("first", "doc").distinct()
-    members = others.union(others.select("first", "first")).distinct().join(sets.select("doc", "n_shingles"), "doc")
+    others = keyed.join(shared.hint("shuffle_hash"), "key").where("doc <> first").select("first", "doc").distinct()
+    members = others.union(others.select("first", "first")).distinct().join(classes.select("doc", "n_shingles"), "doc")
     members = saved(members, "members")
     large = members.groupBy("first").agg((F.floor(F.sum("n_shingles") / block) + 1).alias("blocks")).where("blocks > 1")
     sized = members.join(large, "first", "left").fillna(1, ["blocks"])
@@ -220,8 +224,7 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = PE
     class_of = ["content", "n_shingles"]
     classes = sets.where("n_shingles > 0").groupBy(*class_of).agg(F.min("doc_id").alias("doc"))
     classes = saved(classes.where("doc IS NOT NULL"), "classes")
-    chosen = sets.join(classes, class_of).where("doc_id = doc").select("doc", "n_shingles", "own_keys", "next_keys")
-    groups = connected_components(similar_links(chosen, docs, shingle, percent, block))
+    groups = connected_components(similar_links(sets, classes, docs, shingle, percent, block))
     parts = classes.join(groups, F.col("doc") == F.col("node"), "left").select(*class_of, F.coalesce("component", "doc").alias("component_id"))
     return sets.select("doc_id", *class_of).join(parts, class_of, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
