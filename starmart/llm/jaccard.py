@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from starmart.llm.words import documents
+from starmart.llm.words import documents, mixed
 from starmart.operators.graph import connected_components
 from starmart.session import saved
 
@@ -36,15 +36,6 @@ BLOCK = 4_000_000
 # Bits of a key. Sets that share one by chance are told apart when they are compared.
 KEY_BITS = 48
 
-_MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], "u8")
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """Spread every bit of 64-bit numbers over all bits."""
-    x = (x ^ (x >> np.uint64(32))) * _MIX[0]
-    x = (x ^ (x >> np.uint64(29))) * _MIX[1]
-    return x ^ (x >> np.uint64(32))
-
 
 def shingles(text: str | None, size: int = SHINGLE) -> np.ndarray:
     """The text's distinct word shingles as sorted 64-bit hashes; the case of A-Z does not count.
@@ -58,7 +49,7 @@ def shingles(text: str | None, size: int = SHINGLE) -> np.ndarray:
     length = min(size, len(words))
     found = np.full(len(words) - length + 1, length, "u8")
     for i in range(length):
-        found = _mixed(found + hashes[i : i + len(found)])
+        found = mixed(found + hashes[i : i + len(found)])
     return np.unique(found)
 
 
@@ -88,9 +79,9 @@ def keys(found: np.ndarray, percent: int = PERCENT) -> list[tuple[int, bool]]:
         part = ((found >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
         sums = np.zeros(parts, "u8")
-        sums[part[first]] = np.add.reduceat(_mixed(found), first)
+        sums[part[first]] = np.add.reduceat(mixed(found), first)
         place = np.arange(parts, dtype="u8") + np.uint64(band << 40)
-        result += [(key, band == own) for key in (_mixed(sums + _mixed(place)) >> np.uint64(64 - KEY_BITS)).tolist()]
+        result += [(key, band == own) for key in (mixed(sums + mixed(place)) >> np.uint64(64 - KEY_BITS)).tolist()]
     return result
 
 
@@ -102,7 +93,7 @@ def _sets(text: Column, shingle: int, percent: int) -> Column:
         for text in texts:
             found = shingles(text, shingle)
             named = keys(found, percent)
-            content = int(_mixed(np.array([_mixed(found).sum(dtype="u8")], "u8"))[0]) & (1 << 63) - 1
+            content = int(mixed(np.array([mixed(found).sum(dtype="u8")], "u8"))[0]) & (1 << 63) - 1
             rows.append((len(found), content, [k for k, own in named if own], [k for k, own in named if not own]))
         return pd.DataFrame(rows, columns=["n_shingles", "content", "own_keys", "next_keys"])
 

@@ -1,182 +1,238 @@
-"""Removal of passages of lines that repeat across documents.
+"""Removal of passages that repeat across documents.
 
 A document's lines are grouped into chunks. Whether a chunk ends between two
 lines is decided by a hash rolling over the hashes of the lines, so a passage
-is cut alike wherever it stands. A line of 50 words and more is a passage of
-its own. Besides, every run of over 50 words is a passage, wherever in a line
-it begins or ends. Of every passage found more than once, the first copy stays.
+is cut alike wherever it stands. Chunks found more than once are passages, and
+so is every run of over 50 words, wherever in a line it begins or ends.
+
+Such a run is found by its anchors: of every 36 neighbouring runs of 16 words,
+the one with the smallest hash. Equal texts have equal anchors. A chunk or
+anchor leads to the first document that has it, and all that lead to one place
+there become one row, however long the passage is. Both texts are then
+compared word by word, which also shows where the passage begins and ends.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from starmart.llm.words import WORD, documents, whole_rows
+from starmart.llm.words import WORD, documents, mixed, whole_rows
+from starmart.session import saved
 
 # A cut falls between two lines if their rolling hash is divisible by this: the mean number of lines in a chunk.
 LINES = 2
 LONG_LINE = 50
-# A run of so many words is a passage wherever it begins. Between 47 and 64.
+# A run of so many words is a passage wherever it begins.
 WINDOW = 51
+# Words of an anchor. Every window holds WINDOW - ANCHOR + 1 runs of so many words.
+ANCHOR = 16
 # A passage that reaches less far into a line leaves that line whole.
 FEW = 8
 
+_WORD_AND_SPACE = re.compile(rf"(?:\A[\x20\x09-\x0D]+)?{WORD}[\x20\x09-\x0D]*")
+_SPACE_BEHIND = re.compile(r"[\x20\x09-\x0D]+\Z")
 
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often it is used."""
-    return F.transform(F.array(value), use)[0]
+ANCHORS = "anchors array<struct<key:long,start:int,end:int,chunk:boolean>>, repeats boolean"
 
 
-def line_chunks(text: Column, lines: int = LINES, long_line: int = LONG_LINE) -> Column:
+def line_chunks(text: str, lines: int = LINES, long_line: int = LONG_LINE) -> list[tuple[str, int, bool]]:
     """A text's chunks of lines in order; joined by newlines they give the text again.
 
-    Each is a struct of its content and whether it is a passage: several
-    lines with words, or one long line. An empty text is one empty chunk.
+    Each has its content, its number of words and whether it is a passage:
+    several lines with words, or one long line. An empty text is one empty chunk.
     """
-
-    def cut(rows: Column) -> Column:
-        def starts_at(i: Column) -> Column:
-            before, after = F.get(rows, i - 1), F.get(rows, i)
-            rolled = F.xxhash64(before["hash"], after["hash"]) % lines == 0
-            return (i == 0) | rolled | (before["words"] >= long_line) | (after["words"] >= long_line)
-
-        starts = F.filter(F.sequence(F.lit(0), F.size(rows) - 1), starts_at)
-        return _with(starts, lambda s: F.transform(s, lambda start, k: chunk(rows, start, F.coalesce(F.get(s, k + 1), F.size(rows)))))
-
-    def chunk(rows: Column, start: Column, end: Column) -> Column:
-        return _with(
-            F.slice(rows, start + 1, end - start),
-            lambda part: F.struct(
-                F.array_join(F.transform(part, lambda row: row["line"]), "\n").alias("content"),
-                (
-                    (F.size(F.filter(part, lambda row: row["words"] > 0)) > 1) | F.exists(part, lambda row: row["words"] >= long_line)
-                ).alias("passage"),
-            ),
-        )
-
-    row = lambda line: F.struct(line.alias("line"), F.xxhash64(line).alias("hash"), F.regexp_count(line, F.lit(WORD)).alias("words"))
-    return _with(F.transform(F.split(F.coalesce(text, F.lit("")), "\n", -1), row), cut)
-
-
-def _beside(values: Column, step: int, use: Callable[..., Column]) -> Column:
-    """``use`` of each value and the one ``step`` places on (NULL past the end)."""
-    return _with(values, lambda v: F.zip_with(v, F.slice(v, step + 1, F.size(v)), lambda x, y: use(x, y)))
-
-
-def _word_runs(text: Column, words: int) -> Column:
-    """For each word of a text, a hash of as many words from there on; ``words`` is a power of two."""
-    runs = F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"({WORD})")), lambda word: F.xxhash64(word))
-    step = 1
-    while step < words:
-        runs = _beside(runs, step, F.xxhash64)
-        step *= 2
+    rows = text.split("\n")
+    words = [len(row.encode().split()) for row in rows]
+    hashes = [xxh64_intdigest(row.encode()) for row in rows]
+    cut = lambda i: mixed(np.array([hashes[i - 1] ^ hashes[i] >> 1], "u8"))[0] % lines == 0 or max(words[i - 1], words[i]) >= long_line
+    starts = [0, *[i for i in range(1, len(rows)) if cut(i)]]
+    chunks = []
+    for start, end in zip(starts, [*starts[1:], len(rows)], strict=True):
+        several = sum(n > 0 for n in words[start:end]) > 1
+        chunks.append(("\n".join(rows[start:end]), sum(words[start:end]), several or words[start] >= long_line))
+    return chunks
+
+
+def _runs(words: list[bytes], size: int) -> np.ndarray:
+    """For each word, a hash of the ``size`` words from there on, as far as there are so many."""
+    runs = np.array([xxh64_intdigest(word) for word in words], "u8")
+    length = 1
+    while length < size:
+        step = min(length, size - length)
+        runs = mixed(mixed(runs[:-step]) + runs[step:]) if len(runs) > step else runs[:0]
+        length += step
     return runs
 
 
-def stretches(text: Column) -> Column:
-    """The starts of all windows of ``WINDOW`` words, as stretches that share a mark.
-
-    A window's mark is the smallest hash of 16 words in it, so equal windows
-    have equal marks wherever they stand, and neighbours mostly share theirs.
-    Each stretch is a struct of its mark, its first start, the start after its
-    last, and its weight: 2 in a text that may repeat itself, otherwise 1.
-    """
+def _said_before(words: list[bytes], windows: np.ndarray) -> np.ndarray:
+    """Marks the words of a text that repeat a window of the same text; what overlaps its first copy stays."""
+    gone = np.zeros(len(words), bool)
+    _, first, which = np.unique(windows, return_index=True, return_inverse=True)
+    if len(first) == len(windows):
+        return gone
+    before = first[which]
+    again = np.flatnonzero(before < np.arange(len(windows)))
+    change = np.zeros(len(words) + 1, int)
+    np.add.at(change, np.maximum(again, before[again] + WINDOW), 1)
+    np.add.at(change, again + WINDOW, -1)
+    return np.cumsum(change[:-1]) > 0
 
-    def marked(runs: Column) -> Column:
-        marks = runs
-        for step in (1, 2, 4, 8, 16):
-            marks = _beside(marks, step, F.least)
-        longer = F.slice(_beside(runs, 16, F.xxhash64), 1, F.size(runs) - 31)
-        weight = _with(longer, lambda r: F.when(F.size(F.array_distinct(r)) < F.size(r), 2).otherwise(1))
-        return _with(F.struct(marks.alias("marks"), weight.alias("weight")), lambda m: cut(m["marks"], m["weight"]))
-
-    def cut(marks: Column, weight: Column) -> Column:
-        end = F.size(marks) - WINDOW + 1
-        starts = F.filter(F.sequence(F.lit(0), end - 1), lambda i: (i == 0) | (F.get(marks, i) != F.get(marks, i - 1)))
-        stretch = lambda s: lambda start, k: F.struct(
-            F.get(marks, start).alias("mark"), start.alias("start"), F.coalesce(F.get(s, k + 1), end).alias("end"), weight.alias("weight")
-        )
-        return _with(starts, lambda s: F.transform(s, stretch(s)))
-
-    return _with(_word_runs(text, 16), lambda runs: F.when(F.size(runs) >= WINDOW, marked(runs)))
-
-
-def _windows(text: Column, within: Column) -> Column:
-    """The windows that start within the given stretches; two runs of 32 words, which overlap, tell a window's content."""
-    starts = F.flatten(F.transform(within, lambda s: F.sequence(s["start"], s["end"] - 1)))
-    window = lambda runs: lambda i: F.struct(
-        F.get(runs, i).alias("key"), F.get(runs, i + (WINDOW - 32)).alias("key2"), i.alias("start"), (i + WINDOW).alias("end")
-    )
-    return _with(_word_runs(text, 32), lambda runs: F.transform(starts, window(runs)))
 
+def anchors(text: str | None, lines: int = LINES, long_line: int = LONG_LINE) -> tuple[list[tuple], bool]:
+    """Chunks and anchors of a text, placed by its words, and whether it repeats itself.
 
-def _chunk_passages(text: Column, lines: int, long_line: int) -> Column:
-    """The chunks of lines that are passages, placed by their words."""
-
-    def placed(chunks: Column) -> Column:
-        counts = F.transform(chunks, lambda c: F.regexp_count(c["content"], F.lit(WORD)))
-        ends = F.aggregate(counts, F.array(F.lit(0)), lambda ends, n: F.concat(ends, F.array(F.element_at(ends, -1) + n)))
-        passage = lambda e: lambda c, k: F.struct(
-            F.xxhash64(c["content"]).alias("key"),
-            F.xxhash64(F.lit(1), c["content"]).alias("key2"),
-            F.get(e, k).alias("start"),
-            F.get(e, k + 1).alias("end"),
-            c["passage"].alias("passage"),
-        )
-        return _with(ends, lambda e: F.filter(F.transform(chunks, passage(e)), lambda p: p["passage"]))
-
-    return _with(line_chunks(text, lines, long_line), placed)
+    What a text says again in itself has no anchors.
+    """
+    found, at = [], 0
+    for content, words, passage in line_chunks(text or "", lines, long_line):
+        if passage:
+            found.append((xxh64_intdigest(content.encode()) - (1 << 63), at, at + words, True))
+        at += words
+    words = (text or "").encode().split()
+    if len(words) < WINDOW:
+        return found, False
+    gone = _said_before(words, _runs(words, WINDOW))
+    runs = _runs(words, ANCHOR)
+    near = np.lib.stride_tricks.sliding_window_view(runs, WINDOW - ANCHOR + 1)
+    chosen = np.unique(near.argmin(axis=1) + np.arange(len(near)))
+    chosen = chosen[~gone[chosen]]
+    return found + [(key, at, at + ANCHOR, False) for key, at in zip(runs[chosen].view("i8").tolist(), chosen.tolist(), strict=True)], bool(gone.any())
+
+
+def _parts(mask: np.ndarray) -> list[tuple[int, int]]:
+    """The stretches in which a mask holds, as (start, end)."""
+    edges = np.flatnonzero(np.diff(np.r_[False, mask, False]))
+    return list(zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True))
+
+
+def _repeated(words: list[bytes], copies: list[dict]) -> np.ndarray:
+    """Marks the words that stand in an earlier text, or before in the same one.
+
+    A copy is a passage of another text, or a chunk of lines of the same one.
+    Without a passage it stands for what the text says again in itself.
+    """
+    gone = np.zeros(len(words), bool)
+    for copy in copies:
+        if copy["passage"] is None:
+            gone |= _said_before(words, _runs(words, WINDOW))
+            continue
+        theirs, start = copy["passage"].encode().split(), copy["start"]
+        ours = words[max(start, 0) : start + len(theirs)]
+        equal = np.array([a == b for a, b in zip(ours, theirs[max(-start, 0) :], strict=False)], bool)
+        for low, high in _parts(equal):
+            low, high = low + max(start, 0), high + max(start, 0)
+            if high - low >= WINDOW and not copy["same"]:
+                gone[low:high] = True
+            for chunk in copy["chunks"]:
+                if low <= chunk["start"] and chunk["end"] <= high:
+                    gone[chunk["start"] : chunk["end"]] = True
+    return gone
+
+
+def _to_line_ends(words: list[str], start: int, end: int) -> tuple[int, int]:
+    """A run without ends that reach under ``FEW`` words into a line: a few equal words are chance."""
+    if start:
+        start += next((i for i, word in enumerate(words[start - 1 : start - 1 + FEW]) if "\n" in word), 0)
+    if end < len(words):
+        end -= next((i for i, word in enumerate(reversed(words[max(end - FEW, 0) : end])) if "\n" in word), 0)
+    return start, end
+
+
+def without(text: str, copies: list[dict]) -> tuple[str, int]:
+    """The text without what it shares with earlier ones, and the number of runs taken out; a line ends where one was."""
+    gone = _parts(_repeated(text.encode().split(), copies))
+    words = _WORD_AND_SPACE.findall(text) if gone else []
+    runs = [run for run in (_to_line_ends(words, *run) for run in gone) if run[0] < run[1]]
+    if not runs:
+        return text, 0
+    starts, ends = zip(*runs, strict=True)
+    kept = ["".join(words[a:b]) for a, b in zip([0, *ends], [*starts, len(words)], strict=True)]
+    kept = [_SPACE_BEHIND.sub("", part) for part in kept[:-1]] + kept[-1:]
+    return "\n".join(part for part in kept if part), len(runs)
+
+
+def _anchors(text: Column, lines: int, long_line: int) -> Column:
+    def of(texts: pd.Series) -> pd.DataFrame:
+        rows = [anchors(text, lines, long_line) for text in texts]
+        keys = ("key", "start", "end", "chunk")
+        return pd.DataFrame({"anchors": [[dict(zip(keys, row, strict=True)) for row in found] for found, _ in rows], "repeats": [r for _, r in rows]})
+
+    return F.pandas_udf(of, ANCHORS)(text)
+
+
+def _passages(text: Column, places: Column) -> Column:
+    """The words of a text at each of the places, with spaces between."""
+
+    def of(texts: pd.Series, all_places: pd.Series) -> pd.Series:
+        found = []
+        for text, places in zip(texts, all_places, strict=True):
+            words = text.encode().split()
+            found.append([{"copy": place["copy"], "passage": b" ".join(words[place["low"] : place["high"]]).decode()} for place in places])
+        return pd.Series(found)
+
+    return F.pandas_udf(of, "array<struct<copy:long,passage:string>>")(text, places)
+
+
+def _shortened(text: Column, copies: Column) -> Column:
+    def of(texts: pd.Series, all_copies: pd.Series) -> pd.DataFrame:
+        rows = [(None, 0) if copies is None else without(text, list(copies)) for text, copies in zip(texts, all_copies, strict=True)]
+        return pd.DataFrame(rows, columns=["text", "n_removed"])
+
+    return F.pandas_udf(of, "text string, n_removed int")(text, copies)
 
 
 def remove_repeats(docs: DataFrame, lines: int = LINES, long_line: int = LONG_LINE) -> DataFrame:
     """The documents without the passages that an earlier document, or the same one, has already.
 
     ``docs`` holds doc_id, text and any other columns, which are kept. Adds
-    ``n_removed``, the number of runs of words taken out, in place of any such column. The copy that stays is the
-    first one in the document with the smallest doc_id. Every run of
-    ``WINDOW`` words and more that stands earlier goes, wherever in a line it
-    begins or ends, and so does every repeated chunk of lines; up to ``FEW`` - 1
-    words at an end stay with the line they belong to. Passages are compared by
-    128 bits of hashes.
+    ``n_removed``, the number of runs of words taken out, in place of any such
+    column. The copy that stays is the first one in the document with the
+    smallest doc_id. Up to ``FEW`` - 1 words at an end of a passage stay with
+    the line they belong to.
 
     A text that consists of repeats becomes empty and its row stays; a NULL
     text stays NULL. Rows with equal doc_id and text are changed alike.
     """
     own = ["_id", "_text"]
-    keyed = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text"), "text")
-    whole = whole_rows(docs).select("doc", F.col("doc.doc_id").alias("_id"), F.xxhash64("doc.text").alias("_text"))
-    marked = keyed.select(*own, F.explode(stretches(F.col("text"))).alias("s")).select(*own, "s.*")
-    shared = marked.groupBy("mark").agg(F.sum("weight").alias("n")).where("n > 1").select("mark")
-    within = marked.join(shared, "mark").groupBy(*own).agg(F.collect_list(F.struct("start", "end")).alias("_within"))
-    # The document is used as a whole, so that Spark deals the documents out once for this join and the last one.
-    windows = _with(F.col("doc"), lambda doc: _windows(doc["text"], F.col("_within")))
-    found = _join_own(whole, within, "inner").select(*own, F.explode(windows).alias("p"))
-    chunks = keyed.select(*own, F.explode(_chunk_passages(F.col("text"), lines, long_line)).alias("p"))
-    columns = [*own, "p.key", "p.key2", "p.start", "p.end"]
-    passages = found.select(*columns).union(chunks.select(*columns))
+    keyed = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text"), _anchors(F.col("text"), lines, long_line).alias("a"))
+    found = saved(keyed.select(*own, "a.repeats", F.explode("a.anchors").alias("a")).select(*own, "repeats", "a.*"), "anchors")
     place = F.struct("_id", "_text", "start")
-    firsts = passages.groupBy("key", "key2").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("_first"), F.min(F.col("end") - F.col("start")).alias("_size"))
-    in_first = F.col("_id").eqNullSafe(F.col("_first._id")) & F.col("_text").eqNullSafe(F.col("_first._text"))
-    # A copy that overlaps the first one loses only what lies behind it.
-    start = F.when(in_first, F.greatest("start", F.col("_first.start") + F.col("_size"))).otherwise(F.col("start"))
-    gone = (
-        passages.join(firsts.where("copies > 1").drop("copies"), ["key", "key2"])
-        .where(~(in_first & (F.col("start") == F.col("_first.start"))))
-        .select(*own, start.alias("start"), "end")
-        .where("start < end")
-        .groupBy(*own)
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_gone"))
+    firsts = found.groupBy("key").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("first")).where("copies > 1")
+    later = found.join(firsts.select("key", "first").hint("shuffle_hash"), "key").where(~place.eqNullSafe(F.col("first")))
+    holder, same = F.struct("first._id", "first._text"), F.struct("first._id", "first._text").eqNullSafe(F.struct(*own))
+    later = later.where(F.col("chunk") | ~same)
+    # All anchors that lead to one place of one earlier text, as one row.
+    shift = (F.col("start") - F.col("first.start")).alias("shift")
+    copies = (
+        later.select(*own, holder.alias("holder"), same.alias("same"), shift, "start", "end", "chunk")
+        .groupBy(*own, "holder", "same", "shift")
+        .agg(F.min("start").alias("low"), F.max("end").alias("high"), F.collect_set(F.when(F.col("chunk"), F.struct("start", "end"))).alias("chunks"))
     )
-    text = F.col("doc.text")
-    shorter = _with(_merged(F.col("_gone")), lambda runs: _without(text, runs))
-    changed = F.when(F.col("_gone").isNull(), F.struct(text.alias("text"), F.lit(0).alias("n_removed"))).otherwise(shorter)
-    # The generator keeps Spark from copying the long expression into what is computed from the text next.
-    joined = _join_own(whole, gone, "left").select("doc", F.explode(F.array(changed)).alias("new"))
-    kept = [F.col("new.text") if c == "text" else F.col(f"doc.{c}") for c in docs.columns if c != "n_removed"]
-    return joined.select(*kept, "new.n_removed")
+    low, high = F.greatest(F.col("low") - F.col("shift") - WINDOW, F.lit(0)), F.col("high") - F.col("shift") + WINDOW
+    copies = copies.withColumns({"low": low, "high": high, "copy": F.xxhash64("holder", low, high)})
+    copies = saved(copies, "copies")
+    wanted = copies.select(F.col("holder._id").alias("_id"), F.col("holder._text").alias("_text"), F.struct("copy", "low", "high").alias("place"))
+    wanted = wanted.groupBy(*own).agg(F.collect_set("place").alias("places"))
+    whole = whole_rows(docs).select("doc", F.col("doc.doc_id").alias("_id"), F.xxhash64("doc.text").alias("_text"))
+    # The document is used as a whole, so that Spark deals the documents out once for this join and the last one.
+    text = F.transform(F.array("doc"), lambda doc: doc["text"])[0]
+    passages = _join_own(whole, wanted, "inner").select(F.explode(_passages(text, F.col("places"))).alias("p")).select("p.*").dropDuplicates(["copy"])
+    compared = copies.join(passages, "copy").select(*own, F.struct("passage", (F.col("low") + F.col("shift")).alias("start"), "chunks", "same").alias("c"))
+    no_chunks = F.array().cast("array<struct<start:int,end:int>>")
+    itself = F.struct(F.lit(None).cast("string").alias("passage"), F.lit(0).alias("start"), no_chunks.alias("chunks"), F.lit(True).alias("same"))
+    again = found.where("repeats").select(*own).distinct().select(*own, itself.alias("c"))
+    joined = _join_own(whole, compared.union(again).groupBy(*own).agg(F.collect_list("c").alias("copies")), "left")
+    changed = _shortened(F.when(F.col("copies").isNotNull(), F.col("doc.text")), F.col("copies"))
+    result = joined.select("doc", F.col("copies").isNotNull().alias("_compared"), changed.alias("new"))
+    text = F.when(F.col("_compared"), F.col("new.text")).otherwise(F.col("doc.text")).alias("text")
+    kept = [text if c == "text" else F.col(f"doc.{c}") for c in docs.columns if c != "n_removed"]
+    return result.select(*kept, "new.n_removed")
 
 
 def _join_own(whole: DataFrame, found: DataFrame, how: str) -> DataFrame:
@@ -186,54 +242,6 @@ def _join_own(whole: DataFrame, found: DataFrame, how: str) -> DataFrame:
     return whole.join(found.hint("shuffle_hash"), same, how)
 
 
-def _merged(runs: Column) -> Column:
-    """Sorted runs of words, with those that touch made one."""
-
-    def add(state: Column, run: Column) -> Column:
-        grown = F.struct(state["open"]["start"].alias("start"), F.greatest(state["open"]["end"], run["end"]).alias("end"))
-        touches = run["start"] <= state["open"]["end"]
-        return F.when(touches, F.struct(state["done"].alias("done"), grown.alias("open"))).otherwise(
-            F.struct(F.concat(state["done"], F.array(state["open"])).alias("done"), run.alias("open"))
-        )
-
-    start = F.struct(F.slice(runs, 1, 0).alias("done"), runs[0].alias("open"))
-    return F.aggregate(runs, start, add, lambda state: F.concat(state["done"], F.array(state["open"])))
-
-
-def _to_line_ends(words: Column, runs: Column) -> Column:
-    """The runs without ends that reach under ``FEW`` words into a line: a few equal words are chance."""
-
-    def steps(near: Column) -> Column:
-        return F.greatest(F.array_position(F.transform(near, lambda word: F.contains(word, F.lit("\n"))), True) - 1, F.lit(0)).cast("int")
-
-    def moved(run: Column) -> Column:
-        head = steps(F.slice(words, F.greatest(run["start"], F.lit(1)), FEW))
-        tail = steps(F.reverse(F.slice(words, F.greatest(run["end"] - FEW + 1, F.lit(1)), F.least(run["end"], F.lit(FEW)))))
-        start = F.when(run["start"] == 0, 0).otherwise(run["start"] + head)
-        end = F.when(run["end"] == F.size(words), run["end"]).otherwise(run["end"] - tail)
-        return F.struct(start.alias("start"), end.alias("end"))
-
-    return F.filter(F.transform(runs, moved), lambda run: run["start"] < run["end"])
-
-
-def _without(text: Column, runs: Column) -> Column:
-    """The text without the given runs of words, and their number; a line ends where one was taken out."""
-
-    def between(words: Column, runs: Column) -> Column:
-        def part(k: Column) -> Column:
-            start = F.when(k == 0, 0).otherwise(F.get(runs, k - 1)["end"])
-            end = F.coalesce(F.get(runs, k)["start"], F.size(words))
-            kept = F.array_join(F.slice(words, start + 1, end - start), "")
-            return F.when(k == F.size(runs), kept).otherwise(F.regexp_replace(kept, r"[\x20\x09-\x0D]+\z", ""))
-
-        parts = F.filter(F.transform(F.sequence(F.lit(0), F.size(runs)), part), lambda kept: kept != "")
-        return F.struct(F.array_join(parts, "\n").alias("text"), F.size(runs).alias("n_removed"))
-
-    # Each word with the white space behind it, the first one also with that before it.
-    words = F.regexp_extract_all(text, F.lit(rf"((?:\A[\x20\x09-\x0D]+)?{WORD}[\x20\x09-\x0D]*)"))
-    return _with(words, lambda w: _with(_to_line_ends(w, runs), lambda r: between(w, r)))
-
-
 def remove_repeated_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's text without repeated passages."""
     return remove_repeats(documents(spark, source_dir)).select("doc_id", "text", "n_removed")

@@ -6,6 +6,7 @@ import os
 from base64 import b64decode
 from functools import lru_cache
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tiktoken import Encoding
@@ -45,6 +46,13 @@ def lower_ascii(text: Column) -> Column:
     return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
 
 
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Spread every bit of unsigned 64-bit numbers over all bits."""
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return x ^ (x >> np.uint64(32))
+
+
 def read_vocabulary(name: str, folder: str | None = None) -> str:
     """A vocabulary file's content, read where the job starts and sent along with its tasks.
 

@@ -116,6 +116,6 @@ def test_no_run_of_over_50_words_stays_twice(spark):
     assert long_runs_again(got.values()) == 0
 
 
-def test_line_chunks_give_the_text_again(docs, texts):
-    got = docs.select("doc_id", lines.line_chunks(F.col("text")).alias("c")).collect()
-    assert {r.doc_id: "\n".join(c.content for c in r.c) for r in got} == texts
+def test_line_chunks_give_the_text_again(texts):
+    for text in texts.values():
+        assert "\n".join(content for content, *_ in lines.line_chunks(text)) == text
