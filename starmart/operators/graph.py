@@ -69,6 +69,92 @@ def _pass_smaller(edges: DataFrame) -> DataFrame:
     return moved.union(least).distinct()
 
 
+# Steps without a gain after which nodes stay: each community gave and took nodes twice.
+IDLE_STEPS = 4
+
+
+def modularity_communities(links: DataFrame, smallest_gain: float = 1e-6) -> DataFrame:
+    """Communities of a weighted undirected graph with much weight inside and little between them.
+
+    ``links`` holds each link once: ``a``, ``b`` and ``weight``. Every node
+    starts alone. Nodes move to the neighbouring community that raises the
+    modularity most. Each time, half of the communities only give nodes and the
+    others only take them, so that neighbours do not swap places. Once that
+    gains less than ``smallest_gain``, each community becomes a node, and it
+    goes on with the smaller graph, until nothing moves. Then single nodes may
+    move again, and all is repeated for as long as that gains something.
+    Returns (node, community), the community being its smallest node.
+    """
+    both = links.select("a", "b", "weight").union(links.select("b", "a", "weight"))
+    edges = saved(both.groupBy("a", "b").agg(F.sum("weight").cast("double").alias("weight")), "edges")
+    members = edges.select(F.col("a").alias("node"), F.col("a").alias("community")).distinct()
+    total = edges.agg(F.sum("weight")).first()[0]
+    if not total:
+        return members
+    reached = -1.0
+    while True:
+        members, now = _settled(edges, members, total, smallest_gain)
+        if now <= reached + smallest_gain:
+            break
+        members, reached = _merged(edges, members, total, smallest_gain)
+    smallest = members.groupBy("community").agg(F.min("node").alias("_smallest"))
+    return members.join(smallest, "community").select("node", F.col("_smallest").alias("community"))
+
+
+def _merged(edges: DataFrame, members: DataFrame, total: float, smallest_gain: float) -> tuple[DataFrame, float]:
+    """Join whole communities for as long as that raises the modularity."""
+    while True:
+        a, b = (members.select(F.col("node").alias(end), F.col("community").alias(f"_{end}")) for end in ("a", "b"))
+        # An edge from a community to itself holds the weight inside it.
+        between = edges.join(a, "a").join(b, "b").groupBy(F.col("_a").alias("a"), F.col("_b").alias("b")).agg(F.sum("weight").alias("weight"))
+        between = saved(between, "edges")
+        alone = between.select(F.col("a").alias("node"), F.col("a").alias("community")).distinct()
+        moved, reached = _settled(between, alone, total, smallest_gain)
+        if moved.where("node <> community").isEmpty():
+            return members, reached
+        to = moved.select(F.col("node").alias("community"), F.col("community").alias("_to"))
+        members = saved(members.join(to, "community").select("node", F.col("_to").alias("community")), "members")
+
+
+def _settled(edges: DataFrame, members: DataFrame, total: float, smallest_gain: float) -> tuple[DataFrame, float]:
+    """Communities (node, community) after moving single nodes from where they are, and their modularity."""
+    degrees = edges.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree"))
+    nodes = saved(degrees.join(members, "node"), "nodes")
+    best, reached, idle = nodes, _modularity(edges, nodes, total), 0
+    for step in count():
+        nodes = saved(_moved(edges, nodes, total, step), "nodes")
+        now = _modularity(edges, nodes, total)
+        idle = 0 if now > reached + smallest_gain else idle + 1
+        if now > reached:
+            best, reached = nodes, now
+        if idle == IDLE_STEPS:
+            return best.select("node", "community"), reached
+
+
+def _moved(edges: DataFrame, nodes: DataFrame, total: float, step: int) -> DataFrame:
+    """The nodes of half of the communities, each where it adds most to the modularity: there or in the other half."""
+    near = nodes.select(F.col("node").alias("b"), "community")
+    own = nodes.select("node", "community", F.lit(0.0).alias("weight"))
+    to = edges.where("a <> b").join(near, "b").select(F.col("a").alias("node"), "community", "weight").union(own)
+    to = to.groupBy("node", "community").agg(F.sum("weight").alias("weight"))
+    sizes = nodes.groupBy("community").agg(F.sum("degree").alias("_size"))
+    to = to.join(sizes, "community").join(nodes.select("node", "degree", F.col("community").alias("_own")), "node")
+    stays = F.col("community") == F.col("_own")
+    others = F.col("_size") - F.when(stays, F.col("degree")).otherwise(0.0)
+    takes = F.pmod(F.xxhash64("community", F.lit(step // 2)), F.lit(2)) == step % 2
+    gives = F.pmod(F.xxhash64("_own", F.lit(step // 2)), F.lit(2)) != step % 2
+    gain = F.round((F.col("weight") - F.col("degree") * others / total) / total, 12)
+    open_to = to.where(stays | (takes & gives))
+    return open_to.groupBy("node", "degree").agg(F.max_by("community", F.struct(gain, stays, "community")).alias("community"))
+
+
+def _modularity(edges: DataFrame, nodes: DataFrame, total: float) -> float:
+    a, b = (nodes.select(F.col("node").alias(end), F.col("community").alias(f"_{end}")) for end in ("a", "b"))
+    inside = edges.join(a, "a").join(b, "b").where("_a = _b").agg(F.sum("weight")).first()[0] or 0.0
+    sizes = nodes.groupBy("community").agg(F.sum("degree").alias("size"))
+    return inside / total - sizes.agg(F.sum((F.col("size") / total) ** 2)).first()[0]
+
+
 def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
