@@ -1,20 +1,16 @@
 """Which tokens of two vocabularies stand for the same text, and how often.
 
-Both tokenizers keep words apart, so a text is aligned word by word, and a word
-that comes again is looked up. Within a word, the spans that the tokenizers
-report are the coarse cuts. They count characters or leave bytes out, so where
-a character is made of several tokens, the tokens' own bytes give the ends.
+The bytes of the tokens say where each of them ends. That also tells apart the
+tokens that make up one character, whose spans in the text are the same. Where
+tokens of both end at one byte, the text is cut into groups.
 """
 
 from __future__ import annotations
 
 import os
-import re
-from collections import Counter
 from functools import lru_cache
-from itertools import accumulate
-from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,25 +23,12 @@ from starmart.session import saved
 BYTE_LEVEL = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
 
-# One space between two other characters: no token of either vocabulary reaches across its front.
-_BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
-# Words looked up instead of aligned anew, and the length up to which they are kept.
-KEPT_WORDS = 1 << 17
-KEPT_LENGTH = 64
-
 # Pairs of tokens whose counts are sent to every task; all others are joined by a shuffle.
 FREQUENT_PAIRS = 1_000_000
 
 ALIGNMENT = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<long>"
 
 
-class Word(NamedTuple):
-    n_a: int
-    n_b: int
-    groups: tuple[str, ...]
-    pairs: tuple[int, ...]
-
-
 def _byte_of_character() -> dict[str, int]:
     """Byte-level vocabularies write visible bytes as they are and shift all others behind the first 256 characters."""
     visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -57,6 +40,7 @@ class Aligner:
     """Aligns a byte-level vocabulary (A) with one of pieces and single bytes (B)."""
 
     def __init__(self, byte_level: str, pieces: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.a = Tokenizer.from_str(byte_level)
         self.a.encode_special_tokens = True  # their names in a text are ordinary text
         self.b = SentencePieceProcessor(model_proto=pieces)
@@ -64,75 +48,39 @@ class Aligner:
         byte_of = _byte_of_character()
         names = (self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size()))
         self.a_bytes = [bytes(byte_of.get(c, 0) for c in name) for name in names]
-        self.is_byte = [self.b.is_byte(i) for i in range(self.b_size)]
-        piece = lambda i: bytes([int(self.b.id_to_piece(i)[1:-1], 16)]) if self.is_byte[i] else self.b.id_to_piece(i).replace("▁", " ").encode()
+        piece = lambda i: bytes([int(self.b.id_to_piece(i)[1:-1], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode()
         self.b_bytes = [piece(i) for i in range(self.b_size)]
-        self.known = lru_cache(maxsize=KEPT_WORDS)(self.align)
-
-    def align(self, word: str) -> Word | None:
-        """Groups and links of a word with the space before it; None if either vocabulary changes its bytes."""
-        spaced = " " + word
-        encoded = self.a.encode(spaced, add_special_tokens=False)
-        found = self.b.encode(word, return_type="proto").pieces
-        a, b = encoded.ids, [piece.id for piece in found]
-        data = spaced.encode()
-        if b"".join(self.a_bytes[i] for i in a) != data or b"".join(self.b_bytes[i] for i in b) != data:
-            return None
-        a_ends = self._ends_a(a, encoded.offsets, spaced)
-        b_ends = self._ends_b(b, [1 + piece.end for piece in found])
-        return Word(len(a), len(b), *self._groups(a, b, a_ends, b_ends))
-
-    def _ends_a(self, ids: list[int], spans: list[tuple[int, int]], text: str) -> list[int]:
-        """Byte ends of A's tokens, from spans in characters; tokens that share a character are told apart by their bytes."""
-        byte_at = range(len(text) + 1) if text.isascii() else [0, *accumulate(len(c.encode()) for c in text)]
-        ends, at = [], 0
-        for i, (_, end) in enumerate(spans):
-            whole = i + 1 == len(spans) or spans[i + 1][0] >= end
-            at = byte_at[end] if whole else at + len(self.a_bytes[ids[i]])
-            ends.append(at)
-        return ends
-
-    def _ends_b(self, ids: list[int], spans: list[int]) -> list[int]:
-        """Byte ends of B's tokens; the spans leave out single bytes until the last one of a character."""
-        ends, at = [], 0
-        for i, end in zip(ids, spans, strict=True):
-            at = at + 1 if self.is_byte[i] else end
-            ends.append(at)
-        return ends
-
-    def _groups(self, a: list[int], b: list[int], a_ends: list[int], b_ends: list[int]) -> tuple[tuple[str, ...], tuple[int, ...]]:
-        groups, pairs = [], []
-        i = j = first_i = first_j = 0
-        while i < len(a):
-            pairs.append(a[i] * self.b_size + b[j])
-            a_end, b_end = a_ends[i], b_ends[j]
-            i += a_end <= b_end
-            j += b_end <= a_end
-            if a_end == b_end:
-                groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-                first_i, first_j = i, j
-        return tuple(groups), tuple(pairs)
+        self.a_sizes, self.b_sizes = (np.array([len(token) for token in tokens]) for tokens in (self.a_bytes, self.b_bytes))
+        self.names = [str(i) for i in range(max(len(self.a_bytes), self.b_size))]
 
     def text(self, text: str | None) -> tuple:
         """One row of ``ALIGNMENT``; a text that can't be aligned has no tokens."""
         nothing = (0, 0, 0, 0, "", [], [])
         if not text:
             return nothing
-        words = _BETWEEN_WORDS.split(text)
-        times = Counter(words)
-        aligned = {word: self.known(word) if len(word) <= KEPT_LENGTH else self.align(word) for word in times}
-        if None in aligned.values():
+        a_ids, b_ids = self.a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids, self.b.encode(text)
+        data = b" " + text.encode()
+        if b"".join([self.a_bytes[i] for i in a_ids]) != data or b"".join([self.b_bytes[i] for i in b_ids]) != data:
             return nothing
-        pairs: Counter[int] = Counter()
-        n_a = n_b = 0
-        for word, n in times.items():
-            found = aligned[word]
-            n_a += n * found.n_a
-            n_b += n * found.n_b
-            for pair in found.pairs:
-                pairs[pair] += n
-        groups = [group for word in words for group in aligned[word].groups]
-        return n_a, n_b, len(groups), pairs.total(), ";".join(groups), list(pairs), list(pairs.values())
+        a, b = np.array(a_ids), np.array(b_ids)
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        # Between two neighbouring ends of either, one token of A and one of B share bytes.
+        ends = np.union1d(a_ends, b_ends)
+        links = a[np.searchsorted(a_ends, ends)] * self.b_size + b[np.searchsorted(b_ends, ends)]
+        pairs, times = np.unique(links, return_counts=True)
+        common = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        groups = self._groups(a, b, np.searchsorted(common, a_ends), np.searchsorted(common, b_ends))
+        return len(a), len(b), len(common), len(links), groups, pairs, times
+
+    def _groups(self, a: np.ndarray, b: np.ndarray, group_of_a: np.ndarray, group_of_b: np.ndarray) -> str:
+        place = np.r_[2 * group_of_a, 2 * group_of_b + 1]
+        order = np.argsort(place, kind="stable")
+        place = place[order]
+        marks = np.where(place[1:] == place[:-1], 0, 1 + (place[:-1] & 1))
+        parts = [""] * (2 * len(order) - 1)
+        parts[::2] = [self.names[i] for i in np.r_[a, b][order].tolist()]
+        parts[1::2] = [",|;"[i] for i in marks.tolist()]
+        return "".join(parts)
 
 
 @lru_cache(maxsize=1)

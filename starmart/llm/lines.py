@@ -35,10 +35,13 @@ ANCHOR = 16
 # A passage that reaches less far into a line leaves that line whole.
 FEW = 8
 
+# Factors that make a run's hash depend on the order of its words.
+_ODD = {step: np.uint64(0x9E3779B97F4A7C15 + 2 * step) for step in (1, 2, 4, 8)}
+
 _WORD_AND_SPACE = re.compile(rf"(?:\A[\x20\x09-\x0D]+)?{WORD}[\x20\x09-\x0D]*")
 _SPACE_BEHIND = re.compile(r"[\x20\x09-\x0D]+\Z")
 
-ANCHORS = "anchors array<struct<key:long,start:int,end:int,chunk:boolean>>, repeats boolean"
+ANCHORS = "keys array<long>, starts array<int>, ends array<int>, chunks int, repeats boolean"
 
 
 def line_chunks(text: str, lines: int = LINES, long_line: int = LONG_LINE) -> list[tuple[str, int, bool]]:
@@ -50,7 +53,7 @@ def line_chunks(text: str, lines: int = LINES, long_line: int = LONG_LINE) -> li
     rows = text.split("\n")
     words = [len(row.encode().split()) for row in rows]
     hashes = [xxh64_intdigest(row.encode()) for row in rows]
-    cut = lambda i: mixed(np.array([hashes[i - 1] ^ hashes[i] >> 1], "u8"))[0] % lines == 0 or max(words[i - 1], words[i]) >= long_line
+    cut = lambda i: (hashes[i - 1] ^ hashes[i] >> 1) % lines == 0 or max(words[i - 1], words[i]) >= long_line
     starts = [0, *[i for i in range(1, len(rows)) if cut(i)]]
     chunks = []
     for start, end in zip(starts, [*starts[1:], len(rows)], strict=True):
@@ -59,23 +62,32 @@ def line_chunks(text: str, lines: int = LINES, long_line: int = LONG_LINE) -> li
     return chunks
 
 
-def _runs(words: list[bytes], size: int) -> np.ndarray:
-    """For each word, a hash of the ``size`` words from there on, as far as there are so many."""
+def _anchor_runs(words: list[bytes]) -> np.ndarray:
+    """For each word, a hash of the ``ANCHOR`` words from there on, as far as there are so many."""
     runs = np.array([xxh64_intdigest(word) for word in words], "u8")
-    length = 1
-    while length < size:
-        step = min(length, size - length)
-        runs = mixed(mixed(runs[:-step]) + runs[step:]) if len(runs) > step else runs[:0]
-        length += step
-    return runs
+    step = 1
+    while step < ANCHOR:
+        runs = runs[:-step] * _ODD[step] + runs[step:]
+        step *= 2
+    return mixed(runs)
+
+
+def _windows(runs: np.ndarray) -> np.ndarray:
+    """For each word, a hash of the ``WINDOW`` words from there on: anchors that cover them."""
+    last = WINDOW - ANCHOR
+    hashes = runs[last:].copy()
+    for at in range(0, last, ANCHOR):
+        hashes = hashes * _ODD[1] + runs[at : at + len(hashes)]
+    return hashes
 
 
 def _said_before(words: list[bytes], windows: np.ndarray) -> np.ndarray:
     """Marks the words of a text that repeat a window of the same text; what overlaps its first copy stays."""
     gone = np.zeros(len(words), bool)
-    _, first, which = np.unique(windows, return_index=True, return_inverse=True)
-    if len(first) == len(windows):
+    in_order = np.sort(windows)
+    if (in_order[1:] != in_order[:-1]).all():
         return gone
+    _, first, which = np.unique(windows, return_index=True, return_inverse=True)
     before = first[which]
     again = np.flatnonzero(before < np.arange(len(windows)))
     change = np.zeros(len(words) + 1, int)
@@ -84,25 +96,46 @@ def _said_before(words: list[bytes], windows: np.ndarray) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def anchors(text: str | None, lines: int = LINES, long_line: int = LONG_LINE) -> tuple[list[tuple], bool]:
-    """Chunks and anchors of a text, placed by its words, and whether it repeats itself.
+def _chosen(runs: np.ndarray) -> np.ndarray:
+    """The places of runs that have the smallest hash in a window."""
+    width = WINDOW - ANCHOR + 1
+    smallest = _over(np.minimum, runs, width)
+    around = np.r_[np.zeros(width - 1, "u8"), smallest, np.zeros(width - 1, "u8")]
+    return np.flatnonzero(_over(np.maximum, around, width) == runs)
+
+
+def _over(choose: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest or largest of every ``width`` neighbouring values."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = choose(values[:-step], values[step:])
+        covered += step
+    return values
+
+
+def anchors(text: str | None, lines: int = LINES, long_line: int = LONG_LINE) -> tuple[list[int], list[int], list[int], int, bool]:
+    """Keys, starts and ends of a text's passages of lines, then of its anchors, placed by its words.
 
-    What a text says again in itself has no anchors.
+    Also the number of passages of lines, and whether the text repeats itself.
+    What it says again in itself has no anchors.
     """
-    found, at = [], 0
+    keys, starts, ends, at = [], [], [], 0
     for content, words, passage in line_chunks(text or "", lines, long_line):
         if passage:
-            found.append((xxh64_intdigest(content.encode()) - (1 << 63), at, at + words, True))
+            keys.append(xxh64_intdigest(content.encode()) - (1 << 63))
+            starts.append(at)
+            ends.append(at + words)
         at += words
+    chunks = len(keys)
     words = (text or "").encode().split()
     if len(words) < WINDOW:
-        return found, False
-    gone = _said_before(words, _runs(words, WINDOW))
-    runs = _runs(words, ANCHOR)
-    near = np.lib.stride_tricks.sliding_window_view(runs, WINDOW - ANCHOR + 1)
-    chosen = np.unique(near.argmin(axis=1) + np.arange(len(near)))
+        return keys, starts, ends, chunks, False
+    runs = _anchor_runs(words)
+    gone = _said_before(words, _windows(runs))
+    chosen = _chosen(runs)
     chosen = chosen[~gone[chosen]]
-    return found + [(key, at, at + ANCHOR, False) for key, at in zip(runs[chosen].view("i8").tolist(), chosen.tolist(), strict=True)], bool(gone.any())
+    return keys + runs[chosen].view("i8").tolist(), starts + chosen.tolist(), ends + (chosen + ANCHOR).tolist(), chunks, bool(gone.any())
 
 
 def _parts(mask: np.ndarray) -> list[tuple[int, int]]:
@@ -120,7 +153,7 @@ def _repeated(words: list[bytes], copies: list[dict]) -> np.ndarray:
     gone = np.zeros(len(words), bool)
     for copy in copies:
         if copy["passage"] is None:
-            gone |= _said_before(words, _runs(words, WINDOW))
+            gone |= _said_before(words, _windows(_anchor_runs(words)))
             continue
         theirs, start = copy["passage"].encode().split(), copy["start"]
         ours = words[max(start, 0) : start + len(theirs)]
@@ -159,9 +192,7 @@ def without(text: str, copies: list[dict]) -> tuple[str, int]:
 
 def _anchors(text: Column, lines: int, long_line: int) -> Column:
     def of(texts: pd.Series) -> pd.DataFrame:
-        rows = [anchors(text, lines, long_line) for text in texts]
-        keys = ("key", "start", "end", "chunk")
-        return pd.DataFrame({"anchors": [[dict(zip(keys, row, strict=True)) for row in found] for found, _ in rows], "repeats": [r for _, r in rows]})
+        return pd.DataFrame([anchors(text, lines, long_line) for text in texts], columns=["keys", "starts", "ends", "chunks", "repeats"])
 
     return F.pandas_udf(of, ANCHORS)(text)
 
@@ -201,7 +232,10 @@ def remove_repeats(docs: DataFrame, lines: int = LINES, long_line: int = LONG_LI
     """
     own = ["_id", "_text"]
     keyed = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text"), _anchors(F.col("text"), lines, long_line).alias("a"))
-    found = saved(keyed.select(*own, "a.repeats", F.explode("a.anchors").alias("a")).select(*own, "repeats", "a.*"), "anchors")
+    placed = F.posexplode(F.arrays_zip("a.keys", "a.starts", "a.ends")).alias("i", "a")
+    found = keyed.select(*own, "a.repeats", "a.chunks", placed)
+    columns = [F.col("a.keys").alias("key"), F.col("a.starts").alias("start"), F.col("a.ends").alias("end")]
+    found = saved(found.select(*own, "repeats", *columns, (F.col("i") < F.col("chunks")).alias("chunk")), "anchors")
     place = F.struct("_id", "_text", "start")
     firsts = found.groupBy("key").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("first")).where("copies > 1")
     later = found.join(firsts.select("key", "first").hint("shuffle_hash"), "key").where(~place.eqNullSafe(F.col("first")))
