@@ -9,6 +9,7 @@ entropy of the tokens. Each script has bands that these figures must lie in.
 from __future__ import annotations
 
 from collections import Counter
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tiktoken import Encoding
 
-from starmart.llm.words import documents, encoding, read_vocabulary
+from starmart.llm.words import documents, encoding, read_vocabulary, token_ids
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SYMBOLS = "#*$%&|<>"
@@ -88,6 +89,7 @@ def script_of(text: str) -> str:
     return list(BANDS)[counts.index(max(counts))]
 
 
+@lru_cache(maxsize=2)
 def partial_tokens(vocabulary: Encoding) -> np.ndarray:
     """For each id, whether its bytes are not whole characters."""
 
@@ -107,7 +109,7 @@ def measure(text: str | None, vocabulary: Encoding, partial: np.ndarray) -> tupl
     if not words:
         return 0, 0, sum(map(text.count, SYMBOLS)), 0, 0, "latin", 0.0, 0.0, 0.0
     lines = [line for line in text.split("\n") if line.encode().split()]
-    tokens = np.array(vocabulary.encode_ordinary(text))
+    tokens = np.array(token_ids(text, vocabulary))
     shares = np.array(list(Counter(tokens.tolist()).values())) / len(tokens)
     return (
         len(words),

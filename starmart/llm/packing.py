@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.words import documents, encoding, read_vocabulary
+from starmart.llm.words import documents, encoding, read_vocabulary, token_ids
 from starmart.session import saved
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -85,7 +85,7 @@ def _pack_texts(batches: Iterator[pd.DataFrame], ranks: str, window: int, most:
     packer = Packer(TaskContext.get().partitionId() << 32, window, most)
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"], strict=True):
-            ids = array("I", vocabulary.encode(text or "", allowed_special="all"))
+            ids = array("I", token_ids(text or "", vocabulary, special=True))
             ids.append(END)
             packer.add(None if pd.isna(doc_id) else doc_id, 0, len(ids), ids.tobytes())
             if len(packer.rows) >= 5_000:

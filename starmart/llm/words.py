@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from base64 import b64decode
 from functools import lru_cache
 
@@ -63,6 +64,26 @@ def read_vocabulary(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+# White space that the split rule takes in one go. Beyond this length that exhausts the tokenizer's regular expressions.
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
+
+def token_ids(text: str, vocabulary: Encoding, special: bool = False) -> list[int]:
+    """The text's token ids; with ``special``, the name of a special token in the text is that token.
+
+    Of white space before a word, all but the last character is one piece to
+    be merged, so long white space is cut out there and merged by itself.
+    """
+    encode = (lambda part: vocabulary.encode(part, allowed_special="all")) if special else vocabulary.encode_ordinary
+    ids, at = [], 0
+    for space in _LONG_SPACE.finditer(text):
+        end = space.end() if space.end() == len(text) else space.end() - 1
+        ids += encode(text[at : space.start()])
+        ids += vocabulary._encode_single_piece(text[space.start() : end])
+        at = end
+    return ids + encode(text[at:])
+
+
 @lru_cache(maxsize=2)
 def encoding(ranks: str) -> Encoding:
     """A byte-level vocabulary, built once per process and kept from task to task.

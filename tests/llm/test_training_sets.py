@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from starmart.llm import mixing, packing
-from starmart.llm.words import read_vocabulary
+from starmart.llm.words import encoding, read_vocabulary, token_ids
 
 
 def test_targets():
@@ -71,3 +71,10 @@ def test_pipeline_stages(spark, data_root):
         assert kept.columns == docs.columns and 0 < kept.count()
     assert corpus_pipeline.run(spark, folder).where("sequence_id IS NULL").count() == 0
     assert all(stage(spark, docs.limit(0), folder).count() == 0 for _, stage in corpus_pipeline.STAGES)
+
+
+def test_long_white_space_has_the_tokenizers_ids():
+    vocabulary = encoding(read_vocabulary(packing.VOCABULARY))
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for text in (" " * 2_000_000 + "x y", "a" + "\n" * 15_000 + "\x1c b", "a b" + " \n" * 10_000, "\t" * 30_000 + " end"):
+        assert token_ids(text, vocabulary) == reference.encode(text, add_special_tokens=False).ids
