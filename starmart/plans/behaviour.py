@@ -363,21 +363,24 @@ def merge_users_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
 def load_users_latest(wh: Warehouse, log: DataFrame) -> DataFrame:
     """Merge a batch of log records into the users_latest table and return it.
 
-    The table users_latest_seen keeps the keys of the plays counted so far,
-    so that a record delivered again, in this batch or another, counts once.
+    The table users_latest_seen keeps the keys of the plays seen so far, so
+    that a record delivered again, in this batch or another, counts once. It is
+    written first and the plays are counted from it: a batch repeated after a
+    stop between the two writes changes nothing that is right already.
     Batches give the same table in any order.
     """
     plays = _listeners(log).where(F.col("page") == "NextSong")
     plays = plays.select("*", *record_key(plays))
     seen, current = wh.read_if_exists("users_latest_seen"), wh.read_if_exists("users_latest")
     keys = ["_rk1", "_rk2"]
-    new = plays if seen is None else plays.join(seen, keys, "left_anti")
-    rows = upsert_users_latest(new.drop(*keys))
-    merged = saved(rows if current is None else merge_users_latest(current, rows), "users-latest")
-    new_keys = new.select(*keys).distinct()
-    all_keys = saved(new_keys if seen is None else seen.union(new_keys), "users-latest-seen")
-    wh.write(merged, "users_latest")
+    incoming = plays.select(F.col("userId").cast("int").alias("user_id"), *keys)
+    all_keys = saved((incoming if seen is None else seen.union(incoming)).distinct(), "users-latest-seen")
+    rows = upsert_users_latest(plays.drop(*keys))
+    merged = rows if current is None else merge_users_latest(current, rows)
+    counts = all_keys.groupBy("user_id").agg(F.count(F.lit(1)).alias("plays"))
+    merged = saved(merged.drop("plays").join(counts, "user_id").select(*rows.columns), "users-latest")
     wh.write(all_keys, "users_latest_seen")
+    wh.write(merged, "users_latest")
     return wh.read("users_latest").drop("newest")
 
 

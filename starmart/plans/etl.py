@@ -224,8 +224,7 @@ def merge_day(
     Listener state is one small table per day: every name version of a
     listener with the level and time of their newest play, merged from the
     previous day's state. Writing it is the day's last step, so a day counts
-    as finished exactly when its state exists; the users table is then
-    pointed at it.
+    as finished exactly when its state exists.
     """
     from starmart.functions.time import from_epoch_ms
     from starmart.operators.identity import with_identity
@@ -251,7 +250,8 @@ def merge_day(
         cond = [rows[c].eqNullSafe(existing[c]) for c in FACT_COLUMNS]
         new_rows = rows.join(existing, cond, "left_anti")
         wh.insert(with_identity(new_rows, "songplay_id", FACT_COLUMNS, buckets, start), "songplays", overwrite=False)
-        added = wh.read("songplays").where(F.col("songplay_id").between(start, base + DAY_ID_SPAN - 1))
+        # All facts of the day, those of a run that stopped before it wrote their times too.
+        added = wh.read("songplays").where(F.col("songplay_id").between(base, base + DAY_ID_SPAN - 1))
         new_times = build_time(added).join(
             wh.read("time").where(in_range).select("start_time"), "start_time", "left_anti"
         )
@@ -293,14 +293,6 @@ def _finished_days(wh: Warehouse) -> list[dt.date]:
     return sorted(out)
 
 
-def _point_users_at(wh: Warehouse, day: dt.date | None) -> None:
-    """Make the users table read the given day's listener state (metadata only)."""
-    if day is None:
-        return
-    wh.spark.sql(f"ALTER TABLE {wh.qualified('users')} SET LOCATION '{_state_path(wh, day)}'")
-    wh.spark.catalog.refreshTable(f"{wh.dwh}.users")
-
-
 def incremental_daily_load(
     wh: Warehouse, play_log: DataFrame, song_catalog: DataFrame, buckets: int | None = None
 ) -> DataFrame:
@@ -312,8 +304,8 @@ def incremental_daily_load(
     finished days and resumes from the last finished day's state. If a day
     arrives after a later one was finished, the later ones are merged again
     on top of it; rows they stored already are not added twice. The users
-    table follows the newest state by pointing its location at it, so no day
-    rewrites the whole table. Returns row counts of the five star tables.
+    table is written once at the end, from the newest state, and keeps files of
+    its own. Returns row counts of the five star tables.
     """
     spark = wh.spark
     buckets = buckets or default_parallelism(spark)
@@ -357,7 +349,8 @@ def incremental_daily_load(
                 play_bounds=ranges.get(day, ()),
             )
         previous = day
-    _point_users_at(wh, previous)
+    if previous is not None:
+        wh.insert(spark.read.parquet(_state_path(wh, previous)), "users")
     return table_counts(wh, ["songplays", "users", "songs", "artists", "time"])
 
 

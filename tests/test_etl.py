@@ -207,3 +207,51 @@ def test_level_history_merges_batches(spark, sf0001, scratch_dir):
     behaviour.merge_level_history(wh, log.where(F.col("ts") > cut))
     merged = behaviour.merge_level_history(wh, log)
     assert_same_rows(rows_of_spark(merged), rows_of_spark(behaviour.user_level_history(log)))
+
+
+def test_daily_merge_survives_a_stop_at_any_write(spark, scratch_dir, monkeypatch):
+    log, cat = spark.createDataFrame(_daily_events(), edge_rows.PLAY_LOG_SCHEMA), edge_rows.song_catalog(spark)
+    events, songs = stage_events(log), stage_songs(cat)
+    fact = star.songplay_rows(events, songs)
+    want = {"songplays": fact, "time": star.build_time(fact), "users": star.build_users(events), "songs": star.build_songs(songs), "artists": star.build_artists(songs)}
+    want = {table: sorted(map(str, rows.collect())) for table, rows in want.items()}
+    insert, stop_at = Warehouse.insert, 4  # the writes before are songs, artists and the two empty tables
+    while True:
+        wh = _wh(spark, scratch_dir, f"stop{stop_at}")
+        calls = []
+
+        def stopping(self, *args, **kwargs):
+            calls.append(args)
+            if len(calls) > stop_at:
+                raise RuntimeError("stopped")
+            return insert(self, *args, **kwargs)
+
+        monkeypatch.setattr(Warehouse, "insert", stopping)
+        try:
+            etl.incremental_daily_load(wh, log, cat, buckets=2)
+            break
+        except RuntimeError:
+            monkeypatch.setattr(Warehouse, "insert", insert)
+        etl.incremental_daily_load(wh, log, cat, buckets=2)
+        got = {table: sorted(map(str, wh.read(table).drop("songplay_id").collect())) for table in want}
+        assert got == want, stop_at
+        stop_at += 1
+    assert stop_at > 8
+
+
+def test_users_latest_after_a_stop_between_its_writes(spark, scratch_dir, monkeypatch):
+    log = spark.createDataFrame(_daily_events(), edge_rows.PLAY_LOG_SCHEMA)
+    wh, write = _wh(spark, scratch_dir, "latest_stop"), Warehouse.write
+
+    def stopping(self, df, table, mode="overwrite"):
+        if table == "users_latest":
+            raise RuntimeError("stopped")
+        write(self, df, table, mode)
+
+    monkeypatch.setattr(Warehouse, "write", stopping)
+    with pytest.raises(RuntimeError):
+        behaviour.load_users_latest(wh, log)
+    monkeypatch.setattr(Warehouse, "write", write)
+    want = behaviour.upsert_users_latest(log).drop("newest")
+    for _ in range(2):
+        assert sorted(map(str, behaviour.load_users_latest(wh, log).collect())) == sorted(map(str, want.collect()))
