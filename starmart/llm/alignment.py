@@ -65,10 +65,11 @@ class Aligner:
         a, b = np.array(a_ids), np.array(b_ids)
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
         # Between two neighbouring ends of either, one token of A and one of B share bytes.
-        ends = np.union1d(a_ends, b_ends)
+        ends = np.sort(np.concatenate([a_ends, b_ends]))
+        again = np.concatenate([[False], ends[1:] == ends[:-1]])
+        common, ends = ends[again], ends[~again]
         links = a[np.searchsorted(a_ends, ends)] * self.b_size + b[np.searchsorted(b_ends, ends)]
         pairs, times = np.unique(links, return_counts=True)
-        common = np.intersect1d(a_ends, b_ends, assume_unique=True)
         groups = self._groups(a, b, np.searchsorted(common, a_ends), np.searchsorted(common, b_ends))
         return len(a), len(b), len(common), len(links), groups, pairs, times
 
