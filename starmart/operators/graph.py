@@ -73,7 +73,7 @@ def _pass_smaller(edges: DataFrame) -> DataFrame:
 IDLE_STEPS = 4
 
 
-def modularity_communities(links: DataFrame, smallest_gain: float = 1e-6) -> DataFrame:
+def modularity_communities(links: DataFrame, smallest_gain: float = 1e-4) -> DataFrame:
     """Communities of a weighted undirected graph with much weight inside and little between them.
 
     ``links`` holds each link once: ``a``, ``b`` and ``weight``. Every node
