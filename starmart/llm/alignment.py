@@ -8,12 +8,16 @@ tokens of both end at one byte, the text is cut into groups.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -25,6 +29,10 @@ PIECES = "piece_bpe_32k.model"
 
 # Pairs of tokens whose counts are sent to every task; all others are joined by a shuffle.
 FREQUENT_PAIRS = 1_000_000
+# Pairs that a task holds at a time while it counts them.
+HELD_PAIRS = 4_000_000
+# Rows whose links are added up at a time.
+ROWS = 500
 
 ALIGNMENT = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<long>"
 
@@ -114,6 +122,53 @@ def alignment(text: Column, byte_level: str, pieces: bytes) -> Column:
     return F.pandas_udf(align, ALIGNMENT)(text)
 
 
+def _rows_per_pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many rows hold each pair, counted over many rows at a time."""
+
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        pairs, rows = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(rows)], ["pairs", "rows"])
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch.column("pairs").flatten().to_numpy())
+        size += len(held[-1])
+        if size >= HELD_PAIRS:
+            yield counted(held)
+            held, size = [], 0
+    if held:
+        yield counted(held)
+
+
+def _sum_frequent(rows: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Replace ``pairs`` and ``times`` by the sums over frequent pairs and the links that are ``left`` to count."""
+    table = frequent.orderBy("pairs").toArrow()
+    known = rows.sparkSession.sparkContext.broadcast([table.column(name).to_numpy() for name in ("pairs", "rows", "best")])
+    others = [name for name in rows.columns if name not in ("pairs", "times")]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One more entry for pairs behind the last frequent one.
+        frequent, counts, best = (np.r_[values, -1] for values in known.value)
+        for batch in (batch.slice(start, ROWS) for batch in batches for start in range(0, batch.num_rows, ROWS)):
+            pairs, times = (batch.column(name).flatten().to_numpy() for name in ("pairs", "times"))
+            ends = np.cumsum(np.r_[0, pc.list_value_length(batch.column("pairs")).to_numpy(zero_copy_only=False)])
+            place = np.searchsorted(frequent[:-1], pairs)
+            found = frequent[place] == pairs
+            sums = []
+            for values in (best[place], counts[place]):
+                total = np.r_[0, np.cumsum(times * values * found)]
+                sums.append(pa.array(total[ends[1:]] - total[ends[:-1]]))
+            offsets = pa.array(np.r_[0, np.cumsum(~found)][ends], pa.int32())
+            left = [pa.ListArray.from_arrays(offsets, pa.array(values[~found])) for values in (pairs, times)]
+            yield pa.RecordBatch.from_arrays([batch.column(name) for name in others] + sums + left, names)
+
+    fields = [rows.schema[name] for name in others]
+    fields += [T.StructField(name, T.LongType()) for name in ("n_best", "count_sum")]
+    fields += [T.StructField(name, T.ArrayType(T.LongType())) for name in ("left_pairs", "left_times")]
+    names = [field.name for field in fields]
+    return rows.mapInArrow(add_up, T.StructType(fields))
+
+
 def count_links(aligned: DataFrame, b_size: int, frequent: int = FREQUENT_PAIRS) -> DataFrame:
     """Add to each row how common its links are over all rows.
 
@@ -127,20 +182,20 @@ def count_links(aligned: DataFrame, b_size: int, frequent: int = FREQUENT_PAIRS)
     spares most links a shuffle, those of very common tokens above all.
     """
     rows = saved(aligned.withColumn("_row", F.monotonically_increasing_id()), "alignments")
-    links = rows.select("_row", F.inline(F.arrays_zip("pairs", "times")))
-    counts = links.groupBy("pairs").agg(F.count(F.lit(1)).alias("rows"))
+    counts = rows.select("pairs").mapInArrow(_rows_per_pair, "pairs long, rows long").groupBy("pairs").agg(F.sum("rows").alias("rows"))
     counts = saved(counts.withColumn("a", F.floor(F.col("pairs") / b_size)), "pairs")
     total = counts.agg(F.sum("rows")).first()[0] or 0
     best = counts.groupBy("a").agg(F.max("rows").alias("most"))
     counts = counts.join(F.broadcast(best), "a").select("pairs", "rows", (F.col("rows") == F.col("most")).alias("best"))
     is_frequent = F.col("rows") * frequent >= total
-    known = links.join(F.broadcast(counts.where(is_frequent)), "pairs", "left")
-    rest = known.where("rows IS NULL").select("pairs", "_row", "times").join(counts.where(~is_frequent), "pairs")
-    found = known.where("rows IS NOT NULL").select("_row", "times", "rows", "best").unionByName(rest.select("_row", "times", "rows", "best"))
-    sums = found.groupBy("_row").agg(
-        F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"), F.sum(F.col("times") * F.col("rows")).alias("count_sum")
+    summed = saved(_sum_frequent(rows, counts.where(is_frequent)), "frequent-links")
+    left = summed.select("_row", F.inline(F.arrays_zip(F.col("left_pairs").alias("pairs"), F.col("left_times").alias("times"))))
+    rest = left.join(counts.where(~is_frequent), "pairs").groupBy(F.col("_row").alias("_of")).agg(
+        F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("_best"), F.sum(F.col("times") * F.col("rows")).alias("_sum")
     )
-    return rows.drop("pairs", "times").join(sums, "_row", "left").drop("_row").fillna(0, ["n_best", "count_sum"])
+    sums = {name: F.col(name) + F.coalesce(more, F.lit(0)) for name, more in (("n_best", "_best"), ("count_sum", "_sum"))}
+    joined = summed.join(rest, F.col("_row") == F.col("_of"), "left").withColumns(sums)
+    return joined.drop("_row", "_of", "_best", "_sum", "left_pairs", "left_times")
 
 
 def align_tokenizers_job(spark: SparkSession, source_dir: str) -> DataFrame:
