@@ -19,12 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
-from starmart.llm.words import documents, read_vocabulary
+from starmart.llm.words import documents, encoding, read_vocabulary, token_ids
 from starmart.session import saved
 
-BYTE_LEVEL = "byte_bpe_50k.json"
+BYTE_LEVEL = "byte_bpe_50k.tiktoken"
 PIECES = "piece_bpe_32k.model"
 
 # Pairs of tokens whose counts are sent to every task; all others are joined by a shuffle.
@@ -37,25 +36,14 @@ ROWS = 500
 ALIGNMENT = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<long>"
 
 
-def _byte_of_character() -> dict[str, int]:
-    """Byte-level vocabularies write visible bytes as they are and shift all others behind the first 256 characters."""
-    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    hidden = [byte for byte in range(256) if byte not in visible]
-    return {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
-
-
 class Aligner:
     """Aligns a byte-level vocabulary (A) with one of pieces and single bytes (B)."""
 
     def __init__(self, byte_level: str, pieces: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.a = Tokenizer.from_str(byte_level)
-        self.a.encode_special_tokens = True  # their names in a text are ordinary text
+        self.a = encoding(byte_level)
         self.b = SentencePieceProcessor(model_proto=pieces)
         self.b_size = self.b.get_piece_size()
-        byte_of = _byte_of_character()
-        names = (self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size()))
-        self.a_bytes = [bytes(byte_of.get(c, 0) for c in name) for name in names]
+        self.a_bytes = [self.a.decode_single_token_bytes(i) for i in range(self.a.n_vocab)]
         piece = lambda i: bytes([int(self.b.id_to_piece(i)[1:-1], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode()
         self.b_bytes = [piece(i) for i in range(self.b_size)]
         self.a_sizes, self.b_sizes = (np.array([len(token) for token in tokens]) for tokens in (self.a_bytes, self.b_bytes))
@@ -66,7 +54,7 @@ class Aligner:
         nothing = (0, 0, 0, 0, "", [], [])
         if not text:
             return nothing
-        a_ids, b_ids = self.a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids, self.b.encode(text)
+        a_ids, b_ids = token_ids(" " + text, self.a), self.b.encode(text)
         data = b" " + text.encode()
         if b"".join([self.a_bytes[i] for i in a_ids]) != data or b"".join([self.b_bytes[i] for i in b_ids]) != data:
             return nothing

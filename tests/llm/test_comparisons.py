@@ -113,7 +113,7 @@ def token_texts(texts):
 @pytest.mark.parametrize("frequent", [alignment.FREQUENT_PAIRS, 5])
 def test_aligned_tokens(spark, texts, frequent):
     rows = list(enumerate(token_texts(texts)))
-    a = Tokenizer.from_str(read_vocabulary(alignment.BYTE_LEVEL))
+    a = Tokenizer.from_str(read_vocabulary("byte_bpe_50k.json"))
     a.encode_special_tokens = True
     b = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], alignment.PIECES))
     want = {i: brute_alignment(text, a, b) for i, text in rows}
@@ -138,7 +138,7 @@ def test_alignment_job(spark, texts, tmp_path):
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     got = {r.doc_id: r for r in alignment.align_tokenizers_job(spark, str(tmp_path)).collect()}
     assert [got[i].groups_sha256 for i in (0, 2, 3)] == [""] * 3 and got[3].count_sum == 0
-    a = Tokenizer.from_str(read_vocabulary(alignment.BYTE_LEVEL))
+    a = Tokenizer.from_str(read_vocabulary("byte_bpe_50k.json"))
     b = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], alignment.PIECES))
     assert got[1].groups_sha256 == hashlib.sha256(brute_alignment("one two", a, b)[2].encode()).hexdigest()
 
