@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,17 +32,45 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/starmart-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+# Folders that the innermost ``temporary_tables`` block has to remove.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
+
+def saved(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write ``df`` once to the shared folder and return the written table.
 
     Cuts the lineage, so that steps that read the result several times do not
     compute it again, and a lost executor costs only a reread of the files.
+    A ``temporary_tables`` block around the call removes the table, unless
+    it is to be kept.
     """
     path = scratch_path(df.sparkSession, name)
+    made = _temporary.get()
+    if made is not None and not keep:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`saved` writes inside the block when it ends.
+
+    For work whose results are written or collected before the end, as a
+    DataFrame that still reads such a table fails afterwards. Tables written
+    by other threads or by an inner block are left to them.
+    """
+    made: list[str] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """The session's warehouse folder (``spark.sql.warehouse.dir``)."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")

@@ -4,7 +4,8 @@ import datetime as dt
 import os
 
 import edge_rows
-from starmart.plans import corrections, etl
+from starmart import session
+from starmart.plans import behaviour, corrections, etl, star
 from starmart.schemas import FACT_COLUMNS
 from starmart.sources import csv_export
 from starmart.sources.warehouse import Warehouse
@@ -43,6 +44,29 @@ def test_erased_listeners_were_never_there(spark, scratch_dir):
     assert all(r.rows_removed == 0 for r in corrections.erase_listeners(wh, gone).collect())
 
 
+def test_erased_listeners_leave_every_store(spark, scratch_dir):
+    log, songs = edge_rows.play_log(spark), edge_rows.song_catalog(spark)
+    log = log.withColumn("log_file", F.lit("log_data/2018-11-06-events-0000.json"))
+    wh = _wh(spark, scratch_dir, "stores")
+    etl.incremental_daily_load(wh, log, songs)
+    corrections.load_deliveries(wh, log, songs)
+    behaviour.load_users_latest(wh, log)
+    behaviour.merge_level_history(wh, log)
+    star.bucketed_user_plays(wh, wh.read("songplays"), wh.read("users"), 3)
+    stores = [t for t in [*corrections.LISTENER_STORES, *corrections.BUCKETED_STORES] if wh.read_if_exists(t) is not None]
+    held = lambda t, user: wh.read(t).where(F.col("user_id" if "user_id" in wh.read(t).columns else "userId").cast("string") == user).count()
+    assert len(stores) == 9 and all(held(t, "2") for t in stores)
+    others = {t: wh.read(t).count() - held(t, "2") for t in stores}
+    scratch = session.checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(scratch))
+    corrections.erase_listeners(wh, spark.createDataFrame([(2,), (None,)], "user_id int"))
+    assert {f for f in os.listdir(scratch) if f.startswith("starmart-")} <= before
+    assert not any(held(t, "2") for t in stores) and {t: wh.read(t).count() for t in stores} == others
+    corrections.reload_delivery(wh, dt.date(2018, 11, 7), log.limit(0))
+    etl.incremental_daily_load(wh, log.where("userId <> '2'"), songs)
+    assert not any(held(t, "2") for t in [*stores, "songplays", "users", "staging_events"])
+
+
 def test_reloaded_delivery_equals_a_clean_load(spark, scratch_dir):
     day = dt.date(2018, 11, 6)
     first = edge_rows.play_log(spark)
