@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import lines, mixing, packing, scoring, simhash, words
-from starmart.session import saved
+from starmart.session import saved, temporary_tables
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +50,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents under ``sf_dir``; returns the packed pieces."""
+    """Apply all stages to the documents under ``sf_dir``; returns the packed pieces.
+
+    What the stages write on the way is removed at the end.
+    """
     docs = words.documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), "stage")
+    with temporary_tables(spark):
+        for name, stage in STAGES:
+            docs = saved(stage(spark, docs, sf_dir), "stage", keep=name == STAGES[-1][0])
     return docs
