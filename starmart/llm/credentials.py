@@ -4,7 +4,9 @@ Assigned passwords and tokens, access keys and long hexadecimal strings that
 follow the rules are always reported. Further strings are judged by how
 likely their format is for a credential. The formats are learned as
 probabilistic automata: the known credentials form a prefix tree, and states
-whose continuations do not differ significantly are merged (ALERGIA).
+whose continuations do not differ significantly are merged (ALERGIA). Known
+credentials are also learned in capitals and in groups, as other systems
+write them.
 """
 
 from __future__ import annotations
@@ -149,10 +151,17 @@ def other_strings(text: str, spans: list[tuple[int, int, str]]) -> Iterator[re.M
             yield match
 
 
+def ways_to_write(secret: str) -> list[str]:
+    """A secret as it stands, in capitals, and in capitals grouped by hyphens."""
+    capitals = secret.upper()
+    return list(dict.fromkeys((secret, capitals, "-".join(capitals[i : i + 4] for i in range(0, len(capitals), 4)))))
+
+
 class Formats:
     """Automata of each kind of credential and of ordinary strings, with the score a credential must reach."""
 
     def __init__(self, known: dict[str, list[str]], ordinary: list[str]):
+        known = {kind: [way for string in strings for way in ways_to_write(string)] for kind, strings in known.items()}
         self.kinds = {kind: Automaton(strings) for kind, strings in known.items() if strings}
         self.ordinary = Automaton(ordinary)
         scores = sorted(self.judge(string)[0] for strings in known.values() for string in strings)
@@ -198,7 +207,8 @@ def find_credentials(docs: DataFrame, formats: Formats) -> DataFrame:
     ``rules`` (what follows the rules) and ``spans`` (that and the strings
     whose format is likely enough), both arrays of (kind, start, end) in
     order, with positions in characters, the end exclusive. A NULL text
-    counts as empty.
+    counts as empty, repeated rows are searched one by one, and an empty
+    table gives an empty one.
     """
     order = list(KINDS)
     place = lambda span: (span[0], order.index(span[2]))

@@ -3,7 +3,10 @@
 Text that a vocabulary was not made for, such as encoded data or broken
 characters, breaks into many short tokens. Three figures show it: characters
 per token, the share of tokens that are only part of a character, and the
-entropy of the tokens. Each script has bands that these figures must lie in.
+entropy of the tokens. Each script has fixed bands that these figures must lie
+in. Each language of the corpus has a narrower one for its characters per
+token, set by the corpus itself: most texts of a language need about as many
+tokens, while word lists, markup and shuffled letters need more.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from tiktoken import Encoding
 
 from starmart.llm.words import documents, encoding, read_vocabulary, token_ids
+from starmart.session import saved
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SYMBOLS = "#*$%&|<>"
@@ -50,6 +54,12 @@ PLAIN_LATIN = 1.85
 FEW_ACCENTS = 0.01
 # The largest share of replacement and private-use characters, which belong to no script.
 MOST_BROKEN = 0.01
+# How far from their language's median texts may lie, in standard deviations told from
+# the quartiles. These count as at least 2% of the median, so that many versions of
+# one text can't make the band too narrow. A language needs so many different texts for a band.
+DEVIATIONS = 4
+LEAST_DEVIATION = 0.02
+FEWEST_TEXTS = 100
 MEASURES = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, script string,
     chars_per_token double, fallback_share double, token_entropy double"""
 
@@ -124,13 +134,30 @@ def measure(text: str | None, vocabulary: Encoding, partial: np.ndarray) -> tupl
     )
 
 
+def language_bands(figures: DataFrame) -> DataFrame:
+    """The least and most characters per token of each language, from its texts that pass the plain rules.
+
+    ``figures`` holds language, n_words, word_chars, chars_per_token and
+    base_failed. Copies of a text have the same figures and count once.
+    """
+    texts = figures.where("NOT base_failed").select("language", "n_words", "word_chars", "chars_per_token").distinct()
+    quartiles = F.percentile_approx("chars_per_token", [0.25, 0.5, 0.75], 10_000).alias("q")
+    languages = texts.groupBy("language").agg(quartiles, F.count(F.lit(1)).alias("texts")).where(F.col("texts") >= FEWEST_TEXTS)
+    middle = F.col("q")[1]
+    # The quartiles of a normal distribution lie 1.349 standard deviations apart.
+    reach = DEVIATIONS * F.greatest((F.col("q")[2] - F.col("q")[0]) / 1.349, LEAST_DEVIATION * middle)
+    return languages.select("language", (middle - reach).alias("least"), (middle + reach).alias("most"))
+
+
 def check_rules(docs: DataFrame, ranks: str, bands: dict[str, Band] = BANDS) -> DataFrame:
     """Measure every document and decide which to keep.
 
-    ``docs`` holds doc_id and text, ``ranks`` is a vocabulary in rank form.
-    Returns one row per document with its doc_id, the figures named in
-    ``MEASURES``, base_failed (too short or too repetitive) and kept. A NULL
-    text counts as empty; it fails as too short.
+    ``docs`` holds doc_id, text and, if known, lang; texts without one are
+    grouped by script. ``ranks`` is a vocabulary in rank form. Returns one row
+    per document with its doc_id, the figures named in ``MEASURES``,
+    base_failed (too short or too repetitive) and kept. A NULL text counts as
+    empty; it fails as too short. Repeated rows are all returned, with the
+    same verdict, and an empty table gives an empty one.
     """
 
     def measured(texts: pd.Series) -> pd.DataFrame:
@@ -139,7 +166,11 @@ def check_rules(docs: DataFrame, ranks: str, bands: dict[str, Band] = BANDS) ->
         names = [part.split()[0] for part in MEASURES.split(",")]
         return pd.DataFrame([(*measure(text, vocabulary, partial), broken_share(text)) for text in texts], columns=[*names, "_broken"])
 
-    rows = docs.select("doc_id", F.pandas_udf(measured, f"{MEASURES}, _broken double")("text").alias("m")).select("doc_id", "m.*")
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
+    figures = docs.select("doc_id", lang.alias("lang"), F.pandas_udf(measured, f"{MEASURES}, _broken double")("text").alias("m"))
+    failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    measures = figures.select("doc_id", F.coalesce("lang", "m.script").alias("language"), "m.*").withColumn("base_failed", failed)
+    rows = saved(measures, "rule-figures")
     inside = F.lit(False)
     for script, band in bands.items():
         inside |= (
@@ -150,8 +181,9 @@ def check_rules(docs: DataFrame, ranks: str, bands: dict[str, Band] = BANDS) ->
         )
     encoded = (F.col("script") == "latin") & (F.col("fallback_share") < FEW_ACCENTS) & (F.col("chars_per_token") < PLAIN_LATIN)
     inside &= ~encoded & (F.col("_broken") <= MOST_BROKEN)
-    failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return rows.withColumn("base_failed", failed).withColumn("kept", ~failed & inside).drop("_broken")
+    usual = F.col("least").isNull() | F.col("chars_per_token").between(F.col("least"), F.col("most"))
+    judged = rows.join(language_bands(rows), "language", "left").withColumn("kept", ~F.col("base_failed") & inside & usual)
+    return judged.drop("language", "least", "most", "_broken")
 
 
 def check_rules_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ SKIPPED = frozenset(
 ASIDE = frozenset("aside dialog footer form menu nav search".split())
 # Words in a class, id or role that mark a part as something else than the article.
 MARKS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
+    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment commentlist comments complementary consent
     contentinfo cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice popup promo
     related replies search share sharing sidebar signup skyscraper social sponsor sponsored subscribe toolbar widget""".split()
 )
@@ -52,6 +52,7 @@ SCOPES = frozenset("article aside blockquote body div dl form main ol section ta
 # Elements whose end tag closes all that is still open inside.
 CLOSING = SCOPES | frozenset("aside footer form header nav".split())
 # Names such as has-sidebar or no-comments tell of other parts of the page.
+CAPITAL = re.compile("(?<=[a-z])(?=[A-Z])")
 NAME = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S*|([a-z]+)")
 
 
@@ -82,7 +83,9 @@ class Tree(HTMLParser):
             self._close_first({"p"}, SCOPES)
         if tag in CLOSED_BY:
             self._close_first(CLOSED_BY[tag], SCOPES - CLOSED_BY[tag])
-        words = {w for name, value in attrs if name in ("class", "id", "role") and value for w in NAME.findall(value.lower())}
+        names = " ".join(CAPITAL.sub("-", value).lower() for name, value in attrs if name in ("class", "id", "role") and value)
+        # A paragraph named related-work is about that, one named related is not part of the article.
+        words = set(names.split() if tag in PROSE or tag in HEADINGS else NAME.findall(names))
         article = tag in ("article", "main")
         marked = not article and (tag in ASIDE or self._marked(tag, words))
         node = Node(tag, self.open, self.open.skipped or tag in SKIPPED, marked, article and not words & MARKS)
@@ -117,7 +120,7 @@ class Tree(HTMLParser):
 
     def _in_article(self):
         node = self.open
-        while node is not None and node.tag != "article":
+        while node is not None and node.tag not in ("article", "main"):
             node = node.parent
         return node is not None
 
@@ -243,7 +246,7 @@ def main_text(html: str | None) -> str:
     """The article's text, one line per block; empty for NULL and for a page without text.
 
     Character references are decoded, and white space within a block becomes
-    one space.
+    one space. Every page is read by itself, so repeated ones give the same text.
     """
     nodes = Tree(html or "").nodes
     _skip_marked(nodes)
