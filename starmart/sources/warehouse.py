@@ -198,6 +198,22 @@ class Warehouse:
             f"{self.namespace_of(table)}.{table}"
         )
 
+    def write_batch(self, df: DataFrame, table: str, batch: int) -> None:
+        """Write one batch of a table partitioned by ``batch``, replacing what an earlier try at it wrote."""
+        name, namespace = self.qualified(table), self.namespace_of(table)
+        known = self.spark.catalog.tableExists(f"{namespace}.{table}")
+        if known and "batch" not in self.spark.table(name).columns:
+            raise ValueError(f"{table} was written by another load; use a warehouse of its own")
+        df.write.mode("overwrite").parquet(f"{self.path(table)}/batch={batch}")
+        if known:
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (batch = {batch})")
+        else:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{namespace}` LOCATION '{self.root}/{namespace}.db'")
+            self.spark.sql(f"CREATE TABLE {name} ({_ddl(df.schema)}, batch BIGINT) USING parquet PARTITIONED BY (batch) LOCATION '{self.path(table)}'")
+            # A new session also finds the batches that earlier ones wrote.
+            self.spark.sql(f"MSCK REPAIR TABLE {name}")
+        self.spark.catalog.refreshTable(f"{namespace}.{table}")
+
     def write_bucketed(
         self, df: DataFrame, table: str, key: str, buckets: int, sort: bool = True
     ) -> None:

@@ -109,16 +109,16 @@ def stream_songplays(stream: DataFrame, songs: DataFrame, wh: Warehouse, checkpo
 
     Each micro-batch is matched against the static catalogue and merged:
     rows equal to a fact row already stored (from this or any earlier batch,
-    late records included) are skipped, so a replayed batch adds nothing.
+    late records included) are skipped, so a replayed batch adds nothing. As
+    the table tells what is known, the stream itself keeps no state.
     """
     wh.create_tables()
     staged = stage_events(stream.drop("log_file"))
-    rows = songplay_rows(staged, songs)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_songplays(wh, batch, batch_id)
+        merge_songplays(wh, songplay_rows(batch, songs), batch_id)
 
-    _run(rows.writeStream.foreachBatch(merge).outputMode("append"), checkpoint)
+    _run(staged.writeStream.foreachBatch(merge), checkpoint)
     return wh.read("songplays")
 
 
@@ -243,14 +243,12 @@ def stream_session_windows(stream: DataFrame, sink: str, checkpoint: str) -> Non
     _run(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
 
 
-def stream_log_lines_ingest(
-    lines: DataFrame, mapping_rows: list, sink_rows: str, sink_bad: str, checkpoint: str
-) -> None:
-    """Parse raw log lines as files land; staged rows and bad lines go to two sinks.
+def stream_log_lines_ingest(lines: DataFrame, mapping_rows: list, wh: Warehouse, checkpoint: str) -> DataFrame:
+    """Parse raw log lines as files land, into ``staging_events`` and ``quarantine_log_lines``. Returns the staged rows.
 
-    Each micro-batch writes into its own ``batch=<id>`` folder of both sinks,
-    replacing it if the batch is replayed, so every file's lines are written
-    exactly once even across restarts.
+    Both tables are partitioned by micro-batch. A replayed batch replaces its
+    partition, so every file's lines are written exactly once even across
+    restarts. The stream needs a warehouse whose events no other load writes.
     """
     fields = json_load.log_fields(mapping_rows)
     names = [f.name for f in STAGING_EVENTS.fields]
@@ -259,15 +257,12 @@ def stream_log_lines_ingest(
         parsed = json_load.parse_documents(
             batch, "line", fields, ["file_path", "line_no"], empty_is_null=("userId",), skip_blank=True
         ).persist()
-        parsed.where(F.col("reason").isNull()).select(*names).write.mode("overwrite").parquet(
-            f"{sink_rows}/batch={batch_id}"
-        )
-        parsed.where(F.col("reason").isNotNull()).select("file_path", "line_no", "reason").write.mode(
-            "overwrite"
-        ).parquet(f"{sink_bad}/batch={batch_id}")
+        wh.write_batch(parsed.where(F.col("reason").isNull()).select(*names), "staging_events", batch_id)
+        wh.write_batch(parsed.where(F.col("reason").isNotNull()).select("file_path", "line_no", "reason"), "quarantine_log_lines", batch_id)
         parsed.unpersist()
 
     _run(lines.writeStream.foreachBatch(write), checkpoint)
+    return wh.read("staging_events").select(*names)
 
 
 UPSERT_BUCKETS = 16
