@@ -163,7 +163,7 @@ class Formats:
     def __init__(self, known: dict[str, list[str]], ordinary: list[str]):
         known = {kind: [way for string in strings for way in ways_to_write(string)] for kind, strings in known.items()}
         self.kinds = {kind: Automaton(strings) for kind, strings in known.items() if strings}
-        self.ordinary = Automaton(ordinary)
+        self.ordinary = Automaton(way for string in ordinary for way in (string, string.upper()))
         scores = sorted(self.judge(string)[0] for strings in known.values() for string in strings)
         self.threshold = max(0.0, scores[int((1 - RECOGNISED) * len(scores))]) if scores else float("inf")
 
