@@ -46,7 +46,7 @@ def _places(text: Column, edits: int) -> Column:
     return F.array_distinct(F.array_compact(F.array(*keys)))
 
 
-def similar_strings(typed: DataFrame, known: DataFrame, by: tuple[str, ...] = (), edits: int = EDITS) -> DataFrame:
+def similar_strings(typed: DataFrame, known: DataFrame, by: tuple[str, ...] = (), edits: int = EDITS, also: tuple[str, ...] = ()) -> DataFrame:
     """All pairs of a typed and a known string at most ``edits`` edits apart.
 
     ``typed`` and ``known`` hold ``text`` and the columns ``by``, in which the
@@ -56,11 +56,20 @@ def similar_strings(typed: DataFrame, known: DataFrame, by: tuple[str, ...] = ()
     A known string is cut into ``edits`` + 1 pieces. A string that few edits
     away leaves one of them whole, so only strings that share a piece in the
     right place are compared.
+
+    The columns ``also`` hold further strings, each at most ``edits`` apart too.
+    They are compared in the same step, so that pairs which only agree in
+    ``text`` are never stored, and are returned as typed_, known_ and edits_
+    with the column's name.
     """
-    left = typed.select(*by, F.col("text").alias("typed")).where("typed IS NOT NULL").distinct()
-    right = known.select(*by, F.col("text").alias("known")).where("known IS NOT NULL").distinct()
+    left = typed.select(*by, F.col("text").alias("typed"), *[F.col(c).alias(f"typed_{c}") for c in also]).dropna(subset=["typed", *[f"typed_{c}" for c in also]]).distinct()
+    right = known.select(*by, F.col("text").alias("known"), *[F.col(c).alias(f"known_{c}") for c in also]).dropna(subset=["known", *[f"known_{c}" for c in also]]).distinct()
     left = left.withColumn("_key", F.explode(_places(F.col("typed"), edits)))
     right = right.withColumn("_key", F.explode(_pieces(F.col("known"), edits)))
-    apart = F.levenshtein("typed", "known", edits)
-    pairs = left.join(right, [*by, "_key"]).select(*by, "typed", "known", apart.alias("edits"))
-    return pairs.where(F.col("edits") >= 0).distinct()
+    pairs = left.join(right, [*by, "_key"])
+    for c in also:
+        near = F.abs(F.length(f"typed_{c}") - F.length(f"known_{c}")) <= edits
+        pairs = pairs.where(near & (F.levenshtein(f"typed_{c}", f"known_{c}", edits) >= 0))
+    pairs = pairs.where(F.levenshtein("typed", "known", edits) >= 0).drop("_key").distinct()
+    apart = [F.levenshtein(f"typed_{c}", f"known_{c}").alias(f"edits_{c}") for c in also]
+    return pairs.select(*by, "typed", "known", F.levenshtein("typed", "known").alias("edits"), *[f"{side}_{c}" for c in also for side in ("typed", "known")], *apart)

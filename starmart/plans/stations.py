@@ -23,24 +23,31 @@ def match_misspelt_tracks(reports: DataFrame, catalog: DataFrame, edits: int = E
     artist's name. Of the songs that fit a track, those with the fewest errors
     in all are returned, each with the track's number of plays.
 
-    The artists' names are matched first. A title is then compared only with
-    titles of the artists that its track's artist may stand for.
+    Titles and artists' names are compared in one step. Many artists have short
+    names, which are few edits from each other, so pairs of names alone would
+    be far more than the tracks.
     """
     tracks = reports.where(F.col("song").isNotNull() & F.col("artist").isNotNull()).groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays"))
     tracks = saved(tracks.withColumns({"_song": _typed(F.col("song")), "_artist": _typed(F.col("artist"))}), "typed-tracks")
     songs = catalog.where(F.col("song_id").isNotNull()).select("song_id", _typed(F.col("title")).alias("_title"), _typed(F.col("artist_name")).alias("_name"))
     songs = saved(songs.distinct(), "catalogue-names")
-    names = similar_strings(tracks.select(F.col("_artist").alias("text")), songs.select(F.col("_name").alias("text")), edits=edits)
-    names = names.select(F.col("typed").alias("_artist"), F.col("known").alias("_name"), F.col("edits").alias("_name_edits"))
-    candidates = saved(tracks.join(names, "_artist"), "typed-artists")
-    titles = similar_strings(
-        candidates.select("_name", F.col("_song").alias("text")), songs.select("_name", F.col("_title").alias("text")), by=("_name",), edits=edits
-    ).select("_name", F.col("typed").alias("_song"), F.col("known").alias("_title"), F.col("edits").alias("_title_edits"))
+    pairs = similar_strings(
+        tracks.select(F.col("_song").alias("text"), F.col("_artist").alias("artist")),
+        songs.select(F.col("_title").alias("text"), F.col("_name").alias("artist")),
+        edits=edits,
+        also=("artist",),
+    ).select(
+        F.col("typed").alias("_song"),
+        F.col("typed_artist").alias("_artist"),
+        F.col("known").alias("_title"),
+        F.col("known_artist").alias("_name"),
+        (F.col("edits") + F.col("edits_artist")).alias("_edits"),
+    )
     fitting = (
-        candidates.join(titles, ["_name", "_song"])
-        .join(songs, ["_name", "_title"])
+        tracks.join(pairs, ["_song", "_artist"])
+        .join(songs, ["_title", "_name"])
         .groupBy("song", "artist", "song_id", "plays")
-        .agg(F.min(F.col("_name_edits") + F.col("_title_edits")).alias("edits"))
+        .agg(F.min("_edits").alias("edits"))
     )
     fewest = F.min("edits").over(Window.partitionBy("song", "artist"))
     return fitting.withColumn("_fewest", fewest).where("edits = _fewest").select("song", "artist", "song_id", "edits", "plays")

@@ -41,6 +41,17 @@ def test_similar_strings(spark):
     assert set(got) == want and len(got) == len(want)
 
 
+def test_similar_strings_compares_further_columns(spark):
+    draw = random.Random(2)
+    word = lambda n: "".join(draw.choices("abc", k=n))
+    typed, known = ({(word(draw.randint(0, 7)), word(draw.randint(0, 4))) for _ in range(120)} for _ in range(2))
+    frames = [spark.createDataFrame([*texts, ("ab", None), (None, "ab")], "text string, name string") for texts in (typed, known)]
+    got = [tuple(r) for r in similar_strings(*frames, also=("name",)).collect()]
+    near = lambda a, b: (distance(a[0], b[0]), distance(a[1], b[1]))
+    want = {(a[0], b[0], near(a, b)[0], a[1], b[1], near(a, b)[1]) for a in typed for b in known if max(near(a, b)) <= 2}
+    assert set(got) == want and len(got) == len(want)
+
+
 def brute_tracks(reports, songs):
     tracks = Counter((r.song, r.artist) for r in reports if None not in (r.song, r.artist))
     plain = lambda text: text.strip().lower()
