@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from compare import duck
 from starmart.operators.graph import modularity_communities
+from starmart.operators.overlap import similar_sets
 from starmart.operators.ranking import row_numbers
 from starmart.operators.strings import similar_strings
 from starmart.plans import backtest, history, network, periods, stations, subscriptions
@@ -52,6 +53,19 @@ def test_similar_strings_compares_further_columns(spark):
     assert set(got) == want and len(got) == len(want)
 
 
+@pytest.mark.parametrize("by_items", [True, False])
+def test_similar_sets_across_blocks(spark, by_items):
+    draw = random.Random(3)
+    sets = {i: set(draw.sample(range(30), draw.randint(1, 12))) for i in range(-20, 40)}
+    keys = {i: items if by_items else {min(items), max(items)} for i, items in sets.items()}
+    rows = spark.createDataFrame([(i, list(sets[i]), list(keys[i])) for i in sets], "id long, items array<int>, keys array<int>")
+    rows = rows.drop("keys") if by_items else rows
+    got = [tuple(r) for r in similar_sets(rows, 3, 10, block_sets=9).collect()]
+    alike = lambda a, b: keys[a] & keys[b] and 10 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])
+    want = {(a, b) for a, b in combinations(sorted(sets), 2) if alike(a, b)}
+    assert set(got) == want and len(got) == len(want)
+
+
 def brute_tracks(reports, songs):
     tracks = Counter((r.song, r.artist) for r in reports if None not in (r.song, r.artist))
     plain = lambda text: text.strip().lower()
