@@ -280,21 +280,16 @@ def _upsert_stream(out: DataFrame, wh: Warehouse, table: str, keys: list[str], c
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(UPSERT_BUCKETS)).alias("_bucket")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        b = batch.select("*", bucket)
+        # Written once: each further use of the batch would run the whole aggregation and its state again.
+        b = saved(batch.select("*", bucket), "updates")
         current = wh.read_path_if_exists(path)
         if current is None:
             merged = b
         else:
             touched = b.select("_bucket").distinct()
             kept = current.join(touched, "_bucket", "left_semi").join(b.select(*keys), keys, "left_anti")
-            merged = kept.unionByName(b)
-        (
-            merged.checkpoint()
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_bucket")
-            .parquet(path)
-        )
+            merged = saved(kept.unionByName(b), "upserted")
+        merged.repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(path)
 
     _run(out.writeStream.foreachBatch(upsert).outputMode("update"), checkpoint)
 
