@@ -3,8 +3,8 @@
 E-mail addresses, IP addresses, payment cards and phone numbers that follow
 the rules are always reported. Wider patterns propose further candidates, such
 as addresses written out and numbers in other groupings. Boosted trees judge
-these by their format and surroundings. They learn from the candidates of a
-sample of documents, where the rules say which ones are personal data. Each
+these by their format and surroundings. They learn from the candidates of all
+documents, where the rules say which ones are personal data. Each
 of these is also learned as people write it outside the rules, such as a phone
 number without its country code, and beside numbers that only look alike.
 """
@@ -39,8 +39,7 @@ SPANS = "array<struct<start:int,kind:int,end:int>>"
 # Positions are added up in stretches of so many matches, so that time grows in proportion to them.
 STRETCH = 256
 
-# Documents to learn from, and the precision that the threshold must reach on half of them.
-SAMPLE = 20_000
+# The precision that the threshold must reach on half of the documents.
 PRECISION = 0.98
 TREES = 12
 # Words that announce personal data, just before it.
@@ -215,19 +214,18 @@ def margin(model: GBTClassificationModel, features: list[Column]) -> Column:
     return sum((walk(tree._call_java("rootNode")) * weight for weight, tree in trees), F.lit(0.0))
 
 
-def learn(docs: DataFrame, sample: int = SAMPLE, precision: float = PRECISION) -> tuple[GBTClassificationModel, float] | None:
-    """Learn from the candidates in about ``sample`` documents, those with the smallest hashes of their doc_id.
+def learn(docs: DataFrame, precision: float = PRECISION) -> tuple[GBTClassificationModel, float] | None:
+    """Learn from the candidates in all documents.
 
-    Returns the trees and the threshold of their margin, which half of the
-    sample sets: the lowest from which on at least ``precision`` of the
+    Returns the trees, learned from half of the documents, and the threshold
+    of their margin, which the other half sets: the lowest from which on at least ``precision`` of the
     examples are personal data. Returns None where examples of both sorts are
     lacking or no threshold will do.
     """
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, sample / max(docs.count(), 1)))
     text = F.coalesce("text", F.lit(""))
     half = (F.xxhash64(F.lit("half"), "doc_id") % 2 == 0).alias("learn")
     told_apart = _once(rule_spans(text), lambda spans: _told_apart(_candidates(text), spans))
-    found = docs.where(part).select(half, F.explode(told_apart).alias("c"))
+    found = docs.select(half, F.explode(told_apart).alias("c"))
     examples = found.select("learn", "c.found.before", "c.found.after", F.explode(_examples(F.col("c.found.hit"), F.col("c.known"))).alias("e"))
     shown = F.struct("e.hit", "before", "after")
     rows = saved(examples.select("learn", "e.label", *_features(shown)), "candidates")
@@ -244,7 +242,7 @@ def learn(docs: DataFrame, sample: int = SAMPLE, precision: float = PRECISION) -
     return None if threshold is None else (model, threshold)
 
 
-def find_private(docs: DataFrame, sample: int = SAMPLE, precision: float = PRECISION) -> DataFrame:
+def find_private(docs: DataFrame, precision: float = PRECISION) -> DataFrame:
     """Find personal data in every document.
 
     ``docs`` holds doc_id and text. Returns one row per document: doc_id,
@@ -255,7 +253,7 @@ def find_private(docs: DataFrame, sample: int = SAMPLE, precision: float = PRECI
     NULL text counts as empty, repeated rows are searched one by one, and an
     empty table gives an empty one.
     """
-    learned = learn(docs, sample, precision)
+    learned = learn(docs, precision)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rules = texts.select("doc_id", "text", rule_spans(F.col("text")).alias("rules"))
     if learned is None:
