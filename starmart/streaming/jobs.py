@@ -9,7 +9,9 @@ after a failure leaves the same result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.time import from_epoch_ms
@@ -25,7 +27,8 @@ from starmart.sources.warehouse import Warehouse
 # Records arrive at most seven days after their event time; one more day of
 # slack keeps every late record inside the state.
 LATENESS = "8 days"
-VISIT_GAP = "30 minutes"
+LATENESS_MS = 8 * 86_400_000
+VISIT_GAP_MS = 1_800_000
 
 
 def _event_time(df: DataFrame) -> DataFrame:
@@ -215,32 +218,80 @@ def stream_user_levels(stream: DataFrame, wh: Warehouse, checkpoint: str, table:
     return read_upserted(wh, table)
 
 
-def stream_session_windows(stream: DataFrame, sink: str, checkpoint: str) -> None:
+def follow_open(stream: DataFrame, sink: str, checkpoint: str, spans_of: Callable, regroup: Callable) -> DataFrame:
+    """Follow listeners' spans of time that several micro-batches add to. Returns the finished rows.
+
+    ``spans_of`` takes a batch without records behind the watermark and the spans
+    that earlier batches brought since then (None at first), and returns the
+    new spans (``first``, ``last``). ``regroup`` takes these, the rows that the
+    batch before left open (None at first) and the new watermark in
+    milliseconds, and returns the rows of now with a column ``open``. Each
+    batch writes folders of its own, which a replay replaces, so a restart
+    goes on from the last one.
+    """
+    spark = stream.sparkSession
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        known, brought, newest = None, None, None
+        if batch_id:
+            known = spark.read.parquet(f"{sink}/batch={batch_id - 1}").where("open").drop("open")
+            # The newest record of all is always in an open row.
+            newest = known.agg(F.max("last")).first()[0]
+        if newest is not None:
+            batch = batch.where(F.col("ts") >= newest - LATENESS_MS)
+            brought = spark.read.parquet(*[f"{sink}-spans/batch={i}" for i in range(batch_id)]).where(F.col("last") >= newest - LATENESS_MS)
+        folder = f"{sink}-spans/batch={batch_id}"
+        # Written once, as each further use of the batch would read its files again.
+        spans_of(batch, brought).write.mode("overwrite").parquet(folder)
+        spans = spark.read.parquet(folder)
+        newest = max((ts for ts in (newest, spans.agg(F.max("last")).first()[0]) if ts is not None), default=0)
+        regroup(spans, known, newest - LATENESS_MS).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+    _run(stream.writeStream.foreachBatch(step), checkpoint)
+    return spark.read.parquet(sink).where(~F.col("open")).drop("open", "batch")
+
+
+def number_groups(spans: DataFrame, gap_ms: int = 0) -> DataFrame:
+    """Number each listener's groups of spans (``first``, ``last``) as ``group``; more than ``gap_ms`` lies between two.
+
+    ``leads`` marks one span of each group.
+    """
+    in_order = Window.partitionBy("userId").orderBy("first", "last")
+    ended = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    leads = spans.withColumn("leads", F.coalesce(F.col("first") - ended > gap_ms, F.lit(True)))
+    return leads.withColumn("group", F.sum(F.col("leads").cast("long")).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def stream_session_windows(stream: DataFrame, sink: str, checkpoint: str) -> DataFrame:
     """Visits per listener with a 30-minute inactivity gap, emitted once closed.
 
-    Records are de-duplicated first; late records (up to 7 days) extend or
-    join visits in the session-window state before it is closed.
+    Late records (up to 7 days) extend or join the visits that are still open.
+    Copies of a record count once: the 128-bit keys of the records are kept
+    beside the visits, and a batch is compared with those that the watermark
+    has not passed.
     """
+    keys = ["_rk1", "_rk2"]
     u = stream.where(F.col("userId") != "")
-    r = (
-        _event_time(u.select("*", *record_key(u)))
-        .withWatermark("event_time", LATENESS)
-        .dropDuplicatesWithinWatermark(["_rk1", "_rk2"])
-    )
-    v = r.groupBy("userId", F.session_window("event_time", VISIT_GAP)).agg(
-        F.min("ts").alias("_min"),
-        F.max("ts").alias("_max"),
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("page") == "NextSong", F.lit(1))).alias("plays"),
-    )
-    out = v.select(
-        F.col("userId").cast("int").alias("user_id"),
-        from_epoch_ms("_min").alias("started"),
-        from_epoch_ms("_max").alias("ended"),
-        "records",
-        "plays",
+    is_play = F.col("page").eqNullSafe("NextSong").cast("long")
+
+    def new_records(batch: DataFrame, brought: DataFrame | None) -> DataFrame:
+        new = batch.distinct()
+        if brought is not None:
+            new = new.join(brought.select(*keys), keys, "left_anti")
+        return new.select("userId", F.col("ts").alias("first"), F.col("ts").alias("last"), F.lit(1).cast("long").alias("records"), "plays", *keys)
+
+    def visits(records: DataFrame, known: DataFrame | None, watermark: int) -> DataFrame:
+        spans = records.drop(*keys)
+        spans = number_groups(spans if known is None else spans.unionByName(known), VISIT_GAP_MS)
+        merged = spans.groupBy("userId", "group").agg(
+            F.min("first").alias("first"), F.max("last").alias("last"), F.sum("records").alias("records"), F.sum("plays").alias("plays")
+        )
+        return merged.drop("group").withColumn("open", F.col("last") + VISIT_GAP_MS >= watermark)
+
+    closed = follow_open(u.select("userId", "ts", is_play.alias("plays"), *record_key(u)), sink, checkpoint, new_records, visits)
+    return closed.select(
+        F.col("userId").cast("int").alias("user_id"), from_epoch_ms("first").alias("started"), from_epoch_ms("last").alias("ended"), "records", "plays"
     )
-    _run(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
 
 
 def stream_log_lines_ingest(lines: DataFrame, mapping_rows: list, wh: Warehouse, checkpoint: str) -> DataFrame:
