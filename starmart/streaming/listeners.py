@@ -2,23 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starmart.functions.time import from_epoch_ms
-from starmart.streaming.jobs import LATENESS, _run
+from starmart.streaming.jobs import LATENESS, _run, follow_open, number_groups
 
 ATTRIBUTION_MS = 3_600_000
 # A session without a record for so long gets no more.
 SESSION_PAUSE_MS = 86_400_000
 
-SESSIONS_STATE = "sessions array<long>, firsts array<long>, lasts array<long>"
-ALERT = "user_id int, started_ms long, ended_ms long, sessions long"
-
 
 def _events(stream: DataFrame, page: str, prefix: str) -> DataFrame:
     """Listener, time and watermark of the records of one page."""
@@ -53,61 +46,28 @@ def stream_upgrade_attribution(adverts: DataFrame, upgrades: DataFrame, sink: st
     )
 
 
-def overlapping(sessions: dict[int, tuple[int, int]]) -> list[tuple[int, int, list[int]]]:
-    """Groups of sessions that share time, directly or through others: (first, last, session ids)."""
-    groups: list[tuple[int, int, list[int]]] = []
-    for (first, last), session in sorted((span, session) for session, span in sessions.items()):
-        if groups and first <= groups[-1][1]:
-            start, end, members = groups[-1]
-            groups[-1] = (start, max(end, last), [*members, session])
-        else:
-            groups.append((first, last, [session]))
-    return groups
-
-
-def _session_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """First and last record per session, within each batch of rows: most rows never reach the state."""
-    for rows in batches:
-        spans = rows.groupby(["userId", "sessionId"], as_index=False)["ts"].agg(first="min", last="max")
-        yield spans.assign(seen=pd.to_datetime(spans["last"], unit="ms", utc=True))
-
-
-def _alerts(pause_ms: int):
-    """Keep a listener's open sessions; report and forget each group that no record can change any more."""
-
-    def update(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        sessions = {s: (first, last) for s, first, last in zip(*state.get, strict=True)} if state.exists else {}
-        for rows in batches:
-            for session, first, last in zip(rows["sessionId"], rows["first"], rows["last"], strict=True):
-                known = sessions.get(session, (first, last))
-                sessions[session] = (min(known[0], first), max(known[1], last))
-        closed_before = state.getCurrentWatermarkMs() - pause_ms
-        groups = overlapping(sessions)
-        closed = [group for group in groups if group[1] < closed_before]
-        still_open = [group for group in groups if group[1] >= closed_before]
-        if still_open:
-            kept = [(int(s), *map(int, sessions[s])) for _, _, members in still_open for s in members]
-            state.update(tuple(map(list, zip(*kept, strict=True))))
-            state.setTimeoutTimestamp(int(min(end for _, end, _ in still_open)) + pause_ms + 1)
-        elif state.exists:
-            state.remove()
-        alerts = [(int(key[0]), first, last, len(members)) for first, last, members in closed if len(members) > 1]
-        yield pd.DataFrame(alerts, columns=["user_id", "started_ms", "ended_ms", "sessions"])
-
-    return update
-
-
 def stream_sharing_alerts(stream: DataFrame, sink: str, checkpoint: str, pause_ms: int = SESSION_PAUSE_MS) -> DataFrame:
     """One alert for every group of a listener's sessions that overlap in time.
 
-    The state holds a listener's open sessions. Late records may lengthen
+    Kept are a listener's open sessions. Late records may lengthen
     sessions and join groups, so a group is reported when the watermark has
     passed its end by ``pause_ms``, the longest pause within a session. Then
-    it leaves the state, and each alert is written once.
+    its sessions are forgotten, and each alert is written once.
     """
+
+    def spans_of(batch: DataFrame, _: DataFrame | None) -> DataFrame:
+        return batch.groupBy("userId", "sessionId").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+
+    def overlaps(spans: DataFrame, known: DataFrame | None, watermark: int) -> DataFrame:
+        if known is not None:
+            spans = spans.unionByName(known.select(*spans.columns))
+            spans = spans.groupBy("userId", "sessionId").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        group = Window.partitionBy("userId", "group")
+        started, ended = F.min("first").over(group).alias("started"), F.max("last").over(group).alias("ended")
+        sessions = number_groups(spans).select(*spans.columns, "leads", started, ended, F.count(F.lit(1)).over(group).alias("sessions"))
+        sessions = sessions.withColumn("open", F.col("ended") >= watermark - pause_ms)
+        return sessions.where(F.col("open") | (F.col("leads") & (F.col("sessions") > 1))).drop("leads")
+
     log = stream.where(F.col("userId") != "").select("userId", "sessionId", "ts")
-    spans = log.mapInPandas(_session_spans, "userId string, sessionId long, first long, last long, seen timestamp").withWatermark("seen", LATENESS)
-    alerts = spans.groupBy("userId").applyInPandasWithState(_alerts(pause_ms), ALERT, SESSIONS_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    _run(alerts.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
-    written = stream.sparkSession.read.schema(ALERT).parquet(sink)
-    return written.select("user_id", from_epoch_ms("started_ms").alias("started"), from_epoch_ms("ended_ms").alias("ended"), "sessions")
+    alerts = follow_open(log, sink, checkpoint, spans_of, overlaps)
+    return alerts.select(F.col("userId").cast("int").alias("user_id"), from_epoch_ms("started").alias("started"), from_epoch_ms("ended").alias("ended"), "sessions")
