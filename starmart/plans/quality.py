@@ -126,12 +126,12 @@ def repeated_deliveries_report(log: DataFrame) -> DataFrame:
     """Per log file: rows, rows whose record repeats anywhere, distinct records.
 
     Rows are first combined per (record, file); the copy count of a record
-    is then summed over its files, so only the small per-file aggregate is
-    shuffled by record.
+    is then summed over its files. Records are compared by their 128-bit keys,
+    so that no shuffle carries their texts.
     """
-    cols = record_columns(log)
-    per_file = log.groupBy(*cols, "log_file").agg(F.count(F.lit(1)).alias("n"))
-    with_total = per_file.withColumn("copies", F.sum("n").over(Window.partitionBy(*cols)))
+    keyed = log.select("log_file", *record_key(log))
+    per_file = keyed.groupBy("_rk1", "_rk2", "log_file").agg(F.count(F.lit(1)).alias("n"))
+    with_total = per_file.withColumn("copies", F.sum("n").over(Window.partitionBy("_rk1", "_rk2")))
     return with_total.groupBy("log_file").agg(
         F.sum("n").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("copies") > 1, F.col("n"))), F.lit(0)).alias("repeated_rows"),

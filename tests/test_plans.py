@@ -60,3 +60,9 @@ def test_bucketed_join_reads_without_exchange(spark, sf0001, scratch_dir):
 def test_ordered_scan_splits_keys_by_time(spark, sf0001):
     plan = plan_of(behaviour.sessionize_by_inactivity(tables.play_log(spark, sf0001)))
     assert "_chunk" in plan
+
+
+def test_repeated_deliveries_shuffle_no_texts(spark, sf0001):
+    plan = plan_of(quality.repeated_deliveries_report(tables.play_log(spark, sf0001)))
+    shuffles = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("userAgent" in line for line in shuffles)
