@@ -16,7 +16,6 @@ from starmart.operators.records import (
     distinct_records,
     first_deliveries,
     plays,
-    record_columns,
     record_key,
 )
 from starmart.sources import tables
@@ -58,15 +57,15 @@ def validate_play_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Row rules are counted in one pass. ``repeated_record`` counts k-1 for a
     group of k equal records; its quarantine rows are the repeated records
-    with ``extra_copies`` = k-1, grouped with map-side combining so a hot
-    record never collects on one task.
+    with ``extra_copies`` = k-1. Records are compared by their 128-bit keys, so
+    that only a join with the repeated ones moves their texts.
     """
     conds = rule_conditions()
     counts = log.agg(
         *[F.count(F.when(F.coalesce(c, F.lit(False)), F.lit(1))).alias(n) for n, c in conds.items()],
         F.count(F.lit(1)).alias("_rows"),
     )
-    n_distinct = distinct_records(log).agg(F.count(F.lit(1)).alias("_distinct"))
+    n_distinct = log.select(*record_key(log)).distinct().agg(F.count(F.lit(1)).alias("_distinct"))
     both = counts.join(F.broadcast(n_distinct), F.lit(True))
     rows = both.select(
         F.inline(
@@ -83,7 +82,6 @@ def validate_play_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
             )
         )
     )
-    cols = record_columns(log)
     row_rules = F.filter(
         F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in conds.items()]),
         lambda x: x.isNotNull(),
@@ -93,11 +91,14 @@ def validate_play_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
         .select("rule", *log.columns, F.lit(None).cast("long").alias("extra_copies"))
     )
     # Later copies of a record, with the files that they came in; the first copy is good.
-    in_file = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("copies"))
-    first_file = F.min("log_file").over(Window.partitionBy(*record_key(log)))
+    keys = ["_rk1", "_rk2", "log_file"]
+    keyed = log.select("*", *record_key(log))
+    in_file = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+    first_file = F.min("log_file").over(Window.partitionBy("_rk1", "_rk2"))
+    extra = in_file.select(*keys, (F.col("copies") - (F.col("log_file") == first_file).cast("long")).alias("extra_copies"))
     repeats = (
-        in_file.withColumn("extra_copies", F.col("copies") - (F.col("log_file") == first_file).cast("long"))
-        .where(F.col("extra_copies") > 0)
+        keyed.join(extra.where(F.col("extra_copies") > 0), keys)
+        .dropDuplicates(keys)
         .select(F.lit("repeated_record").alias("rule"), *log.columns, "extra_copies")
     )
     return rows, offending.unionByName(repeats)

@@ -7,7 +7,7 @@ import re
 import pytest
 from edge_rows import play_log, song_catalog
 
-from starmart.plans import models, star
+from starmart.plans import models, quality, star
 from starmart.sources.staging import stage_events, stage_songs
 
 
@@ -33,3 +33,9 @@ def test_forecast_counts_the_plays_once(spark, scratch_dir):
     forecast = models.daily_play_forecast(spark.read.parquet(f"{scratch_dir}/fact"), play_log(spark))
     files = forecast.inputFiles()
     assert files and not [file for file in files if scratch_dir in file]
+
+
+def test_validation_moves_texts_of_records_once(spark, large_tables):
+    counts, offending = quality.validate_play_log(play_log(spark))
+    assert shuffles_with(counts, "userAgent") == 0
+    assert shuffles_with(offending, "userAgent") == 1
