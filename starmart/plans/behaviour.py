@@ -241,18 +241,26 @@ def page_transition_matrix(log: DataFrame) -> DataFrame:
     )
 
 
+def _level_records(log: DataFrame) -> DataFrame:
+    """What the level history needs of each distinct record: its listener, place in time, level and 128-bit key."""
+    u = _listeners(log)
+    return u.select("userId", *USER_ORDER, "level", *record_key(u)).distinct()
+
+
 def user_level_history(log: DataFrame) -> DataFrame:
     """One row per period in which a listener's level stayed the same."""
-    u = _listeners(log)
-    cols = record_columns(u)
+    return _level_periods(_level_records(log))
+
+
+def _level_periods(records: DataFrame) -> DataFrame:
     order = USER_ORDER + ["level"]
-    r = previous_value(u, ["userId"], order, ["level"], keep_chunk=True)
+    r = previous_value(records.drop("_rk1", "_rk2"), ["userId"], order, ["level"], keep_chunk=True)
     r = r.withColumn("_new", F.col("prev_level").isNull() | ~F.col("level").eqNullSafe(F.col("prev_level")))
     r = running_count(r, ["userId"], order, "_new", "_period")
     periods = r.groupBy("userId", "_period").agg(
         F.first("level").alias("level"),
         F.min("ts").alias("from_ts"),
-        F.count_distinct(F.struct(*cols)).alias("records"),
+        F.count(F.lit(1)).alias("records"),
     )
     periods = previous_value(periods, ["userId"], ["from_ts", "_period"], ["from_ts"], reverse=True, prefix="next_")
     return periods.select(
@@ -279,19 +287,23 @@ def merge_level_history(wh: Warehouse, log: DataFrame) -> DataFrame:
     history is written before the new records are remembered, so a merge
     stopped in between is redone in full by the next run.
     """
-    u = _listeners(log)
-    keyed = u.select(*record_columns(u), *record_key(u))
+    records = _level_records(log)
     seen = wh.read_if_exists(HISTORY_RECORDS)
-    fresh = keyed if seen is None else keyed.join(seen.select("_rk1", "_rk2"), ["_rk1", "_rk2"], "left_anti")
-    fresh = fresh.checkpoint()
+    if seen is None:
+        fresh = everything = saved(records, "level-records")
+    else:
+        seen = seen.select(*records.columns)
+        fresh = records.join(seen.select("_rk1", "_rk2"), ["_rk1", "_rk2"], "left_anti").select(*records.columns)
+        fresh = saved(fresh, "level-records")
+        # A merge that stopped may have remembered copies of a record.
+        everything = seen.unionByName(fresh).distinct()
     affected = fresh.select("userId").distinct()
-    everything = fresh if seen is None else seen.unionByName(fresh)
-    rebuilt = user_level_history(everything.join(affected, "userId", "left_semi").drop("_rk1", "_rk2"))
+    rebuilt = _level_periods(everything if seen is None else everything.join(affected, "userId", "left_semi"))
     old = wh.read_if_exists(HISTORY_TABLE)
     if old is not None:
         ids = affected.select(F.col("userId").cast("int").alias("user_id"))
         rebuilt = old.join(ids, "user_id", "left_anti").unionByName(rebuilt)
-    wh.write(rebuilt.checkpoint(), HISTORY_TABLE)
+    wh.write(saved(rebuilt, "level-history"), HISTORY_TABLE)
     wh.write(fresh, HISTORY_RECORDS, mode="append")
     return wh.read(HISTORY_TABLE)
 

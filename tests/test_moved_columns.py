@@ -7,7 +7,7 @@ import re
 import pytest
 from edge_rows import play_log, song_catalog
 
-from starmart.plans import models, quality, star
+from starmart.plans import behaviour, models, quality, star
 from starmart.sources.staging import stage_events, stage_songs
 
 
@@ -39,3 +39,7 @@ def test_validation_moves_texts_of_records_once(spark, large_tables):
     counts, offending = quality.validate_play_log(play_log(spark))
     assert shuffles_with(counts, "userAgent") == 0
     assert shuffles_with(offending, "userAgent") == 1
+
+
+def test_level_history_moves_no_texts_of_records(spark, large_tables):
+    assert shuffles_with(behaviour.user_level_history(play_log(spark)), "userAgent") == 0
