@@ -12,6 +12,7 @@ def with_identity(
     order_by: list[str],
     buckets: int,
     start: int | Column = 0,
+    distinct: bool = False,
 ) -> DataFrame:
     """Number rows ``start``, ``start``+1, ... once each, deterministically.
 
@@ -20,10 +21,14 @@ def with_identity(
     and adds the number of rows in all lower buckets. The per-bucket count
     table has at most ``buckets`` rows, which bounds the broadcast. The
     numbers depend only on the rows, never on input order or partitioning,
-    and no task ever holds more than one bucket.
+    and no task ever holds more than one bucket. With ``distinct``, of equal
+    rows only one is numbered; they meet in their bucket, so the rows move once
+    for both.
     """
     bucket = F.pmod(F.xxhash64(*order_by), F.lit(buckets)).alias("_bucket")
     keyed = df.select("*", bucket)
+    if distinct:
+        keyed = keyed.repartition("_bucket").distinct()
     counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_bucket",

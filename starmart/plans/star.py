@@ -14,7 +14,7 @@ from starmart.functions.numeric import round_whole
 from starmart.functions.time import from_epoch_ms, time_parts
 from starmart.operators.identity import with_identity
 from starmart.operators.match import match_songs
-from starmart.operators.records import plays
+from starmart.operators.records import plays, record_key
 from starmart.schemas import COORD, FACT_COLUMNS
 from starmart.session import default_parallelism, saved
 from starmart.sources import tables
@@ -30,7 +30,17 @@ def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
     ``start_time`` is the UTC wall clock of ``ts``; ``session_id`` is the
     session number as text. Rows with NULL user or song ids are kept.
     """
-    return match_songs(plays(events), songs).select(*fact_columns()).distinct()
+    return _matched_plays(events, songs).distinct()
+
+
+def _matched_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
+    return match_songs(plays(events), songs).select(*fact_columns())
+
+
+def missing_facts(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The fact rows that equal none of the stored ones. Only 128-bit keys of these are moved."""
+    keyed = rows.select("*", *record_key(rows, FACT_COLUMNS))
+    return keyed.join(stored.select(*record_key(stored, FACT_COLUMNS)), ["_rk1", "_rk2"], "left_anti").select(*rows.columns)
 
 
 def fact_columns() -> list[Column]:
@@ -51,9 +61,8 @@ def build_songplays(
     events: DataFrame, songs: DataFrame, buckets: int | None = None, start=0
 ) -> DataFrame:
     """The songplays fact: distinct matched plays numbered 0 to n-1."""
-    rows = songplay_rows(events, songs)
     buckets = buckets or default_parallelism(events.sparkSession)
-    return with_identity(rows, "songplay_id", FACT_COLUMNS, buckets, start)
+    return with_identity(_matched_plays(events, songs), "songplay_id", FACT_COLUMNS, buckets, start, distinct=True)
 
 
 def build_users(events: DataFrame) -> DataFrame:
@@ -192,13 +201,18 @@ def star_join(star: dict, keep_id: bool = False) -> DataFrame:
         F.col("longitude").alias("artist_longitude"),
     )
     time = star["time"].withColumnRenamed("start_time", "_t")
+    # Songs and artists are joined to the distinct pairs of ids first, so that the plays move once for both.
+    pairs = fact.select(F.col("song_id").alias("_song"), F.col("artist_id").alias("_artist")).distinct()
+    catalog = pairs.join(songs, F.col("_song") == F.col("_s"), "left").join(artists, F.col("_artist") == F.col("_a"), "left")
+    same_pair = F.col("song_id").eqNullSafe(F.col("_song")) & F.col("artist_id").eqNullSafe(F.col("_artist"))
+    # The widest columns come last, as each join may move all rows.
     out = (
-        fact.join(users, fact["user_id"] == users["_u"], "left")
-        .join(songs, F.col("song_id") == songs["_s"], "left")
-        .join(artists, F.col("artist_id") == artists["_a"], "left")
-        .join(time, F.col("start_time") == time["_t"], "left")
+        fact.join(time, F.col("start_time") == F.col("_t"), "left")
+        .join(users, F.col("user_id") == F.col("_u"), "left")
+        .join(catalog, same_pair, "left")
     )
-    return out.drop("_u", "_s", "_a", "_t")
+    added = [c for table in (users, songs, artists, time) for c in table.columns if not c.startswith("_")]
+    return out.select(*fact.columns, *added)
 
 
 def key_audit(star: dict) -> DataFrame:

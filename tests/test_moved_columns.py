@@ -43,3 +43,10 @@ def test_validation_moves_texts_of_records_once(spark, large_tables):
 
 def test_level_history_moves_no_texts_of_records(spark, large_tables):
     assert shuffles_with(behaviour.user_level_history(play_log(spark)), "userAgent") == 0
+
+
+def test_star_join_moves_plays_once_per_kind_of_dimension(spark, large_tables):
+    events, songs = stage_events(play_log(spark)), stage_songs(song_catalog(spark))
+    # Rows are read for their number and for the sizes of the buckets, both from one shuffle when it runs.
+    assert shuffles_with(star.build_songplays(events, songs), "user_agent") == 2
+    assert shuffles_with(star.star_join(star.build_star(events, songs)), "user_agent") == 3
