@@ -27,6 +27,7 @@ from starmart.plans.star import (
     build_time,
     avg_paid_plays_per_city,
     build_users,
+    missing_facts,
     paid_plays_by_city,
     songplay_rows,
     staged_inputs,
@@ -245,10 +246,7 @@ def merge_day(
         in_range = F.col("start_time").between(
             from_epoch_ms(F.lit(lo).cast("long")), from_epoch_ms(F.lit(hi).cast("long"))
         )
-        rows = songplay_rows(day_events, songs)
-        existing = wh.read("songplays").where(in_range)
-        cond = [rows[c].eqNullSafe(existing[c]) for c in FACT_COLUMNS]
-        new_rows = rows.join(existing, cond, "left_anti")
+        new_rows = missing_facts(songplay_rows(day_events, songs), wh.read("songplays").where(in_range))
         wh.insert(with_identity(new_rows, "songplay_id", FACT_COLUMNS, buckets, start), "songplays", overwrite=False)
         # All facts of the day, those of a run that stopped before it wrote their times too.
         added = wh.read("songplays").where(F.col("songplay_id").between(base, base + DAY_ID_SPAN - 1))

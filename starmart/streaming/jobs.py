@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starmart.functions.time import from_epoch_ms
 from starmart.operators.identity import with_identity
 from starmart.operators.records import first_deliveries, record_key
-from starmart.plans.star import songplay_rows
+from starmart.plans.star import missing_facts, songplay_rows
 from starmart.schemas import FACT_COLUMNS, STAGING_EVENTS
 from starmart.session import default_parallelism, saved
 from starmart.sources import json_load
@@ -96,9 +96,7 @@ def merge_songplays(wh: Warehouse, batch_rows: DataFrame, batch_id: int) -> None
         return
     table = wh.read("songplays")
     in_range = F.col("start_time").between(from_epoch_ms(F.lit(b["lo"])), from_epoch_ms(F.lit(b["hi"])))
-    existing = table.where(in_range)
-    cond = [batch_rows[c].eqNullSafe(existing[c]) for c in FACT_COLUMNS]
-    new_rows = batch_rows.join(existing, cond, "left_anti")
+    new_rows = missing_facts(batch_rows, table.where(in_range))
     base = batch_id * BATCH_ID_SPAN
     mine = F.col("songplay_id").between(base, base + BATCH_ID_SPAN - 1)
     top = table.where(mine).agg(F.max("songplay_id").alias("m")).first()["m"]

@@ -50,3 +50,12 @@ def test_star_join_moves_plays_once_per_kind_of_dimension(spark, large_tables):
     # Rows are read for their number and for the sizes of the buckets, both from one shuffle when it runs.
     assert shuffles_with(star.build_songplays(events, songs), "user_agent") == 2
     assert shuffles_with(star.star_join(star.build_star(events, songs)), "user_agent") == 3
+
+
+def test_new_facts_are_found_without_moving_stored_texts(spark, large_tables):
+    rows = star.songplay_rows(stage_events(play_log(spark)), stage_songs(song_catalog(spark)))
+    stored = rows.where("level = 'paid'").toDF(*rows.columns).localCheckpoint()
+    rows = rows.localCheckpoint()
+    missing = star.missing_facts(rows, stored)
+    assert shuffles_with(missing, "user_agent") == 1
+    assert sorted(map(str, missing.collect())) == sorted(map(str, rows.where("level = 'free'").collect()))
