@@ -167,11 +167,16 @@ def _catalog_keys(catalog: DataFrame) -> DataFrame:
 
 
 def unmatched_tracks_report(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Most played (song, artist) pairs whose plays find no catalogue song."""
-    p = distinct_records(plays(log))
+    """Most played (song, artist) pairs whose plays find no catalogue song.
+
+    Copies are told by 128-bit record keys, and only among plays without a
+    song, so that tasks hold neither whole records nor the matched plays.
+    """
+    p = plays(log)
+    p = p.select(*record_key(p), "song", "artist", "length", "userId")
     keys = _catalog_keys(catalog)
     cond = [p[e] == keys[s] for e, s in MATCH_KEYS]
-    unmatched = p.join(keys, cond, "left_anti")
+    unmatched = p.join(keys, cond, "left_anti").distinct()
     return (
         unmatched.groupBy("song", "artist")
         .agg(

@@ -59,3 +59,7 @@ def test_new_facts_are_found_without_moving_stored_texts(spark, large_tables):
     missing = star.missing_facts(rows, stored)
     assert shuffles_with(missing, "user_agent") == 1
     assert sorted(map(str, missing.collect())) == sorted(map(str, rows.where("level = 'free'").collect()))
+
+
+def test_unmatched_tracks_move_no_texts_of_records(spark, large_tables):
+    assert shuffles_with(quality.unmatched_tracks_report(play_log(spark), song_catalog(spark)), "userAgent") == 0
