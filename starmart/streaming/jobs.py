@@ -96,7 +96,8 @@ def merge_songplays(wh: Warehouse, batch_rows: DataFrame, batch_id: int) -> None
         return
     table = wh.read("songplays")
     in_range = F.col("start_time").between(from_epoch_ms(F.lit(b["lo"])), from_epoch_ms(F.lit(b["hi"])))
-    new_rows = missing_facts(batch_rows, table.where(in_range))
+    # Merged, not broadcast: the stored rows of a range grow with the log.
+    new_rows = missing_facts(batch_rows, table.where(in_range).hint("merge"))
     base = batch_id * BATCH_ID_SPAN
     mine = F.col("songplay_id").between(base, base + BATCH_ID_SPAN - 1)
     top = table.where(mine).agg(F.max("songplay_id").alias("m")).first()["m"]
@@ -115,6 +116,8 @@ def stream_songplays(stream: DataFrame, songs: DataFrame, wh: Warehouse, checkpo
     """
     wh.create_tables()
     staged = stage_events(stream.drop("log_file"))
+    # Not broadcast: each micro-batch would send the whole catalogue through Spark's driver again.
+    songs = songs.hint("shuffle_hash")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_songplays(wh, songplay_rows(batch, songs), batch_id)

@@ -9,6 +9,9 @@ from edge_rows import play_log, song_catalog
 
 from starmart.plans import behaviour, models, quality, star
 from starmart.sources.staging import stage_events, stage_songs
+from starmart.sources.warehouse import Warehouse
+from starmart.streaming import jobs
+from starmart.streaming.sources import delivered_log_stream
 
 
 @pytest.fixture()
@@ -63,3 +66,16 @@ def test_new_facts_are_found_without_moving_stored_texts(spark, large_tables):
 
 def test_unmatched_tracks_move_no_texts_of_records(spark, large_tables):
     assert shuffles_with(quality.unmatched_tracks_report(play_log(spark), song_catalog(spark)), "userAgent") == 0
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_streamed_plays_find_songs_without_a_broadcast_of_the_catalogue(spark, scratch_dir, monkeypatch):
+    play_log(spark).write.parquet(f"{scratch_dir}/log")
+    plans = []
+    monkeypatch.setattr(jobs, "merge_songplays", lambda wh, rows, batch: plans.append(plan_of(rows)))
+    stream = delivered_log_stream(spark, f"{scratch_dir}/log", max_files_per_trigger=100)
+    jobs.stream_songplays(stream, stage_songs(song_catalog(spark)), Warehouse.for_source(spark, scratch_dir), f"{scratch_dir}/checkpoint")
+    assert plans and not [plan for plan in plans if "Broadcast" in plan]
