@@ -7,6 +7,7 @@ import re
 import pytest
 from edge_rows import play_log, song_catalog
 
+from starmart.operators import graph
 from starmart.plans import behaviour, models, quality, star
 from starmart.sources.staging import stage_events, stage_songs
 from starmart.sources.warehouse import Warehouse
@@ -79,3 +80,17 @@ def test_streamed_plays_find_songs_without_a_broadcast_of_the_catalogue(spark, s
     stream = delivered_log_stream(spark, f"{scratch_dir}/log", max_files_per_trigger=100)
     jobs.stream_songplays(stream, stage_songs(song_catalog(spark)), Warehouse.for_source(spark, scratch_dir), f"{scratch_dir}/checkpoint")
     assert plans and not [plan for plan in plans if "Broadcast" in plan]
+
+
+def test_community_search_leaves_the_links_where_they_are(spark, monkeypatch):
+    plans, moved = [], graph._moved
+
+    def step(*args):
+        plans.append(plan_of(moved(*args)))
+        return moved(*args)
+
+    monkeypatch.setattr(graph, "_moved", step)
+    # More links than nodes by far, as among artists.
+    links = spark.range(3600).selectExpr("string(id div 60) AS a", "string(id % 60) AS b", "1L AS weight").where("a < b")
+    assert graph.modularity_communities(links).count() == 60
+    assert not re.search(r"hashpartitioning\((a|node)#\w+, community#", plans[0])
